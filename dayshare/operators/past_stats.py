@@ -5,21 +5,21 @@ group has no earlier year, or whose key is null, gets five nulls. If the earlier
 null phases, the count is 0.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dayshare.functions.numeric import array_sum, sorted_quantile
 from dayshare.keys import SEASON, SERIES
-from dayshare.operators.pool import MAX_HEAVY_VALUES, Pool
+from dayshare.operators.pool import MAX_HEAVY_GROUPS, Pool, group_id
 from dayshare.operators.quantiles import exact_summary
 from dayshare.operators.rollups import PAST_STATISTICS, phase_statistics
 
-# A brand with more rows than this is not given to a single task.
-ROWS_PER_TASK = 200_000
+# A group with more rows than the first is never given to one task; one within the second always may be.
+MAX_ROWS_PER_TASK = 200_000
+_ALWAYS_SMALL = 25_000
 
 # At this size, a quantile sketch is off by less than 0.02% in rank 99 times in 100.
 SKETCH_SIZE = 16384
@@ -54,50 +54,70 @@ def earlier_years(*keys: str) -> WindowSpec:
 
 
 def with_past_stats(
-    days: DataFrame, grouping: Grouping, pool: Pool | None = None, rows_per_task: int = ROWS_PER_TASK
+    days: DataFrame, grouping: Grouping, pool: Pool | None = None, rows_per_task: int = MAX_ROWS_PER_TASK
 ) -> DataFrame:
-    """Add a grouping's statistics to every day. The result is exact on each of the paths.
-
-    Groups within a series are bounded, so a window serves. Brands are many and mostly small:
-    they are counted, and only the large ones take the way of countries and calendar groups,
-    which is :func:`past_stats_table`.
-    """
+    """Add a grouping's statistics to every day. Groups within a series are bounded, so there a window serves."""
     if set(SERIES) <= set(grouping.keys):
-        return _with_window(days, grouping)
+        past = earlier_years(*grouping.keys)
+        statistics = {name: column.over(past) for name, column in phase_statistics(PAST_STATISTICS, grouping.prefix).items()}
+        # Unlike a count, a sum is null where there is no earlier row at all.
+        count = F.sum(F.col("phase").isNotNull().cast("long")).over(past)
+        return days.withColumns(statistics | {f"{grouping.prefix}_count": count})
     pool = pool or Pool(days)
-    if "brand" not in grouping.keys:
-        return _with_lookup(days, grouping, pool)
-    if pool.size_of("brand").largest_group <= rows_per_task:
-        return _with_window(days, grouping)
-    heavy = pool.heavy_values("brand", rows_per_task)
-    if len(heavy) == MAX_HEAVY_VALUES:
-        return _with_lookup(days, grouping, pool)
-    large = F.col("brand").isNull() | F.col("brand").isin(list(heavy))
-    return _with_window(days.filter(~large), grouping).unionByName(
-        _with_lookup(days.filter(large), grouping, pool.filter(large))
-    )
+    return pool.join(days, past_stats_table(pool, grouping, rows_per_task), [*grouping.keys, "year"])
 
 
-def past_stats_table(pool: Pool, grouping: Grouping) -> DataFrame:
-    """Give the statistics per group and ``year``, without gathering any group in one task."""
+def past_stats_table(pool: Pool, grouping: Grouping, rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+    """Give the exact statistics per group and ``year``.
 
+    The groups are counted first. One that is small has its phases sorted in a task, which is
+    quickest. One that is large, in itself or beside the others, is never gathered anywhere: it
+    goes through :func:`exact_summary`. If most rows lie in large groups, all go that way.
+    """
+    keys = grouping.keys
+    limit = min(rows_per_task, max(_ALWAYS_SMALL, pool.rows_per_partition(keys)))
+    heavy = pool.heavy_groups(keys, limit)
+    if not heavy:
+        table = _by_sorting(pool.days, keys)
+    elif len(heavy) == MAX_HEAVY_GROUPS or 2 * sum(heavy.values()) > pool.sizes(keys).n_rows:
+        table = _by_counting(pool.days, keys, pool)
+    else:
+        large = group_id(keys).isin(list(heavy))
+        table = _by_sorting(pool.days.filter(~large), keys).union(_by_counting(pool.days.filter(large), keys, pool))
+    return table.toDF(*keys, "year", *grouping.columns)
+
+
+def _by_counting(days: DataFrame, keys: Sequence[str], pool: Pool) -> DataFrame:
     def join(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
-        return pool.join(rows, lookup, grouping.keys, "inner", [name for name in on if name not in grouping.keys])
+        return pool.join(rows, lookup, keys, "inner", [name for name in on if name not in keys])
 
-    summary = exact_summary(pool.days, grouping.keys, "phase", {"median": 0.5}, before="year", join=join)
-    return summary.select(*grouping.keys, "year", *PAST_STATISTICS).toDF(*grouping.keys, "year", *grouping.columns)
+    summary = exact_summary(days, keys, "phase", {"median": 0.5}, before="year", join=join)
+    return summary.select(*keys, "year", *PAST_STATISTICS)
 
 
-def _with_lookup(days: DataFrame, grouping: Grouping, pool: Pool) -> DataFrame:
-    return pool.join(days, past_stats_table(pool, grouping), [*grouping.keys, "year"])
-
-
-def _with_window(days: DataFrame, grouping: Grouping) -> DataFrame:
-    past = earlier_years(*grouping.keys)
-    has_past = reduce(operator.and_, [F.col(key).isNotNull() for key in grouping.keys], F.col("_earlier") > 0)
-    statistics = phase_statistics(PAST_STATISTICS, grouping.prefix) | {"_earlier": F.count("*")}
-    described = days.withColumns({name: column.over(past) for name, column in statistics.items()})
-    return described.withColumns({name: F.when(has_past, F.col(name)) for name in grouping.columns}).drop("_earlier")
+def _by_sorting(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    one_year = F.struct(
+        F.collect_list("phase").alias("phases"),
+        F.count("phase").alias("n"),
+        F.coalesce(F.avg("phase"), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.var_pop("phase"), F.lit(0.0)).alias("variance"),
+    )
+    yearly = days.groupBy(*keys, "year").agg(one_year.alias("one_year"))
+    pasts = yearly.select(*keys, "year", F.collect_list("one_year").over(earlier_years(*keys)).alias("past"))
+    pasts = pasts.filter(F.size("past") > 0).withColumn("phases", F.sort_array(F.flatten("past.phases")))
+
+    count = F.size("phases").cast("long")
+    total = array_sum(F.transform("past", lambda year: year["n"] * year["mean"]))
+    squares = F.transform("past", lambda year: year["n"] * (year["variance"] + F.pow(year["mean"] - F.col("mean"), 2)))
+    return pasts.withColumn("mean", F.try_divide(total, count)).select(
+        *keys,
+        "year",
+        "mean",
+        F.when(count > 1, F.sqrt(array_sum(squares) / (count - 1))).alias("std"),
+        F.array_max("phases").alias("max"),
+        sorted_quantile(F.col("phases"), 0.5).alias("median"),
+        count.alias("count"),
+    )
 
 
 def past_mean_table(days: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,23 +16,28 @@ from dayshare.operators.panel import distinct_days
 
 BROADCAST_BYTES = 64 << 20
 
-# The most values that a calendar key takes, whatever the volume of data.
-CALENDAR_KEYS = {"month": 12, "dayweek": 7, "wd": 32, "year": 20}
+# How many values a calendar key takes. More data adds none, so lookups by these alone need no check.
+CALENDAR_KEYS = {"month": 12, "dayweek": 7, "wd": 32, "year": 10}
 
-# Only this many of a column's heaviest values are ever fetched from the cluster.
-MAX_HEAVY_VALUES = 1000
+# Only this many of the heaviest groups are ever fetched from the cluster.
+MAX_HEAVY_GROUPS = 1000
 
-_BYTES_PER_CELL = 16
+_BYTES_PER_CELL = 12
 
 
 @dataclass(frozen=True)
-class KeySize:
-    """What one scan of a key column found."""
+class GroupSizes:
+    """What one scan found about the groups of some key columns."""
 
-    n_values: int
-    mean_bytes: float
+    n_groups: int
+    key_bytes: float
     n_rows: int
-    largest_group: int
+    largest: int
+
+
+def group_id(keys: Sequence[str]) -> Column:
+    """Stand for a group by one number. It only chooses a row's route, so a collision changes no result."""
+    return F.xxhash64(*keys)
 
 
 class Pool:
@@ -46,64 +51,70 @@ class Pool:
         self.days = days
         self.rows = days if rows is None else rows
         self.broadcast_bytes = broadcast_bytes
-        self._sizes: dict[str, KeySize] = {}
+        self._sizes: dict[tuple[str, ...], GroupSizes] = {}
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Pool":
         """Make the pool of delivered rows, which may hold repeats."""
         return cls(distinct_days(rows), rows)
 
-    def filter(self, condition: Column) -> "Pool":
-        """Narrow the pool to the days that meet a condition."""
-        return Pool(self.days.filter(condition), self.rows.filter(condition), self.broadcast_bytes)
-
-    def size_of(self, key: str) -> KeySize:
-        """Measure a key column, once."""
-        if key not in self._sizes:
-            counts = self.rows.groupBy(key).count()
-            width = F.octet_length(F.col(key).cast("string"))
-            found = counts.agg(F.count("*"), F.avg(width), F.sum("count"), F.max("count")).first()
-            self._sizes[key] = KeySize(*(number or 0 for number in found))
-        return self._sizes[key]
-
-    def heavy_values(self, key: str, above: float) -> dict:
-        """Map the heaviest values with more than ``above`` rows to their numbers of rows."""
-        if self.size_of(key).largest_group <= above:
+    def sizes(self, keys: Sequence[str]) -> GroupSizes:
+        """Measure the groups of some key columns, once."""
+        keys = tuple(keys)
+        if keys not in self._sizes:
+            width = F.octet_length(F.concat_ws("", *keys))
+            found = self._counts(keys).agg(F.count("*"), F.avg(width), F.sum("count"), F.max("count")).first()
+            self._sizes[keys] = GroupSizes(*(number or 0 for number in found))
+        return self._sizes[keys]
+
+    def rows_per_partition(self, keys: Sequence[str]) -> float:
+        """Return how many rows each partition of a perfectly even shuffle would get."""
+        return self.sizes(keys).n_rows / self._n_partitions()
+
+    def heavy_groups(self, keys: Sequence[str], above: float) -> dict[int, int]:
+        """Map the :func:`group_id` of the heaviest groups with more than ``above`` rows to their numbers of rows."""
+        if self.sizes(keys).largest <= above:
             return {}
-        counts = self.rows.filter(F.col(key).isNotNull()).groupBy(key).count()
-        return dict(counts.filter(F.col("count") > above).orderBy(F.desc("count"), key).take(MAX_HEAVY_VALUES))
+        heavy = self._counts(keys).filter(F.col("count") > above).select(group_id(keys).alias("id"), "count")
+        return dict(heavy.orderBy(F.desc("count"), "id").take(MAX_HEAVY_GROUPS))
 
     def join(
         self, left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", also_on: Sequence[str] = ()
     ) -> DataFrame:
-        """Join a lookup that has one row for each of the pool's values of ``keys``.
+        """Join a lookup that has at most one row for each of the pool's groups of ``keys``.
 
-        With ``also_on`` it may have a few rows per key and year, told apart by those columns.
+        With ``also_on`` it may have a row or two per group and year, told apart by those columns.
         """
-        grain = [*keys, "year"] if also_on else keys
-        open_keys = [key for key in keys if key not in CALENDAR_KEYS]
         on = [*keys, *also_on]
-        if not open_keys or self._lookup_bytes(grain, len(lookup.columns)) <= self.broadcast_bytes:
+        open_keys = [key for key in keys if key not in CALENDAR_KEYS]
+        if not open_keys or self._lookup_bytes([*keys, "year"] if also_on else keys, lookup) <= self.broadcast_bytes:
             joined = left.join(F.broadcast(lookup), on, how)
         else:
-            copies = self._copies(max(open_keys, key=lambda key: self.size_of(key).n_values))
-            salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), copies))
-            copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+            pieces = self._pieces(open_keys)
+            salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), pieces))
+            copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
             joined = salted.join(copied, [*on, "_salt"], how)
-        return joined.select(*left.columns, *[name for name in lookup.columns if name not in on])
-
-    def _lookup_bytes(self, keys: Sequence[str], n_columns: int) -> float:
-        sizes = [self.size_of(key) for key in keys if key not in CALENDAR_KEYS]
-        n_rows = math.prod(size.n_values for size in sizes) * math.prod(CALENDAR_KEYS.get(key, 1) for key in keys)
-        return n_rows * (n_columns * _BYTES_PER_CELL + sum(size.mean_bytes for size in sizes))
-
-    def _copies(self, key: str) -> Column:
-        """Return into how many pieces to split a value's rows for each to fill half a partition at most."""
-        n_pieces = 2 * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        piece = max(1.0, self.size_of(key).n_rows / n_pieces)
-        heavy = self.heavy_values(key, piece)
-        copies = F.lit(1)
-        if heavy:
-            pieces = [math.ceil(n_rows / piece) for n_rows in heavy.values()]
-            copies = F.coalesce(F.map_from_arrays(F.lit(list(heavy)), F.lit(pieces))[F.col(key)], copies)
-        return F.when(F.col(key).isNull(), n_pieces).otherwise(copies)
+        return joined.selectExpr(*[f"`{name}`" for name in dict.fromkeys([*left.columns, *lookup.columns])])
+
+    def _counts(self, keys: Sequence[str]) -> DataFrame:
+        return self.rows.groupBy(*keys).count()
+
+    def _n_partitions(self) -> int:
+        return int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def _lookup_bytes(self, keys: Sequence[str], lookup: DataFrame) -> float:
+        """Bound a lookup's size, from an earlier measurement if one covers the keys that the calendar does not."""
+        open_keys = [key for key in keys if key not in CALENDAR_KEYS]
+        measured = next((known for known in list(self._sizes) if set(open_keys) <= set(known) <= set(keys)), open_keys)
+        sizes = self.sizes(measured)
+        n_rows = sizes.n_groups * math.prod(CALENDAR_KEYS[key] for key in keys if key not in measured)
+        return n_rows * (len(lookup.columns) * _BYTES_PER_CELL + sizes.key_bytes)
+
+    def _pieces(self, keys: Sequence[str]) -> Column:
+        """Return into how many pieces to split a group's rows so that none exceeds a quarter of a partition."""
+        piece = max(1.0, self.rows_per_partition(keys) / 4)
+        heavy = self.heavy_groups(keys, piece)
+        if not heavy:
+            return F.lit(1)
+        pieces = F.map_from_arrays(F.lit(list(heavy)), F.lit([math.ceil(n / piece) for n in heavy.values()]))
+        return F.when(group_id(keys).isin(list(heavy)), pieces[group_id(keys)]).otherwise(1)
