@@ -57,8 +57,8 @@ def lag_deviations(years: int = YEARS_BACK) -> dict[str, Column]:
     periods = {"month": "diff", "week": "diff_week"}
     lags = {"wd": "phase_wd", "day": "phase"}
     return {
-        f"phase_{lag}_{centre}_{periods[period]}_{back}": F.abs(
-            F.col(f"{lags[lag]}_{back}") - F.col(f"phase_{period}_{centre}_{back}")
+        f"phase_{lag}_{centre}_{periods[period]}_{back}": F.expr(
+            f"abs({lags[lag]}_{back} - phase_{period}_{centre}_{back})"
         )
         for back, period, lag, centre in product(range(1, years + 1), periods, lags, ("mean", "median"))
     }

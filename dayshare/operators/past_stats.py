@@ -59,7 +59,8 @@ def with_past_stats(
     """Add a grouping's statistics to every day. Groups within a series are bounded, so there a window serves."""
     if set(SERIES) <= set(grouping.keys):
         past = earlier_years(*grouping.keys)
-        statistics = {name: column.over(past) for name, column in phase_statistics(PAST_STATISTICS, grouping.prefix).items()}
+        aggregates = phase_statistics(PAST_STATISTICS, grouping.prefix)
+        statistics = {name: column.over(past) for name, column in aggregates.items()}
         # Unlike a count, a sum is null where there is no earlier row at all.
         count = F.sum(F.col("phase").isNotNull().cast("long")).over(past)
         return days.withColumns(statistics | {f"{grouping.prefix}_count": count})

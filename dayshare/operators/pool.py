@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayshare.operators.panel import distinct_days
@@ -22,6 +22,10 @@ CALENDAR_KEYS = {"month": 12, "dayweek": 7, "wd": 32, "year": 10}
 # Only this many of the heaviest groups are ever fetched from the cluster.
 MAX_HEAVY_GROUPS = 1000
 
+# A group with more than the first share of an even partition is salted, into pieces of the second.
+HEAVY_SHARE = 1 / 4
+PIECE_SHARE = 1 / 32
+
 _BYTES_PER_CELL = 12
 
 
@@ -35,6 +39,11 @@ class GroupSizes:
     largest: int
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def group_id(keys: Sequence[str]) -> Column:
     """Stand for a group by one number. It only chooses a row's route, so a collision changes no result."""
     return F.xxhash64(*keys)
@@ -69,7 +78,7 @@ class Pool:
 
     def rows_per_partition(self, keys: Sequence[str]) -> float:
         """Return how many rows each partition of a perfectly even shuffle would get."""
-        return self.sizes(keys).n_rows / self._n_partitions()
+        return self.sizes(keys).n_rows / shuffle_partitions(self.rows.sparkSession)
 
     def heavy_groups(self, keys: Sequence[str], above: float) -> dict[int, int]:
         """Map the :func:`group_id` of the heaviest groups with more than ``above`` rows to their numbers of rows."""
@@ -99,9 +108,6 @@ class Pool:
     def _counts(self, keys: Sequence[str]) -> DataFrame:
         return self.rows.groupBy(*keys).count()
 
-    def _n_partitions(self) -> int:
-        return int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def _lookup_bytes(self, keys: Sequence[str], lookup: DataFrame) -> float:
         """Bound a lookup's size, from an earlier measurement if one covers the keys that the calendar does not."""
         open_keys = [key for key in keys if key not in CALENDAR_KEYS]
@@ -111,9 +117,9 @@ class Pool:
         return n_rows * (len(lookup.columns) * _BYTES_PER_CELL + sizes.key_bytes)
 
     def _pieces(self, keys: Sequence[str]) -> Column:
-        """Return into how many pieces to split a group's rows so that none exceeds a quarter of a partition."""
-        piece = max(1.0, self.rows_per_partition(keys) / 4)
-        heavy = self.heavy_groups(keys, piece)
+        """Return into how many pieces to split a group's rows; small pieces even out where they meet by chance."""
+        heavy = self.heavy_groups(keys, self.rows_per_partition(keys) * HEAVY_SHARE)
+        piece = max(1.0, self.rows_per_partition(keys) * PIECE_SHARE)
         if not heavy:
             return F.lit(1)
         pieces = F.map_from_arrays(F.lit(list(heavy)), F.lit([math.ceil(n / piece) for n in heavy.values()]))

@@ -92,7 +92,9 @@ def _bucket(value: Column, per_doubling: int) -> Column:
     return F.coalesce(F.signum(value).cast("long") * magnitude, F.lit(0))
 
 
-def _coarse_buckets(rows: DataFrame, keys: Sequence[str], value: str, before: str | None, scope: list[str]) -> DataFrame:
+def _coarse_buckets(
+    rows: DataFrame, keys: Sequence[str], value: str, before: str | None, scope: list[str]
+) -> DataFrame:
     """Count the values of each scope by bucket, and set the scope's moments beside each count."""
     parts = rows.groupBy(*keys, *([before] if before else []), "_coarse").agg(
         F.count(value).alias("_n"),
