@@ -29,14 +29,15 @@ def load_parameters(files: dict[ParameterFile, DataFrame], out: str) -> DataFram
 
 
 def merge_feed(history: DataFrame, feed: DataFrame, out: str) -> DataFrame:
-    """Store the history with the feed merged in as ``OUT/history``, and unusable rows as ``OUT/rejected_feed``.
+    """Store the history with the feed merged in as ``OUT/phase_history``, and unusable rows as ``OUT/rejected_feed``.
 
     ``history`` may be the result of an earlier merge, even at the same place. The feed always
     wins over it, so merge deliveries in their order, or the whole feed every time.
     """
     spark = history.sparkSession
     StoredTable(spark, f"{out}/rejected_feed").write(deliveries.rejected_rows(feed))
-    return StoredTable(spark, f"{out}/history").write(deliveries.upsert(history.select(*schemas.HISTORY.names), feed))
+    merged = deliveries.upsert(history.select(*schemas.HISTORY.names), feed)
+    return StoredTable(spark, f"{out}/phase_history").write(merged)
 
 
 def store_narrowed(rows: DataFrame, out: str) -> DataFrame:

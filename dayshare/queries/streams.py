@@ -12,7 +12,9 @@ from dayshare.sources.workspace import new_folder
 from dayshare.streaming import jobs
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Ingest the delivery feed into a table that holds the current version of every day."""
     feed = stream_table(spark, data_dir, "phase_feed")
     return jobs.FeedIngest(feed, _folder(spark, out, "feed_ingest")).run(every)

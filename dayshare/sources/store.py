@@ -33,8 +33,7 @@ class StoredTable:
 
     def write(self, frame: DataFrame, part: str = WHOLE_TABLE, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add or replace a part, and return it as stored."""
-        current = self._current(files.literal(part)).get(part)
-        number = int(current.rpartition("/")[2].partition("-")[0]) + 1 if current else 1
+        number = _number(self._current(files.literal(part)).get(part)) + 1
         folder = f"{self.path}/{part}/{number:09d}-{uuid.uuid4().hex[:12]}"
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(partition_by) or None)
@@ -49,6 +48,16 @@ class StoredTable:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return self.spark.read.parquet(*map(files.literal, folders))
 
+    def superseded(self) -> list[str]:
+        """List the folders of earlier versions, which may be deleted once their readers have ended."""
+        current = self.parts()
+        folders = files.glob(self.spark, f"{files.literal(self.path)}/*/*")
+        return [folder for folder in folders if _number(folder) < _number(current.get(folder.split("/")[-2]))]
+
     def _current(self, part_pattern: str) -> dict[str, str]:
         marks = files.glob(self.spark, f"{files.literal(self.path)}/{part_pattern}/*/_SUCCESS")
         return {mark.split("/")[-3]: mark.rpartition("/")[0] for mark in marks}
+
+
+def _number(version_folder: str | None) -> int:
+    return int(version_folder.rpartition("/")[2].partition("-")[0]) if version_folder else 0

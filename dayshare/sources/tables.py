@@ -1,4 +1,4 @@
-"""Readers for the input tables, which lie in one folder as ``NAME.parquet`` or ``NAME.csv``."""
+"""Readers for the input tables, which lie together in one folder."""
 
 from collections.abc import Iterable, Mapping
 
@@ -9,24 +9,26 @@ from pyspark.sql.types import StructType
 
 from dayshare.sources import files, schemas
 from dayshare.sources.csv_files import read_csv
+from dayshare.sources.store import StoredTable
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns, and fail if one is missing or mistyped.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema: from ``NAME.parquet``, ``NAME.csv``, or ``NAME`` as a job stored it."""
+    path, schema = f"{data_dir}/{name}", schemas.TABLES[name]
+    if files.exists(spark, f"{path}.parquet"):
+        return _checked(spark.read.parquet(files.literal(f"{path}.parquet")), schema, path)
+    if files.exists(spark, f"{path}.csv"):
+        return read_csv(spark, f"{path}.csv", schema)
+    return _checked(StoredTable(spark, path).read(), schema, path)
 
-    Spark alone would fill a missing declared column with nulls.
-    """
-    stored = spark.read.parquet(files.literal(path))
-    schemas.check_schema(stored.schema, schema, path)
-    return stored if stored.columns == schema.names else stored.select(*schema.names)
 
+def _checked(stored: DataFrame, schema: StructType, origin: str) -> DataFrame:
+    """Keep the declared columns, and fail if one is missing or mistyped.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, from CSV if there is no Parquet."""
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if not files.exists(spark, parquet) and files.exists(spark, csv):
-        return read_csv(spark, csv, schemas.TABLES[name])
-    return read_parquet(spark, parquet, schemas.TABLES[name])
+    Handed the declared schema, Spark's Parquet reader would fill a missing column with nulls.
+    """
+    schemas.check_schema(stored.schema, schema, origin)
+    return stored if stored.columns == schema.names else stored.select(*schema.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:

@@ -15,13 +15,14 @@ from dayshare.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the application's checkpoint folder. Only a local session may do without the setting."""
+    """Return the folder that the session names. Only a local session may name none; it gets a temporary one."""
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured.rstrip("/")
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="dayshare-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dayshare-"))
     return context.getCheckpointDir()
 
 

@@ -10,7 +10,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     ``dropDuplicates`` would send every copy of a row to one task, while an aggregation merges
     copies before the shuffle. A row is new if all its copies carry the same batch time, which
     Spark keeps when it replays a batch. Copies may come years apart, so there is no watermark
-    and the state grows with the distinct rows: keep it in RocksDB.
+    and the state grows with the distinct rows.
     """
     times = stream.withColumn("_at", F.current_timestamp()).groupBy(*stream.columns)
     return times.agg((F.min("_at") == F.max("_at")).alias("_new")).filter("_new").drop("_new")

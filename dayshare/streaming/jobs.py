@@ -57,7 +57,7 @@ class StreamJob(ABC):
             self.table.add(self.contribute(batch, batch_id), batch_id)
 
         writer = self.track(self.stream).writeStream.outputMode("update").foreachBatch(store)
-        return [sink.start(writer, f"{self.folder}/checkpoint", every)]
+        return [sink.start(self.spark, writer, f"{self.folder}/checkpoint", every)]
 
     def run(self, every: str | None = None) -> DataFrame:
         """Start the job, wait for its end and return the result."""
@@ -99,8 +99,9 @@ class FeedIngest(StreamJob):
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Start the job and, beside it, the stream of rejected rows."""
-        rejects = feed.rejected_rows(self.stream).writeStream.format("parquet").option("path", f"{self.folder}/rejected")
-        return [*super().start(every), sink.start(rejects, f"{self.folder}/rejected_checkpoint", every)]
+        path = f"{self.folder}/rejected"
+        rejects = feed.rejected_rows(self.stream).writeStream.format("parquet").option("path", path)
+        return [*super().start(every), sink.start(self.spark, rejects, f"{path}_checkpoint", every)]
 
     def rejected(self) -> DataFrame:
         """Return the rows that were set aside, each with its ``reason``."""

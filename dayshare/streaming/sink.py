@@ -10,6 +10,14 @@ from dayshare.sources.store import StoredTable
 # A running table is written in full after this many batches, so a reader merges no more parts than this.
 BATCHES_PER_SNAPSHOT = 32
 
+# The streams may never forget a key, so their state must be able to outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class RunningTable:
     """A table to which every batch contributes rows, and ``merge`` says how rows of one key combine.
@@ -56,7 +64,18 @@ class RunningTable:
         return [part for part in parts if part >= snapshot]
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a stream that looks for new files ``every`` so often, or else ends once it has caught up."""
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start a stream that looks for new files ``every`` so often, or else ends once it has caught up.
+
+    Its state goes to RocksDB unless the session has chosen otherwise. A stream copies the
+    session's settings as it starts, so the session itself is left as it was.
+    """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", checkpoint).start()
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        return writer.option("checkpointLocation", checkpoint).start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
