@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayshare.functions import metric
@@ -24,7 +24,9 @@ VARIANTS = {
 }
 
 
-def score_stored_predictions(predictions: DataFrame, history: DataFrame, years: Sequence[int] = FOLD_YEARS) -> DataFrame:
+def score_stored_predictions(
+    predictions: DataFrame, history: DataFrame, years: Sequence[int] = FOLD_YEARS
+) -> DataFrame:
     """Turn log-scale predictions into non-negative shares and score each fold year.
 
     ``zero_months`` counts the series-months that were left without any positive share.
@@ -42,28 +44,39 @@ def score_stored_predictions(predictions: DataFrame, history: DataFrame, years:
     )
 
 
-def score_variants(
-    predictions: DataFrame, history: DataFrame, year: int, variants: Mapping[str, post.Corrections] = VARIANTS
+def compare_corrections(
+    predictions: DataFrame, history: DataFrame, year: int, variants: Mapping[str | float, post.Corrections] = VARIANTS
 ) -> DataFrame:
-    """Score one year's predictions under several corrections, side by side in a single pass."""
+    """Judge one year's predictions under several corrections, side by side in a single pass.
+
+    Each ``variant`` gets its score, and over the scored days the ``predicted_zero_share`` of days
+    that it gives no sales, beside the ``actual_zero_share`` of days that had none.
+    """
     rows = predictions.filter(in_years(year))
-    past = distinct_days(history.filter(before_year(year)).select(*DAY, "phase"))
-    days = post.with_zero_offset(distinct_days(rows), past)
+    days = distinct_days(rows)
+    if any(corrections.subtract_offset for corrections in variants.values()):
+        days = post.with_zero_offset(days, distinct_days(history.filter(before_year(year)).select(*DAY, "phase")))
     values = {
         f"_{index}": post.corrected(days if corrections.subtract_offset else rows, corrections)
         for index, corrections in enumerate(variants.values())
     }
     shares = days.withColumns(values).withColumns({name: post.monthly_share(F.col(name)) for name in values})
-    scores = [
+
+    def zero_share(name: str) -> Column:
+        return F.try_divide(F.count_if((F.col(name) == 0) & F.col("phase").isNotNull()), F.count("phase"))
+
+    verdicts = [
         F.struct(
             F.lit(variant).alias("variant"),
             F.count("phase").alias("n_scored"),
             metric.score(F.col(name)).alias("score"),
+            zero_share(name).alias("predicted_zero_share"),
+            zero_share("phase").alias("actual_zero_share"),
         )
         for variant, name in zip(variants, values)
     ]
     labelled = with_labels(shares, history.filter(in_years(year)))
-    return labelled.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+    return labelled.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
 def last_year_forecast(days: DataFrame) -> DataFrame:

@@ -85,3 +85,8 @@ def postprocess(days: DataFrame, corrections: Corrections = PLAIN, raw: str = "p
 def normalise(days: DataFrame, value: str = "prediction") -> DataFrame:
     """Set ``prediction`` to the share that the column ``value`` has of its series-month."""
     return days.withColumn("prediction", monthly_share(F.col(value)))
+
+
+def with_overall_share(rows: DataFrame, value: str, share: str) -> DataFrame:
+    """Add the ``share`` that the column ``value`` has of its sum over all rows, which stay where they are."""
+    return rows.withColumn(share, share_of(F.col(value), rows.agg(F.sum(value)).scalar()))

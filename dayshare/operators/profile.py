@@ -12,6 +12,7 @@ from dayshare.functions.metric import sums_to_one
 from dayshare.functions.numeric import array_sum
 from dayshare.keys import SERIES, SERIES_MONTH
 from dayshare.operators.panel import stack, with_year_and_month
+from dayshare.operators.postprocess import with_overall_share
 from dayshare.operators.ranking import with_position
 from dayshare.operators.rollups import named
 
@@ -47,7 +48,9 @@ def compare_panels(history: DataFrame, horizon: DataFrame, focus_countries: Sequ
         "focus": F.col("country").isin(*focus_countries),
         "no_rate": F.col("hospital_rate").isNull(),
     }
-    flags = {f"{source}_{name}": (F.col("source") == source) & holds for source in SOURCES for name, holds in traits.items()}
+    flags = {
+        f"{source}_{name}": (F.col("source") == source) & holds for source in SOURCES for name, holds in traits.items()
+    }
     keys = _flags_by_level(stack(history, horizon), flags | {"above_one": F.col("phase") > 1})
 
     def count(level: str, condition: Column) -> Column:
@@ -131,8 +134,7 @@ def launch_cohorts(rows: DataFrame) -> DataFrame:
 
 def frequencies(rows: DataFrame, columns: Sequence[str], count: str, share: str) -> DataFrame:
     """Count the rows for each value of ``columns``, and give that count's share of all rows."""
-    counts = rows.groupBy(*columns).agg(F.count("*").alias(count))
-    return counts.withColumn(share, F.col(count) / counts.agg(F.sum(count)).scalar())
+    return with_overall_share(rows.groupBy(*columns).agg(F.count("*").alias(count)), count, share)
 
 
 def audit_months(rows: DataFrame) -> DataFrame:

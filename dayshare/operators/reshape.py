@@ -26,7 +26,8 @@ def reshape(predictions: DataFrame, past_days: DataFrame) -> DataFrame:
 
     Adds ``plain_share``, the share without reshaping, and ``fitted_on``: 'season', 'panel', or
     'nothing' where no earlier year has a phase and the plain share is kept. Negative phases
-    are returns rather than demand, and count as 0. A null prediction gets the share 0.
+    are returns rather than demand, and count as 0. A null prediction gets the share 0. A month
+    whose days would all be mapped to 0 keeps its plain shares, so that it still sums to 1.
     """
     demand = past_days.filter(F.col("phase").isNotNull()).withColumn("phase", F.greatest("phase", F.lit(0.0)))
 
@@ -47,7 +48,9 @@ def reshape(predictions: DataFrame, past_days: DataFrame) -> DataFrame:
         plain.alias("plain_share"),
         F.when(F.col("prediction").isNotNull(), mapped).alias("prediction"),
     )
-    return values.withColumns({name: monthly_share(F.col(name)) for name in ("plain_share", "prediction")})
+    plain_share = monthly_share(F.col("plain_share"))
+    share = F.when(F.sum("prediction").over(month) > 0, monthly_share(F.col("prediction"))).otherwise(plain_share)
+    return values.withColumns({"plain_share": plain_share, "prediction": share})
 
 
 def _season_phases(demand: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -21,41 +21,39 @@ class InvalidForecast(ValueError):
     """A forecast has null predictions or months that do not sum to 1."""
 
 
-def labels(history: DataFrame) -> DataFrame:
-    """Give ``phase`` and ``monthly`` once for each day that has both."""
-    require_columns(history, [*DAY, "phase", "monthly"], "history")
+def labels(history: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """Give ``phase``, ``monthly`` and any further attributes once for each day that has the first two."""
+    fields = ["phase", "monthly", *attributes]
+    require_columns(history, [*DAY, *fields], "history")
     known = history.filter(F.col("phase").isNotNull() & F.col("monthly").isNotNull())
-    return known.groupBy(*DAY).agg(F.max("phase").alias("phase"), F.max("monthly").alias("monthly"))
+    return known.groupBy(*DAY).agg(*[F.max(name).alias(name) for name in fields])
 
 
-def with_labels(days: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``phase`` and ``monthly``; both are null on a day that cannot be scored."""
-    return days.join(labels(history), list(DAY), "left")
+def with_labels(days: DataFrame, history: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """Add ``phase``, ``monthly`` and any further attributes; all are null on a day that cannot be scored."""
+    return days.join(labels(history, attributes), list(DAY), "left")
 
 
-def day_losses(forecasts: DataFrame, history: DataFrame) -> DataFrame:
-    """Give ``n_rows``, ``n_scored`` and the summed ``loss`` of each forecast and day.
+def day_losses(forecasts: DataFrame, history: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """Give ``n_rows``, ``n_scored``, the mean ``prediction`` and the summed ``loss`` of each forecast and day.
 
-    A day's rows are first reduced to count, mean and variance, which determine their summed
-    squared error. So the join sees each day once per forecast, however often it is repeated.
-    Only the history within the forecasts' span of dates is read.
+    The day's label and the named attributes of the history come along. A day's rows are first
+    reduced to count, mean and variance, which determine their summed squared error. So the join
+    sees each day once per forecast, however often it is repeated. Only the history within the
+    forecasts' span of dates is shuffled.
     """
     require_columns(forecasts, [FORECAST, *DAY, "prediction"], "forecasts")
     first, last = (forecasts.agg(extreme("date")).scalar() for extreme in (F.min, F.max))
     days = forecasts.groupBy(FORECAST, *DAY).agg(
         F.count("*").alias("n_rows"),
         F.count("prediction").alias("n"),
-        F.avg("prediction").alias("mean"),
+        F.avg("prediction").alias("prediction"),
         F.var_pop("prediction").alias("variance"),
     )
-    loss = F.col("n") * (metric.loss(F.col("mean")) + F.col("variance") * metric.error_weight())
-    return with_labels(days, history.filter(F.col("date").between(first, last))).select(
-        FORECAST,
-        *DAY,
-        "n_rows",
-        F.when(F.col("phase").isNotNull(), F.col("n")).otherwise(0).alias("n_scored"),
-        loss.alias("loss"),
-    )
+    loss = F.col("n") * (metric.loss(F.col("prediction")) + F.col("variance") * metric.error_weight())
+    n_scored = F.when(F.col("phase").isNotNull(), F.col("n")).otherwise(0)
+    labelled = with_labels(days, history.filter(F.col("date").between(first, last)), attributes)
+    return labelled.withColumns({"n_scored": n_scored, "loss": loss}).drop("n", "variance")
 
 
 def sum_losses(losses: DataFrame, slices: Sequence[Column | str] = ()) -> DataFrame:
@@ -133,6 +131,23 @@ def worst_series(forecasts: DataFrame, history: DataFrame, n: int) -> DataFrame:
     )
 
 
+def bias_by(forecasts: DataFrame, history: DataFrame, attribute: str) -> DataFrame:
+    """Set each forecast's mean share beside the real one, for every value of an attribute of the history.
+
+    A positive ``bias`` means that the forecast puts too much of the month on such days.
+    """
+    scored = day_losses(forecasts, history, [attribute]).filter(F.col("n_scored") > 0)
+    n_scored = F.sum("n_scored")
+    phase, prediction = (F.sum(F.col("n_scored") * F.col(name)) / n_scored for name in ("phase", "prediction"))
+    return scored.groupBy(FORECAST, attribute).agg(
+        n_scored.alias("n_scored"),
+        phase.alias("mean_phase"),
+        prediction.alias("mean_prediction"),
+        (prediction - phase).alias("bias"),
+        metric.root_mean(F.sum("loss"), n_scored).alias("score"),
+    )
+
+
 def coverage_gaps(wanted: DataFrame, predictions: DataFrame) -> DataFrame:
     """List the series-months in which the days with a prediction are not exactly the wanted days."""
     predicted = predictions.filter(F.col("prediction").isNotNull())

@@ -73,6 +73,12 @@ def history_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return profile.frequencies(series_history_length(spark, data_dir), ["days", "years"], "n_series", "share")
 
 
+def history_length_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
+    """Count the series in equal bins of their years of history."""
+    counts = distributions.histogram(series_history_length(spark, data_dir), "years", bins)
+    return counts.withColumnRenamed("n_rows", "n_series")
+
+
 def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the series by the month in which their history starts."""
     return profile.launch_cohorts(history(spark, data_dir))

@@ -18,6 +18,20 @@ def _report(dataset: str, other: str, above_one: str) -> str:
     FROM phase_{dataset}"""
 
 
+def _histogram(rows: str, value: str, count: str) -> str:
+    return f"""
+    WITH numbers AS (SELECT {value} AS x FROM {rows}),
+    span AS (
+        SELECT if(min(x) = max(x), 0.5, 0) AS margin, min(x) - margin AS low, (max(x) + margin - low) / 100 AS width
+        FROM numbers HAVING count(x) > 0),
+    bins AS (
+        SELECT bin::INT AS bin, low + bin * width AS bin_low, low + (bin + 1) * width AS bin_high
+        FROM (SELECT *, unnest(range(100)) AS bin FROM span))
+    SELECT bin, bin_low, bin_high, count(x) AS {count}
+    FROM bins LEFT JOIN numbers ON x >= bin_low - 1e-12 AND x < if(bin = 99, bin_high + 1, bin_high - 1e-12)
+    GROUP BY ALL"""
+
+
 def _boxes(rows: str, keys: str) -> str:
     return f"""
     WITH phases AS (SELECT * FROM ({rows}) WHERE phase IS NOT NULL),
@@ -46,9 +60,9 @@ UNSHARED_KEYS = f"""
     GROUP BY ALL HAVING count(DISTINCT source) = 1"""
 
 NULL_COUNTS = """
-    SELECT column_name, count(*) FILTER (is_null) AS n_null, count(*) AS n_rows
-    FROM (SELECT COLUMNS(*) IS NULL FROM phase_history) UNPIVOT (is_null FOR column_name IN (COLUMNS(*)))
-    GROUP BY column_name"""
+    SELECT column_name, n_rows - n_known AS n_null, n_rows
+    FROM (SELECT count(*) AS n_rows, count(COLUMNS(*)) FROM phase_history)
+    UNPIVOT (n_known FOR column_name IN (COLUMNS(* EXCLUDE (n_rows))))"""
 
 HISTORY_MONTH_AUDIT = """
     SELECT country, brand, year(date)::INT AS year, month, (sum(copies) - count(*))::BIGINT AS repeated_rows,
@@ -88,6 +102,8 @@ HISTORY_LENGTH_DISTRIBUTION = f"""
     SELECT days, years, count(*) AS n_series, count(*) / sum(count(*)) OVER () AS share
     FROM ({SERIES_HISTORY_LENGTH}) GROUP BY days, years"""
 
+HISTORY_LENGTH_HISTOGRAM = _histogram(f"({SERIES_HISTORY_LENGTH})", "years", "n_series")
+
 LAUNCH_COHORTS = f"""
     SELECT year(first_date)::INT AS year, month(first_date)::INT AS month,
            concat(year(first_date), '-', month(first_date)) AS year_month, count(*) AS n_series
@@ -105,16 +121,7 @@ SUNDAY_PHASE_FREQUENCIES = """
     SELECT phase, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS proportion
     FROM phase_history WHERE dayweek = 6 AND phase IS NOT NULL GROUP BY phase"""
 
-PHASE_HISTOGRAM = """
-    WITH span AS (
-        SELECT if(min(phase) = max(phase), 0.5, 0) AS margin, min(phase) - margin AS low, max(phase) + margin AS high
-        FROM phase_history HAVING count(phase) > 0),
-    bins AS (
-        SELECT bin::INT AS bin, low + bin * (high - low) / 100 AS bin_low, low + (bin + 1) * (high - low) / 100 AS bin_high
-        FROM (SELECT *, unnest(range(100)) AS bin FROM span))
-    SELECT bin, bin_low, bin_high, count(phase) AS n_rows
-    FROM bins LEFT JOIN phase_history ON phase >= bin_low - 1e-12 AND phase < if(bin = 99, bin_high + 1, bin_high - 1e-12)
-    GROUP BY ALL"""
+PHASE_HISTOGRAM = _histogram("phase_history", "phase", "n_rows")
 
 PHASE_BOX_BY_MONTH_PROGRESS = _boxes(
     """SELECT greatest(1, ceil((wd_perc - min(wd_perc) OVER () - 1e-9)

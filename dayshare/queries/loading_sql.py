@@ -17,8 +17,9 @@ HISTORY_UPSERT = f"""
     UNION ALL BY NAME SELECT *, 'inserted' AS action FROM versions ANTI JOIN phase_history USING ({DAY})"""
 
 NUMERIC_NARROWING = """
-    WITH cells AS (
-        FROM (SELECT COLUMNS(* EXCLUDE (country, brand, date, main_channel, ther_area))::DOUBLE FROM phase_history)
+    WITH never_empty AS (FROM phase_history UNION ALL BY NAME SELECT NULL AS country),
+    cells AS (
+        FROM (SELECT COLUMNS(* EXCLUDE (country, brand, date, main_channel, ther_area))::DOUBLE FROM never_empty)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
     SELECT column_name, min(cell) AS min_value, max(cell) AS max_value,
            CASE WHEN column_name IN ('wd_perc', 'hospital_rate', 'phase', 'monthly')

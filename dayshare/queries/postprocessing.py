@@ -51,8 +51,8 @@ def zero_quantile_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_distribution_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map predictions onto the distribution of earlier years' phases, so that their shares spread like real ones."""
-    reshaped = reshape(distinct_days(inputs.predictions(spark, data_dir)), inputs.history_days(spark, data_dir, "phase"))
-    return reshaped.select(*DAY, "fitted_on", "plain_share", "prediction")
+    days, past_days = distinct_days(inputs.predictions(spark, data_dir)), inputs.history_days(spark, data_dir, "phase")
+    return reshape(days, past_days).select(*DAY, "fitted_on", "plain_share", "prediction")
 
 
 def prediction_coverage_gaps(spark: SparkSession, data_dir: str, start: date = HORIZON_START) -> DataFrame:

@@ -1,18 +1,22 @@
 """How good forecasts are. A score is the root mean squared error, weighted by monthly volume and by quarter."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayshare.operators import backtests, runs, scoring
 from dayshare.operators.folds import FOLD_YEARS, describe_folds
+from dayshare.operators.postprocess import Corrections
 from dayshare.plans.run_log import RunLog
 from dayshare.plans.stored_predictions import backtest
 from dayshare.queries import inputs
 from dayshare.sources.tables import read_table
 from dayshare.sources.workspace import new_folder
 
+# Levels to try for zeroing a prediction; an even share of a month's working days is about 0.045.
+THRESHOLDS = (0.0, 0.002, 0.005, 0.01, 0.015, 0.02, 0.03)
+
 
 def score_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each handed-in forecast, and score those without nulls whose months all sum to 1."""
@@ -31,6 +35,11 @@ def score_by_country_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_score(sums.filter(F.col("n_scored") > 0)).drop("n_rows", "loss")
 
 
+def forecast_bias_by_working_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on which working days of the month each forecast expects too much or too little."""
+    return scoring.bias_by(inputs.forecasts(spark, data_dir), inputs.history(spark, data_dir), "wd")
+
+
 def worst_series_by_error(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Find the series that add most to each forecast's error."""
     return scoring.worst_series(inputs.forecasts(spark, data_dir), inputs.history(spark, data_dir), n)
@@ -51,7 +60,25 @@ def backtest_stored_predictions(
 
 def postprocess_variant_scores(spark: SparkSession, data_dir: str, year: int = FOLD_YEARS[-1]) -> DataFrame:
     """Compare the post-processing options by their score on one fold."""
-    return backtests.score_variants(inputs.predictions(spark, data_dir), inputs.history(spark, data_dir), year)
+    return _compared(spark, data_dir, year, backtests.VARIANTS).select("variant", "n_scored", "score")
+
+
+def zero_share_calibration(spark: SparkSession, data_dir: str, year: int = FOLD_YEARS[-1]) -> DataFrame:
+    """Check which post-processing options predict about as many days without sales as one fold really had."""
+    return _compared(spark, data_dir, year, backtests.VARIANTS).drop("score")
+
+
+def zero_threshold_sweep(
+    spark: SparkSession, data_dir: str, year: int = FOLD_YEARS[-1], thresholds: Sequence[float] = THRESHOLDS
+) -> DataFrame:
+    """Choose the level below which predictions are zeroed, by its score and its share of zero days on one fold."""
+    variants = {float(level): Corrections(zero_threshold=level) for level in thresholds}
+    return _compared(spark, data_dir, year, variants).withColumnRenamed("variant", "threshold")
+
+
+def _compared(spark: SparkSession, data_dir: str, year: int, variants: Mapping[str | float, Corrections]) -> DataFrame:
+    predictions, history = inputs.predictions(spark, data_dir), inputs.history(spark, data_dir)
+    return backtests.compare_corrections(predictions, history, year, variants)
 
 
 def last_year_baseline_backtest(spark: SparkSession, data_dir: str, years: Sequence[int] = FOLD_YEARS) -> DataFrame:

@@ -32,6 +32,11 @@ SCORE_BY_COUNTRY_QUARTER = f"""
            count(*) AS n_scored, sqrt(avg(loss)) AS score
     FROM {_LOSSES} WHERE loss IS NOT NULL GROUP BY ALL"""
 
+FORECAST_BIAS_BY_WORKING_DAY = f"""
+    SELECT forecast_name, wd, count(*) AS n_scored, avg(phase) AS mean_phase, avg(prediction) AS mean_prediction,
+           mean_prediction - mean_phase AS bias, sqrt(avg(loss)) AS score
+    FROM {_LOSSES} WHERE loss IS NOT NULL GROUP BY ALL"""
+
 WORST_SERIES_BY_ERROR = f"""
     SELECT forecast_name,
            row_number() OVER (PARTITION BY forecast_name ORDER BY loss DESC, country, brand)::INT AS position,
@@ -66,7 +71,12 @@ BACKTEST_STORED_PREDICTIONS = f"""
         FROM {FOLDS} LEFT JOIN months USING (fold_year) GROUP BY ALL)
     SELECT *, 1000 * avg(score) OVER () AS error_mean, 1000 * stddev_pop(score) OVER () AS error_std FROM scores"""
 
-POSTPROCESS_VARIANT_SCORES = f"""
+_VERDICT = f"""
+    count({loss()}) AS n_scored, round(sqrt(avg({loss()})), 8) AS score,
+    count({loss()}) FILTER (prediction = 0) / nullif(n_scored, 0) AS predicted_zero_share,
+    count({loss()}) FILTER (phase = 0) / nullif(n_scored, 0) AS actual_zero_share"""
+
+_VARIANT_VERDICTS = f"""
     WITH variants AS (
         SELECT {DAY}, x AS plain, {not_below_zero("x")} AS threshold,
                (x - min(x) OVER ()) / nullif(max(x) OVER () - min(x) OVER (), 0) AS min_max,
@@ -77,15 +87,27 @@ POSTPROCESS_VARIANT_SCORES = f"""
     shares AS (
         SELECT {DAY}, variant, {share("amount", f"variant, {SERIES_MONTH}")} AS prediction
         FROM variants UNPIVOT INCLUDE NULLS (amount FOR variant IN (COLUMNS(* EXCLUDE ({DAY})))))
-    SELECT variant, count({loss()}) AS n_scored, round(sqrt(avg({loss()})), 8) AS score
+    SELECT variant, {_VERDICT}
     FROM (SELECT unnest(['plain', 'threshold', 'min_max', 'absolute_minimum', 'offset']) AS variant)
     LEFT JOIN shares USING (variant) LEFT JOIN {HISTORY} USING ({DAY})
     GROUP BY variant"""
 
+POSTPROCESS_VARIANT_SCORES = f"SELECT variant, n_scored, score FROM ({_VARIANT_VERDICTS})"
+
+ZERO_SHARE_CALIBRATION = f"SELECT * EXCLUDE (score) FROM ({_VARIANT_VERDICTS})"
+
+ZERO_THRESHOLD_SWEEP = f"""
+    WITH levels AS (SELECT unnest([0.0, 0.002, 0.005, 0.01, 0.015, 0.02, 0.03])::DOUBLE AS threshold),
+    shares AS (
+        SELECT {DAY}, threshold, {share("if(x < threshold, 0, x)", f"threshold, {SERIES_MONTH}")} AS prediction
+        FROM levels LEFT JOIN {PREDICTIONS} ON year(date) = 2021)
+    SELECT threshold, {_VERDICT} FROM shares LEFT JOIN {HISTORY} USING ({DAY}) GROUP BY threshold"""
+
 LAST_YEAR_BASELINE_BACKTEST = f"""
     WITH days AS (SELECT *, year(date) AS fold_year FROM {HISTORY}),
     last_year AS (
-        SELECT country, brand, month, wd, days.fold_year + 1 AS fold_year, max(phase) AS repeated FROM days GROUP BY ALL),
+        SELECT country, brand, month, wd, days.fold_year + 1 AS fold_year, max(phase) AS repeated
+        FROM days GROUP BY ALL),
     means AS (
         SELECT wd, folds.fold_year, avg(phase) AS mean
         FROM days JOIN {FOLDS} AS folds ON days.fold_year < folds.fold_year GROUP BY ALL),
