@@ -1,5 +1,7 @@
 """Comparing results with SQL statements that DuckDB runs over the same files."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,20 +12,19 @@ from pyspark.sql import DataFrame
 from dayshare.sources.schemas import TABLES
 
 
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """Open an in-process database with a view for each input table in the folder."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """Run a statement in an in-process database that has a view for each input table in the folder."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Assert that a result has the statement's columns, types and rows, in any order of rows."""
-    with database(data_dir) as connection:
-        assert_same_rows(result, connection.sql(statement).to_arrow_table())
+    assert_same_rows(result, run_sql(statement, data_dir))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -41,6 +42,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert found.equals(wanted), f"values differ in {name}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    """Return the physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
