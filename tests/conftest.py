@@ -17,10 +17,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -74,7 +74,7 @@ def test_parts_are_replaced_one_by_one(spark, tmp_path):
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
     # These names are made up to trip a CSV writer.
-    names = ["a,b", 'say "hi"', " padded ", "Жельвария", "", "two\nlines", "cr\r\nlf", "back\\slash", "#note", "null"]
+    names = ["a,b", 'say "hi"', " padded ", "Жель", "", "two\nlines", "cr\r\nlf", "back\\slash", "#note", "null"]
     records = [{"country": name, "brand": name, "date": date(2022, 1, 3), "prediction": 0.1 + 0.2} for name in names]
     forecast = small_frame(spark, records, schemas.PREDICTIONS)
     name = export_forecast(forecast.withColumn("year", F.lit(2022)), str(tmp_path), "final", NOON, 12.5)
