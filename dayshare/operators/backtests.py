@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayshare.functions import metric
+from dayshare.functions.windows import within
 from dayshare.keys import DAY, SERIES_MONTH
 from dayshare.operators import postprocess as post
 from dayshare.operators.folds import FOLD_YEARS, before_year, in_years, per_fold
@@ -32,7 +33,7 @@ def score_stored_predictions(
     ``zero_months`` counts the series-months that were left without any positive share.
     """
     shares = post.postprocess(distinct_days(predictions.filter(in_years(*years))), post.NO_NEGATIVES)
-    month = Window.partitionBy(*SERIES_MONTH)
+    month = within(*SERIES_MONTH)
     opens_zero_month = (F.max("prediction").over(month) == 0) & (F.col("date") == F.min("date").over(month))
     labelled = with_labels(shares.withColumn("opens_zero_month", opens_zero_month), history.filter(in_years(*years)))
     return per_fold(

@@ -10,6 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayshare.functions.windows import within, year_before
 from dayshare.keys import SEASON, SERIES, SERIES_MONTH
 from dayshare.operators.panel import with_year_and_month
 from dayshare.operators.pool import Pool
@@ -20,8 +21,8 @@ YEARS_BACK = 3
 
 def _with_lags(days: DataFrame, match: list[Column], aggregates: dict[str, Column], years: int) -> DataFrame:
     """Add ``NAME_i``: an aggregate over the season's days of ``i`` years before that agree in ``match``."""
-    window = Window.partitionBy(*SEASON, *match).orderBy("year")
-    frames = {back: window.rangeBetween(-back, -back) for back in range(1, years + 1)}
+    matching = within(*SEASON, *match)
+    frames = {back: year_before(matching, back) for back in range(1, years + 1)}
     return days.withColumns(
         {f"{name}_{back}": column.over(frame) for back, frame in frames.items() for name, column in aggregates.items()}
     )

@@ -51,6 +51,10 @@ def with_log_targets(days: DataFrame) -> DataFrame:
     return days.withColumns({f"log_{name}": to_log_scale(F.col(name)) for name in ("phase", "monthly")})
 
 
-def keep_series_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Keep the rows whose country and brand occur together in ``others``."""
-    return rows.join(others.select(*SERIES).distinct(), list(SERIES), "left_semi").select(*rows.columns)
+def keep_series_of(days: DataFrame, others: DataFrame) -> DataFrame:
+    """Keep the days whose country and brand occur together in ``others``.
+
+    Each such series is listed as its twelve seasons, so that the days need no second shuffle.
+    """
+    seasons = others.select(*SERIES).distinct().withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    return days.join(seasons, list(SEASON), "left_semi").select(*days.columns)

@@ -8,10 +8,11 @@ null phases, the count is 0.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayshare.functions.numeric import array_sum, sorted_quantile
+from dayshare.functions.windows import earlier_years, within
 from dayshare.keys import SEASON, SERIES
 from dayshare.operators.pool import MAX_HEAVY_GROUPS, Pool, group_id
 from dayshare.operators.quantiles import exact_summary
@@ -48,17 +49,12 @@ BY_WORKING_DAY = Grouping("phase_wd", ("wd",))
 BY_WORKING_DAY_MONTH = Grouping("phase_wd_month", ("wd", "month"))
 
 
-def earlier_years(*keys: str) -> WindowSpec:
-    """Return the window over a group's rows of all earlier years."""
-    return Window.partitionBy(*keys).orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
-
-
 def with_past_stats(
     days: DataFrame, grouping: Grouping, pool: Pool | None = None, rows_per_task: int = MAX_ROWS_PER_TASK
 ) -> DataFrame:
     """Add a grouping's statistics to every day. Groups within a series are bounded, so there a window serves."""
     if set(SERIES) <= set(grouping.keys):
-        past = earlier_years(*grouping.keys)
+        past = earlier_years(within(*grouping.keys))
         aggregates = phase_statistics(PAST_STATISTICS, grouping.prefix)
         statistics = {name: column.over(past) for name, column in aggregates.items()}
         # Unlike a count, a sum is null where there is no earlier row at all.
@@ -104,7 +100,8 @@ def _by_sorting(days: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.coalesce(F.var_pop("phase"), F.lit(0.0)).alias("variance"),
     )
     yearly = days.groupBy(*keys, "year").agg(one_year.alias("one_year"))
-    pasts = yearly.select(*keys, "year", F.collect_list("one_year").over(earlier_years(*keys)).alias("past"))
+    past = earlier_years(Window.partitionBy(*keys))
+    pasts = yearly.select(*keys, "year", F.collect_list("one_year").over(past).alias("past"))
     pasts = pasts.filter(F.size("past") > 0).withColumn("phases", F.sort_array(F.flatten("past.phases")))
 
     count = F.size("phases").cast("long")
@@ -124,7 +121,7 @@ def _by_sorting(days: DataFrame, keys: Sequence[str]) -> DataFrame:
 def past_mean_table(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give only ``past_mean`` per group and ``year``, which takes a single pass."""
     yearly = days.groupBy(*keys, "year").agg(F.sum("phase").alias("total"), F.count("phase").alias("n"))
-    past = earlier_years(*keys)
+    past = earlier_years(Window.partitionBy(*keys))
     mean = F.try_divide(F.sum("total").over(past), F.sum("n").over(past))
     return yearly.select(*keys, "year", mean.alias("past_mean"))
 
@@ -142,7 +139,7 @@ def approximate_past_medians(days: DataFrame, dimensions: Sequence[str], sketch_
         .groupBy(*group, "year")
         .agg(F.count("phase").alias("n"), F.kll_sketch_agg_double("phase", sketch_size).alias("sketch"))
     )
-    past = earlier_years(*group)
+    past = earlier_years(Window.partitionBy(*group))
     pasts = yearly.withColumns(
         {"n": F.sum("n").over(past), "sketch": F.kll_merge_agg_double("sketch", sketch_size).over(past)}
     )

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayshare.functions.numeric import from_log_scale, share_of, sorted_quantile
+from dayshare.functions.windows import within
 from dayshare.keys import SEASON, SERIES_MONTH
 from dayshare.operators.rollups import zero_days
 
@@ -71,7 +72,7 @@ def corrected(rows: DataFrame, corrections: Corrections, raw: str = "prediction"
 
 def monthly_share(value: Column) -> Column:
     """Divide a value by its series-month's sum; a null value or a zero sum gives 0."""
-    return share_of(value, F.sum(value).over(Window.partitionBy(*SERIES_MONTH)))
+    return share_of(value, F.sum(value).over(within(*SERIES_MONTH)))
 
 
 def postprocess(days: DataFrame, corrections: Corrections = PLAIN, raw: str = "prediction") -> DataFrame:

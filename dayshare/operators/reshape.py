@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayshare.functions.numeric import sorted_quantile
+from dayshare.functions.windows import earlier_years, within
 from dayshare.keys import SEASON, SERIES_MONTH
-from dayshare.operators.past_stats import SKETCH_SIZE, earlier_years
+from dayshare.operators.past_stats import SKETCH_SIZE
 from dayshare.operators.postprocess import NO_NEGATIVES, corrected, monthly_share
 
 # With fewer past phases than this, a season borrows the distribution of the whole panel.
@@ -31,7 +32,7 @@ def reshape(predictions: DataFrame, past_days: DataFrame) -> DataFrame:
     """
     demand = past_days.filter(F.col("phase").isNotNull()).withColumn("phase", F.greatest("phase", F.lit(0.0)))
 
-    month = Window.partitionBy(*SERIES_MONTH)
+    month = within(*SERIES_MONTH)
     ascending = month.orderBy(F.col("prediction").asc_nulls_last())
     mid_rank = (F.rank().over(ascending) - 1 + F.count("prediction").over(ascending)) / 2
     ranked = predictions.withColumn("_fraction", F.try_divide(mid_rank, F.count("prediction").over(month)))
@@ -70,7 +71,8 @@ def _panel_quantiles(demand: DataFrame, predictions: DataFrame) -> DataFrame:
         .groupBy("year")
         .agg(F.kll_sketch_agg_double("phase", SKETCH_SIZE).alias("sketch"))
     )
-    pasts = yearly.select("year", F.kll_merge_agg_double("sketch", SKETCH_SIZE).over(earlier_years()).alias("past"))
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE).over(earlier_years(Window.partitionBy()))
+    pasts = yearly.select("year", merged.alias("past"))
     steps = F.lit([step / PANEL_STEPS for step in range(PANEL_STEPS + 1)])
     known = pasts.filter(F.kll_sketch_get_n_double("past") > 0)
     return known.select("year", F.kll_sketch_get_quantile_double("past", steps).alias("_panel"))

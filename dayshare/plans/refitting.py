@@ -1,5 +1,6 @@
 """Jobs that keep leak-free side tables up to date: fitted parameters and yearly season statistics."""
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -44,11 +45,12 @@ def refresh_season_stats(history: DataFrame, out: str) -> DataFrame:
     table = StoredTable(history.sparkSession, f"{out}/season_stats")
     years = sorted(year for (year,) in history.select(F.year("date")).distinct().collect())
     closed = table.parts()
-    with cached(_phases(history)) as days:
-        for year in years:
-            if str(year + 1) not in closed:
-                _close(days, table, year)
-    return table.read() if years or closed else _as_of(_phases(history), 0)
+    open_years = [year for year in years if str(year + 1) not in closed]
+    days = _phases(history)
+    with cached(days) if len(open_years) > 1 else nullcontext():
+        for year in open_years:
+            _close(days, table, year)
+    return table.read() if years or closed else _as_of(days, 0)
 
 
 def _phases(history: DataFrame) -> DataFrame:

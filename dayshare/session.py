@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Seasons are small, so a task can gather many more than 128 of them before it resorts to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Noting where each column was made takes several calls to the JVM, and these plans have thousands.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

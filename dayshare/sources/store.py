@@ -31,12 +31,20 @@ class StoredTable:
         """Tell whether a part has been written to its end."""
         return bool(self._current(files.literal(part)))
 
-    def write(self, frame: DataFrame, part: str = WHOLE_TABLE, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add or replace a part, and return it as stored."""
+    def write(
+        self, frame: DataFrame, part: str = WHOLE_TABLE, partition_by: Sequence[str] = (), plain_doubles: bool = False
+    ) -> DataFrame:
+        """Add or replace a part, and return it as stored.
+
+        With ``plain_doubles``, those columns get no dictionary. A table that has many of them is
+        then written in half the time, and is slightly larger.
+        """
         number = _number(self._current(files.literal(part)).get(part)) + 1
         folder = f"{self.path}/{part}/{number:09d}-{uuid.uuid4().hex[:12]}"
-        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if plain_doubles:
+            options |= {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind == "double"}
+        frame.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
         stored = self.spark.read.schema(frame.schema).parquet(files.literal(folder))
         return stored.select(*frame.columns) if partition_by else stored
 

@@ -26,6 +26,26 @@ WITHOUT_STATEMENT = {
     "tuned_forecast_run",
 }
 
+# These return rows even for no input, measure their input first, or read back what they stored.
+SENSITIVE_TO_EMPTY_INPUT = [
+    "asof_brand_stats",
+    "asof_stats_yearly_refresh",
+    "backtest_stored_predictions",
+    "exploration_report",
+    "last_year_baseline_backtest",
+    "null_counts",
+    "numeric_narrowing",
+    "panel_load",
+    "phase_histogram",
+    "postprocess_and_export",
+    "postprocess_variant_scores",
+    "rolling_origin_folds",
+    "run_log_summary",
+    "stream_feed_ingest",
+    "stream_forecast_score",
+    "zero_threshold_sweep",
+]
+
 
 def statement_of(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
@@ -36,7 +56,7 @@ def test_no_query_lacks_its_statement_by_accident():
     assert {name for name in QUERIES if statement_of(name) is None} == WITHOUT_STATEMENT
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
 def test_query_matches_its_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
@@ -44,3 +64,8 @@ def test_query_matches_its_statement(spark, request, name, tables):
     plan = plan_of(result)
     assert not [operator for operator in ("Cartesian", "NestedLoop", "Python") if operator in plan]
     assert_matches_sql(result, statement_of(name), data_dir)
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
+def test_query_matches_its_statement_on_empty_tables(spark, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), statement_of(name), empty_dir)
