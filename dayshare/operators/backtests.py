@@ -48,7 +48,7 @@ def score_stored_predictions(
 def compare_corrections(
     predictions: DataFrame, history: DataFrame, year: int, variants: Mapping[str | float, post.Corrections] = VARIANTS
 ) -> DataFrame:
-    """Judge one year's predictions under several corrections, side by side in a single pass.
+    """Score one year's predictions under several corrections, side by side in a single pass.
 
     Each ``variant`` gets its score, and over the scored days the ``predicted_zero_share`` of days
     that it gives no sales, beside the ``actual_zero_share`` of days that had none.

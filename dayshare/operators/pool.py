@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayshare.operators.panel import distinct_days
@@ -39,11 +39,6 @@ class GroupSizes:
     largest: int
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Return into how many partitions the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def group_id(keys: Sequence[str]) -> Column:
     """Stand for a group by one number. It only chooses a row's route, so a collision changes no result."""
     return F.xxhash64(*keys)
@@ -78,7 +73,7 @@ class Pool:
 
     def rows_per_partition(self, keys: Sequence[str]) -> float:
         """Return how many rows each partition of a perfectly even shuffle would get."""
-        return self.sizes(keys).n_rows / shuffle_partitions(self.rows.sparkSession)
+        return self.sizes(keys).n_rows / int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def heavy_groups(self, keys: Sequence[str], above: float) -> dict[int, int]:
         """Map the :func:`group_id` of the heaviest groups with more than ``above`` rows to their numbers of rows."""

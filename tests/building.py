@@ -1,7 +1,6 @@
 """Small input tables. All names and numbers, and the deliberately broken texts, are made up for the tests."""
 
 import calendar
-import math
 import random
 from datetime import date, datetime, timedelta
 from itertools import groupby, product

@@ -35,6 +35,12 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """A supplied data set with so many rows that sketches must compress."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """Tables full of repeats, nulls, gaps, ties and text that is easy to confuse."""

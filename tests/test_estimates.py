@@ -23,12 +23,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="module")
-def larger_dir(sample_dir) -> str:
-    """Enough rows that the sketches must compress."""
-    return sample_dir.replace("sf0.001", "sf0.1")
-
-
 def frame(statement: str, data_dir: str) -> pd.DataFrame:
     return run_sql(statement, data_dir).to_pandas()
 
