@@ -22,6 +22,12 @@ def model_settings(text: str) -> ModelSettings:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Read KEY=VALUE."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, ModelSettings: model_settings}
 
 
@@ -40,6 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new path")
         command.add_argument("--show", type=int, default=20, metavar="N", help="else print this many of its rows")
         command.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+        command.add_argument("--conf", type=setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -66,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     query = QUERIES[chosen.query]
     options = {option.name: getattr(chosen, option.name) for option in _options(query)}
-    result = query(build_session(chosen.master), chosen.data_dir, **options)
+    result = query(build_session(chosen.master, dict(chosen.conf or [])), chosen.data_dir, **options)
     if chosen.save:
         result.write.parquet(chosen.save)
     else:

@@ -129,18 +129,19 @@ def _holding_ranks(counts: DataFrame, parent: list[str], order: str, fractions:
     """Keep the buckets that hold a wanted rank; ``_below`` becomes the number of smaller values."""
     so_far = Window.partitionBy(*parent).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = counts.withColumn("_below", F.col("_below") + F.sum("_n").over(so_far) - F.col("_n"))
-    wanted = [_holds(side(_position(fraction))) for fraction in fractions.values() for side in (F.floor, F.ceil)]
+    wanted = [holds for fraction in fractions.values() for holds in _holds_neighbours(fraction)]
     return placed.filter(reduce(operator.or_, wanted, F.col("count") == 0))
 
 
-def _position(fraction: float) -> Column:
-    return (F.col("count") - 1) * fraction
+def _position(fraction: float) -> str:
+    return f"(count - 1) * {fraction}D"
 
 
-def _holds(rank: Column) -> Column:
-    return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_n"))
+def _holds_neighbours(fraction: float) -> list[Column]:
+    """Tell whether a bucket holds the rank just below, and the rank just above, a quantile's position."""
+    return [F.expr(f"{side}({_position(fraction)}) - _below BETWEEN 0 AND _n - 1") for side in ("floor", "ceil")]
 
 
 def _quantile(value: str, fraction: float) -> Column:
-    low, high = (F.max(F.when(_holds(side(_position(fraction))), F.col(value))) for side in (F.floor, F.ceil))
-    return interpolate(low, high, F.max(_position(fraction)))
+    low, high = (F.max(F.when(holds, F.col(value))) for holds in _holds_neighbours(fraction))
+    return interpolate(low, high, F.max(F.expr(_position(fraction))))

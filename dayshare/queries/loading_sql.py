@@ -26,7 +26,7 @@ NUMERIC_NARROWING = """
                     THEN if(max(abs(cell)) < 3.4028234663852886e38, 'float', 'double')
                 WHEN min_value > -128 AND max_value < 127 THEN 'tinyint'
                 WHEN min_value > -32768 AND max_value < 32767 THEN 'smallint'
-                WHEN min_value > -2147483648 AND max_value < 2147483647 THEN 'int'
+                WHEN min_value > -2147483648 AND max_value < 2147483647 OR min_value IS NULL THEN 'int'
                 ELSE 'bigint' END AS narrow_type
     FROM cells GROUP BY column_name"""
 

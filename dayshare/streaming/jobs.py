@@ -177,9 +177,9 @@ class HorizonFeatures(StreamJob):
     def contribute(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Look the batch's days up in their seasons."""
 
-        def last_year(field: str, value: Column) -> Column:
-            matches = F.filter("recent", lambda past: (past["year"] == F.col("year") - 1) & (past[field] == value))
-            return F.array_max(matches["phase"])
+        def last_year(places: str, number: Column) -> Column:
+            first_match = F.array_position(places, _place(F.col("year") - 1, number))
+            return F.get("phases", first_match.cast("int") - 1)
 
         return (
             with_year_and_month(batch)
@@ -187,8 +187,8 @@ class HorizonFeatures(StreamJob):
             .select(
                 *DAY,
                 *BY_SEASON.columns,
-                last_year("day", F.dayofmonth("date")).alias("phase_1"),
-                last_year("wd", F.col("wd")).alias("phase_wd_1"),
+                last_year("day_places", F.dayofmonth("date")).alias("phase_1"),
+                last_year("wd_places", F.col("wd")).alias("phase_wd_1"),
             )
         )
 
@@ -196,10 +196,26 @@ class HorizonFeatures(StreamJob):
     def _seasons(self) -> DataFrame:
         """One row per season of the history, written once for all batches.
 
-        Arriving days are later than the history, so only its last two years can be their year before.
+        Arriving days are later than the history, so only its last two years can be their year
+        before. Those years' ``phases`` are listed in falling order: the first match is the greatest.
         """
-        is_recent = F.col("year") >= self.history.agg(F.year(F.max("date")) - 1).scalar()
-        day = F.struct("year", F.dayofmonth("date").alias("day"), "wd", "phase")
-        seasons = distinct_days(self.history.select(*DAY, "wd", "phase")).groupBy(*SEASON)
-        statistics = named(phase_statistics(PAST_STATISTICS, BY_SEASON.prefix))
-        return materialize(seasons.agg(*statistics, F.collect_list(F.when(is_recent, day)).alias("recent")), "seasons")
+        year = F.col("year")
+        is_recent = year >= self.history.agg(F.year(F.max("date")) - 1).scalar()
+        fields = {
+            "phases": F.col("phase"),
+            "day_places": _place(year, F.dayofmonth("date")),
+            "wd_places": _place(year, F.col("wd")),
+        }
+        recent = F.sort_array(F.collect_list(F.when(is_recent, F.struct(*named(fields)))), asc=False)
+        seasons = (
+            distinct_days(self.history.select(*DAY, "wd", "phase"))
+            .groupBy(*SEASON)
+            .agg(*named(phase_statistics(PAST_STATISTICS, BY_SEASON.prefix)), recent.alias("recent"))
+            .select(*SEASON, *BY_SEASON.columns, *[f"recent.{name}" for name in fields])
+        )
+        return materialize(seasons, "seasons")
+
+
+def _place(year: Column, number: Column) -> Column:
+    """Make one number of a year and a day's number within its month."""
+    return F.shiftleft(year.cast("long"), 32) + number
