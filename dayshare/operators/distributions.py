@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from dayshare.functions.numeric import bin_position
 from dayshare.keys import DAY, SERIES
-from dayshare.operators.quantiles import Join, exact_summary, plain_join
+from dayshare.operators.quantiles import QUARTILES, Join, exact_summary, plain_join
 from dayshare.operators.ranking import sample_days
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
 # The fences of a box plot lie this many interquartile ranges outside the box.
 FENCE = 1.5
 
-# Estimated quantiles are off by at most 1 / ACCURACY in rank.
-ACCURACY = 5000
-
 
 def histogram(rows: DataFrame, value: str, bins: int, keys: Sequence[str] = (), tolerance: float = 1e-12) -> DataFrame:
     """Count each group's non-null values in equal bins over its own range, empty bins included.
@@ -84,18 +79,6 @@ def box_statistics(rows: DataFrame, keys: Sequence[str], value: str, join: Join
     )
 
 
-def approximate_quartiles(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = ACCURACY) -> DataFrame:
-    """Estimate each group's quartiles in one pass; count and extremes are exact."""
-    groups = rows.filter(F.col(value).isNotNull()).groupBy(*keys)
-    estimates = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
-    return groups.agg(
-        F.count("*").alias("n"),
-        F.min(value).alias(f"min_{value}"),
-        *[estimates[index].alias(name) for index, name in enumerate(QUARTILES)],
-        F.max(value).alias(f"max_{value}"),
-    )
-
-
 def spike_histograms(rows: DataFrame, above: float, size: int, seed: int, bins: int) -> DataFrame:
     """Draw days with a phase above a level, and give each the histogram of its series' non-negative phases."""
     phases = rows.select(*DAY, "phase")

@@ -22,9 +22,6 @@ from dayshare.operators.rollups import PAST_STATISTICS, phase_statistics
 MAX_ROWS_PER_TASK = 200_000
 _ALWAYS_SMALL = 25_000
 
-# At this size, a quantile sketch is off by less than 0.02% in rank 99 times in 100.
-SKETCH_SIZE = 16384
-
 
 @dataclass(frozen=True)
 class Grouping:
@@ -124,24 +121,3 @@ def past_mean_table(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     past = earlier_years(Window.partitionBy(*keys))
     mean = F.try_divide(F.sum("total").over(past), F.sum("n").over(past))
     return yearly.select(*keys, "year", mean.alias("past_mean"))
-
-
-def approximate_past_medians(days: DataFrame, dimensions: Sequence[str], sketch_size: int = SKETCH_SIZE) -> DataFrame:
-    """Estimate the median phase of earlier years for each value of each dimension, in one pass.
-
-    Every group and year gets one KLL sketch, and a year's past is the merger of the sketches
-    before it. ``n``, the size of that past, is exact.
-    """
-    group = ["dimension", "group_value"]
-    as_text = days.select("year", "phase", *[F.col(name).cast("string") for name in dimensions])
-    yearly = (
-        as_text.unpivot(["year", "phase"], list(dimensions), *group)
-        .groupBy(*group, "year")
-        .agg(F.count("phase").alias("n"), F.kll_sketch_agg_double("phase", sketch_size).alias("sketch"))
-    )
-    past = earlier_years(Window.partitionBy(*group))
-    pasts = yearly.withColumns(
-        {"n": F.sum("n").over(past), "sketch": F.kll_merge_agg_double("sketch", sketch_size).over(past)}
-    )
-    median = F.kll_sketch_get_quantile_double("sketch", F.lit(0.5))
-    return pasts.filter(F.col("n") > 0).select(*group, "year", "n", median.alias("approx_median"))

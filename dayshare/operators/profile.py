@@ -19,9 +19,6 @@ from dayshare.operators.rollups import named
 SOURCES = ("history", "horizon")
 DAYS_PER_YEAR = 365
 
-# With 2**14 registers, a distinct count has a standard error of 0.8%.
-HLL_BITS = 14
-
 _PLURALS = {"brand": "brands", "country": "countries", "series": "series"}
 
 
@@ -160,22 +157,3 @@ def audit_months(rows: DataFrame) -> DataFrame:
         sums_to_one(array_sum(F.col("phases"))).alias("sums_to_one"),
     )
     return audited.filter((F.greatest(*faults) > 0) | (F.col("monthly_values") != 1) | ~F.col("sums_to_one"))
-
-
-def approximate_key_counts(rows: DataFrame) -> DataFrame:
-    """Estimate the brands, countries and series of each year and of the ``period`` 'all'.
-
-    Only HyperLogLog sketches are shuffled, and the yearly ones merge into the overall one.
-    """
-    keys = {"n_brands": ["brand"], "n_countries": ["country"], "n_series": SERIES}
-    yearly = rows.groupBy(F.year("date").alias("year")).agg(
-        F.count("*").alias("n_rows"),
-        *[F.hll_sketch_agg(F.xxhash64(*key), HLL_BITS).alias(name) for name, key in keys.items()],
-    )
-    overall = yearly.agg(
-        F.lit("all").alias("period"),
-        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
-        *[F.hll_union_agg(name).alias(name) for name in keys],
-    )
-    periods = overall.unionByName(yearly.select(F.col("year").cast("string").alias("period"), "n_rows", *keys))
-    return periods.withColumns({name: F.hll_sketch_estimate(name) for name in keys})

@@ -6,14 +6,14 @@ distribution of past phases. Use it where the spread matters, as in planning for
 raises the squared error, which averages minimise.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshare.functions.numeric import sorted_quantile
-from dayshare.functions.windows import earlier_years, within
+from dayshare.functions.windows import within
 from dayshare.keys import SEASON, SERIES_MONTH
-from dayshare.operators.past_stats import SKETCH_SIZE
 from dayshare.operators.postprocess import NO_NEGATIVES, corrected, monthly_share
+from dayshare.operators.sketches import estimate, past_sketches
 
 # With fewer past phases than this, a season borrows the distribution of the whole panel.
 MIN_PHASES = 15
@@ -65,14 +65,6 @@ def _season_phases(demand: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def _panel_quantiles(demand: DataFrame, predictions: DataFrame) -> DataFrame:
     """Give each year the quantiles of all series' phases before it, from one sketch per year."""
-    yearly = (
-        demand.select("year", "phase")
-        .unionByName(predictions.select("year").distinct(), allowMissingColumns=True)
-        .groupBy("year")
-        .agg(F.kll_sketch_agg_double("phase", SKETCH_SIZE).alias("sketch"))
-    )
-    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE).over(earlier_years(Window.partitionBy()))
-    pasts = yearly.select("year", merged.alias("past"))
-    steps = F.lit([step / PANEL_STEPS for step in range(PANEL_STEPS + 1)])
-    known = pasts.filter(F.kll_sketch_get_n_double("past") > 0)
-    return known.select("year", F.kll_sketch_get_quantile_double("past", steps).alias("_panel"))
+    phases = demand.select("year", "phase").unionByName(predictions.select("year").distinct(), allowMissingColumns=True)
+    steps = [step / PANEL_STEPS for step in range(PANEL_STEPS + 1)]
+    return past_sketches(phases, []).select("year", estimate(steps).alias("_panel"))

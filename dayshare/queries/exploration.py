@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayshare.operators import distributions, profile, ranking
+from dayshare.operators import distributions, profile, ranking, sketches
 from dayshare.operators.quantiles import broadcast_join
 from dayshare.queries.inputs import history, horizon
 
@@ -30,7 +30,7 @@ def unshared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many brands, countries and series the history holds, per year and overall."""
-    return profile.approximate_key_counts(history(spark, data_dir))
+    return sketches.approximate_key_counts(history(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +136,4 @@ def phase_box_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of the phase per working-day number in a single pass."""
-    return distributions.approximate_quartiles(history(spark, data_dir), ["wd"], "phase")
+    return sketches.approximate_quartiles(history(spark, data_dir), ["wd"], "phase")

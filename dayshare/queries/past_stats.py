@@ -5,7 +5,7 @@ A day's own year never enters them, so they are safe to train on.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayshare.operators import past_stats
+from dayshare.operators import past_stats, sketches
 from dayshare.plans.refitting import refresh_season_stats
 from dayshare.queries import inputs
 from dayshare.sources.workspace import new_folder
@@ -59,7 +59,7 @@ def asof_working_day_month_stats(spark: SparkSession, data_dir: str) -> DataFram
 def asof_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate in one pass the median of earlier years for each country, weekday and working-day number."""
     dimensions = ("country", "dayweek", "wd")
-    return past_stats.approximate_past_medians(inputs.panel(spark, data_dir, *dimensions, "phase").days, dimensions)
+    return sketches.approximate_past_medians(inputs.panel(spark, data_dir, *dimensions, "phase").days, dimensions)
 
 
 def asof_stats_yearly_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

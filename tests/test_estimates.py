@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from dayshare.keys import DAY, SEASON, SERIES_MONTH
+from dayshare.operators import sketches
 from dayshare.operators.fits import fit_gamma
 from dayshare.operators.ranking import sample_days
 from dayshare.operators.reshape import MIN_PHASES
@@ -18,8 +19,10 @@ from tests.building import day, days_of, history_of, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 
-@pytest.fixture(scope="module", params=["awkward_dir", "larger_dir"])
-def data_dir(request) -> str:
+@pytest.fixture(params=["awkward_dir", "larger_dir"])
+def data_dir(request, monkeypatch) -> str:
+    """Tables to sketch, with so few tasks per merge that both levels of merging have work."""
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 1)
     return request.getfixturevalue(request.param)
 
 
