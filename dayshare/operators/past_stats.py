@@ -66,11 +66,12 @@ def past_stats_table(pool: Pool, grouping: Grouping, rows_per_task: int = MAX_RO
 
     The groups are counted first. One that is small has its phases sorted in a task, which is
     quickest. One that is large, in itself or beside the others, is never gathered anywhere: it
-    goes through :func:`exact_summary`. If most rows lie in large groups, all go that way.
+    goes through :func:`exact_summary`. If the large groups are too many to list, or hold most
+    of the rows, all go that way.
     """
     keys = grouping.keys
     limit = min(rows_per_task, max(_ALWAYS_SMALL, pool.rows_per_partition(keys)))
-    heavy = pool.heavy_groups(keys, limit)
+    heavy = pool.sizes(keys).heavier_than(limit)
     if not heavy:
         table = _by_sorting(pool.days, keys)
     elif len(heavy) == MAX_HEAVY_GROUPS or 2 * sum(heavy.values()) > pool.sizes(keys).n_rows:

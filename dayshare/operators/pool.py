@@ -16,8 +16,8 @@ from dayshare.operators.panel import distinct_days
 
 BROADCAST_BYTES = 64 << 20
 
-# How many values a calendar key takes. More data adds none, so lookups by these alone need no check.
-CALENDAR_KEYS = {"month": 12, "dayweek": 7, "wd": 32, "year": 10}
+# How many values a calendar key takes. More data adds none, so lookups by these and the year need no check.
+CALENDAR_KEYS = {"month": 12, "dayweek": 7, "wd": 32}
 
 # Only this many of the heaviest groups are ever fetched from the cluster.
 MAX_HEAVY_GROUPS = 1000
@@ -31,12 +31,25 @@ _BYTES_PER_CELL = 12
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """What one scan found about the groups of some key columns."""
+    """What one scan found about the groups of some key columns.
+
+    Attributes:
+        n_rows: The rows of all groups together.
+        n_groups: The number of groups.
+        n_group_years: The calendar years that each group spans, added up.
+        key_bytes: The mean length of a group's key.
+        heaviest: The numbers of rows of the largest groups, by :func:`group_id`.
+    """
 
+    n_rows: int
     n_groups: int
+    n_group_years: int
     key_bytes: float
-    n_rows: int
-    largest: int
+    heaviest: dict[int, int]
+
+    def heavier_than(self, n_rows: float) -> dict[int, int]:
+        """Return those of the largest groups that exceed a number of rows."""
+        return {group: n for group, n in self.heaviest.items() if n > n_rows}
 
 
 def group_id(keys: Sequence[str]) -> Column:
@@ -66,56 +79,65 @@ class Pool:
         """Measure the groups of some key columns, once."""
         keys = tuple(keys)
         if keys not in self._sizes:
-            width = F.octet_length(F.concat_ws("", *keys))
-            found = self._counts(keys).agg(F.count("*"), F.avg(width), F.sum("count"), F.max("count")).first()
-            self._sizes[keys] = GroupSizes(*(number or 0 for number in found))
+            self._sizes[keys] = _measure(self.rows, keys)
         return self._sizes[keys]
 
     def rows_per_partition(self, keys: Sequence[str]) -> float:
         """Return how many rows each partition of a perfectly even shuffle would get."""
         return self.sizes(keys).n_rows / int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def heavy_groups(self, keys: Sequence[str], above: float) -> dict[int, int]:
-        """Map the :func:`group_id` of the heaviest groups with more than ``above`` rows to their numbers of rows."""
-        if self.sizes(keys).largest <= above:
-            return {}
-        heavy = self._counts(keys).filter(F.col("count") > above).select(group_id(keys).alias("id"), "count")
-        return dict(heavy.orderBy(F.desc("count"), "id").take(MAX_HEAVY_GROUPS))
-
     def join(
         self, left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", also_on: Sequence[str] = ()
     ) -> DataFrame:
         """Join a lookup that has at most one row for each of the pool's groups of ``keys``.
 
-        With ``also_on`` it may have a row or two per group and year, told apart by those columns.
+        With ``also_on`` it may have two rows per group and year, told apart by those columns.
         """
         on = [*keys, *also_on]
-        open_keys = [key for key in keys if key not in CALENDAR_KEYS]
-        if not open_keys or self._lookup_bytes([*keys, "year"] if also_on else keys, lookup) <= self.broadcast_bytes:
+        if not _open(keys) or self._lookup_bytes(keys, len(lookup.columns), bool(also_on)) <= self.broadcast_bytes:
             joined = left.join(F.broadcast(lookup), on, how)
         else:
-            pieces = self._pieces(open_keys)
+            pieces = self._pieces(_open(keys))
             salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), pieces))
             copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
             joined = salted.join(copied, [*on, "_salt"], how)
         return joined.selectExpr(*[f"`{name}`" for name in dict.fromkeys([*left.columns, *lookup.columns])])
 
-    def _counts(self, keys: Sequence[str]) -> DataFrame:
-        return self.rows.groupBy(*keys).count()
-
-    def _lookup_bytes(self, keys: Sequence[str], lookup: DataFrame) -> float:
+    def _lookup_bytes(self, keys: Sequence[str], n_columns: int, two_per_year: bool) -> float:
         """Bound a lookup's size, from an earlier measurement if one covers the keys that the calendar does not."""
-        open_keys = [key for key in keys if key not in CALENDAR_KEYS]
-        measured = next((known for known in list(self._sizes) if set(open_keys) <= set(known) <= set(keys)), open_keys)
+        covering = (known for known in list(self._sizes) if set(_open(keys)) <= set(known) <= set(keys))
+        measured = next(covering, _open(keys))
         sizes = self.sizes(measured)
-        n_rows = sizes.n_groups * math.prod(CALENDAR_KEYS[key] for key in keys if key not in measured)
-        return n_rows * (len(lookup.columns) * _BYTES_PER_CELL + sizes.key_bytes)
+        if two_per_year:
+            n_rows = 2 * sizes.n_group_years
+        else:
+            n_rows = sizes.n_group_years if "year" in keys else sizes.n_groups
+        n_rows *= math.prod(CALENDAR_KEYS.get(key, 1) for key in keys if key not in measured)
+        return n_rows * (n_columns * _BYTES_PER_CELL + sizes.key_bytes)
 
     def _pieces(self, keys: Sequence[str]) -> Column:
         """Return into how many pieces to split a group's rows; small pieces even out where they meet by chance."""
-        heavy = self.heavy_groups(keys, self.rows_per_partition(keys) * HEAVY_SHARE)
-        piece = max(1.0, self.rows_per_partition(keys) * PIECE_SHARE)
+        partition = self.rows_per_partition(keys)
+        heavy = self.sizes(keys).heavier_than(partition * HEAVY_SHARE)
         if not heavy:
             return F.lit(1)
+        piece = max(1.0, partition * PIECE_SHARE)
         pieces = F.map_from_arrays(F.lit(list(heavy)), F.lit([math.ceil(n / piece) for n in heavy.values()]))
         return F.when(group_id(keys).isin(list(heavy)), pieces[group_id(keys)]).otherwise(1)
+
+
+def _open(keys: Sequence[str]) -> list[str]:
+    """Return the keys whose number of values can grow with the data."""
+    return [key for key in keys if key not in (*CALENDAR_KEYS, "year")]
+
+
+def _measure(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    years = F.year(F.max("date")) - F.year(F.min("date")) + 1
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n"), years.alias("years"))
+    width = F.octet_length(F.concat_ws("", *keys))
+    totals = groups.agg(F.struct(F.sum("n"), F.count("*"), F.sum("years"), F.avg(width))).scalar()
+    # Both uses of the groups keep the same columns, so that they share one scan and shuffle.
+    ranked = groups.select(group_id(keys).alias("id"), "n", "years", totals.alias("totals")).orderBy(F.desc("n"), "id")
+    heaviest = ranked.take(MAX_HEAVY_GROUPS)
+    found = [number or 0 for number in heaviest[0].totals] if heaviest else [0, 0, 0, 0]
+    return GroupSizes(*found, {group.id: group.n for group in heaviest})

@@ -19,7 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return _checked(spark.read.parquet(files.literal(f"{path}.parquet")), schema, path)
     if files.exists(spark, f"{path}.csv"):
         return read_csv(spark, f"{path}.csv", schema)
-    return _checked(StoredTable(spark, path).read(), schema, path)
+    if files.exists(spark, path):
+        return _checked(StoredTable(spark, path).read(), schema, path)
+    raise FileNotFoundError(f"{data_dir} holds no {name}.parquet, {name}.csv or stored table {name}")
 
 
 def _checked(stored: DataFrame, schema: StructType, origin: str) -> DataFrame:

@@ -125,6 +125,29 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {name: _with_repeats(chance, rows) for name, rows in tables.items()}
 
 
+def patterned_tables() -> dict[str, list[dict]]:
+    """Return panels with the same faults, but with a pattern to learn: the first three working days sell most."""
+    chance = random.Random(11)
+    panel = []
+    for (country, brand), years in SERIES_YEARS.items():
+        for year, month in product(years, range(1, 13)):
+            rows = _month(chance, country, brand, year, month)
+            sales = [max(0, chance.uniform(-0.2, 2)) * (5 if row["wd"] <= 3 else 1) for row in rows]
+            panel += [
+                row if row["phase"] is None or brand == "idle" else row | {"phase": amount / sum(sales)}
+                for row, amount in zip(rows, sales)
+            ]
+    history = [row for row in panel if row["date"].year < 2022]
+    for row, after_returns in zip(chance.sample(history, 4), (-1.5, -1.0, -0.3, 1.2)):
+        row["phase"] = after_returns
+    tables = {
+        "phase_history": history,
+        "phase_horizon": [row for row in panel if row["date"].year == 2022],
+        "norm_params": _parameters(chance, "norm_params"),
+    }
+    return {name: _with_repeats(chance, rows) for name, rows in tables.items()}
+
+
 def _with_repeats(chance: random.Random, rows: list[dict]) -> list[dict]:
     """Repeat some rows once, and one so often that it makes up a third of the table."""
     rows = rows + chance.sample(rows, len(rows) // 10) + [rows[len(rows) // 3]] * (len(rows) // 2)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from dayshare.operators.ranking import with_position
 from dayshare.queries import inputs, past_stats_sql
 from dayshare.queries.catalog import QUERIES
 from dayshare.sources.tables import small_frame
+from tests.building import day, days_of
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 FRACTIONS = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "odd": 0.613, "highest": 1.0}
@@ -62,7 +64,7 @@ def test_counted_quantiles_are_exact(spark):
 @pytest.mark.parametrize("counted", ["every group", "only the largest"])
 def test_past_statistics_do_not_depend_on_the_route(spark, sample_dir, as_if_large, counted):
     panel = inputs.panel(spark, sample_dir, "phase")
-    rows_per_task = 0 if counted == "every group" else panel.sizes(["country"]).largest - 1
+    rows_per_task = 0 if counted == "every group" else max(panel.sizes(["country"]).heaviest.values()) - 1
     pool = Pool(panel.days, panel.rows, broadcast_bytes=0)
     days = past_stats.with_past_stats(pool.days, past_stats.BY_COUNTRY, pool, rows_per_task)
     plan = plan_of(days)
@@ -73,6 +75,7 @@ def test_past_statistics_do_not_depend_on_the_route(spark, sample_dir, as_if_lar
 
 def test_a_lookup_too_large_to_broadcast_spreads_its_heavy_key(spark, as_if_large):
     rows = spark.range(6000).select("id", F.expr("if(id < 4000, 'hot', nullif(string(id % 500), '0')) AS brand"))
+    rows = rows.withColumn("date", F.lit(date(2021, 1, 4)))
     lookup = rows.groupBy("brand").count().filter("brand <> '1'")
     broadcast, salted = (Pool(rows, broadcast_bytes=size).join(rows, lookup, ["brand"]) for size in (10**6, 1000))
     assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(salted)
@@ -81,6 +84,15 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_heavy_key(spark, as_if_larg
     assert max(sizes) < 3000
 
 
+def test_a_lookup_by_year_is_sized_by_the_years_that_the_groups_span(spark, as_if_large):
+    def is_broadcast(years: range) -> bool:
+        days = days_of(spark, [day(date(year, 1, 4)) for year in years])
+        lookup = days.groupBy("brand", "year").count()
+        return "Broadcast" in plan_of(Pool(days, broadcast_bytes=1000).join(days, lookup, ["brand", "year"]))
+
+    assert is_broadcast(range(2016, 2022)) and not is_broadcast(range(1950, 2022))
+
+
 def test_positions_run_on_across_partitions(spark, as_if_large):
     rows = spark.range(900).select("id", (F.col("id") % 2).alias("side"), (F.col("id") * 7919 % 1000).alias("value"))
     numbered = with_position(rows, [F.desc("value")], within=["side"])

@@ -30,6 +30,11 @@ def test_a_missing_and_a_mistyped_column_are_both_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "phase_history")
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="forecasts.parquet"):
+        read_table(spark, str(tmp_path), "forecasts")
+
+
 def test_extra_and_reordered_columns_do_no_harm(spark, tmp_path):
     rows = history_of(spark, [day("2021-01-04")])
     rows.select(F.lit(1).alias("extra"), *reversed(rows.columns)).write.parquet(f"{tmp_path}/phase_history.parquet")
