@@ -9,6 +9,7 @@ from dayshare.functions.numeric import bin_position
 from dayshare.keys import DAY, SERIES
 from dayshare.operators.quantiles import QUARTILES, Join, exact_summary, plain_join
 from dayshare.operators.ranking import sample_days
+from dayshare.sources.tables import small_frame
 
 # The fences of a box plot lie this many interquartile ranges outside the box.
 FENCE = 1.5
@@ -80,9 +81,15 @@ def box_statistics(rows: DataFrame, keys: Sequence[str], value: str, join: Join
 
 
 def spike_histograms(rows: DataFrame, above: float, size: int, seed: int, bins: int) -> DataFrame:
-    """Draw days with a phase above a level, and give each the histogram of its series' non-negative phases."""
+    """Draw days with a phase above a level, and give each the histogram of its series' non-negative phases.
+
+    The ``size`` drawn days are fetched, so that their names can filter the scan of the files.
+    """
     phases = rows.select(*DAY, "phase")
     spikes = sample_days(phases.filter(F.col("phase") > above), size, seed)
     spikes = spikes.select(*SERIES, F.col("date").alias("spike_date"))
-    series = phases.filter(F.col("phase") >= 0).join(spikes, list(SERIES), "left_semi").distinct()
-    return spikes.join(histogram(series, "phase", bins, SERIES), list(SERIES))
+    drawn = [spike.asDict() for spike in spikes.collect()]
+    for key in SERIES:
+        phases = phases.filter(F.col(key).isin([spike[key] for spike in drawn]))
+    counts = histogram(phases.filter(F.col("phase") >= 0).distinct(), "phase", bins, SERIES)
+    return F.broadcast(small_frame(rows.sparkSession, drawn, spikes.schema)).join(counts, list(SERIES))

@@ -119,6 +119,7 @@ def test_a_series_of_one_value_gets_a_widened_histogram(spark, tmp_path):
     bins = sorted(exploration.spike_series_histograms(spark, data_dir).collect(), key=lambda row: row.bin)
     assert (bins[0].bin_low, bins[-1].bin_high) == (0.5, 1.5)
     assert [row.bin for row in bins if row.n_rows] == [50]
+    assert exploration.spike_series_histograms(spark, data_dir, above=1.0).count() == 0
 
 
 def most_likely_shape(values: np.ndarray) -> float:
