@@ -46,10 +46,16 @@ class StreamJob(ABC):
     def contribute(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Turn what :meth:`track` emitted in one batch into rows of the table."""
 
-    def present(self, stored: DataFrame) -> DataFrame:
+    @staticmethod
+    def present(stored: DataFrame) -> DataFrame:
         """Turn the table's rows into the result."""
         return stored
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> DataFrame:
+        """Return the result as of the last finished batch. Any session may read it, even while the job runs."""
+        return cls.present(sink.RunningTable(spark, f"{folder}/table", cls.merge).read())
+
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Start the job. With an interval such as '5 minutes' it keeps running; without, it catches up and ends."""
 
@@ -71,9 +77,9 @@ class StreamJob(ABC):
         return self.result()
 
     def result(self) -> DataFrame:
-        """Return the result as of the last finished batch; it can be read while the job runs."""
+        """Return what :meth:`read` does, or no rows before the first batch."""
         if self.table.is_started():
-            return self.present(self.table.read())
+            return self.read(self.spark, self.folder)
         nothing = small_frame(self.spark, [], self.stream.schema)
         return self.present(self.contribute(self.track(nothing), 0))
 
@@ -137,7 +143,8 @@ class MonthSumCheck(StreamJob):
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
 
-    def present(self, stored: DataFrame) -> DataFrame:
+    @staticmethod
+    def present(stored: DataFrame) -> DataFrame:
         """Leave the batch's number out."""
         return stored.drop("batch_id")
 
@@ -158,7 +165,8 @@ class RunningScore(StreamJob):
         """Score the batch against the part of the history that its dates span."""
         return self.merge(with_year_and_month(scoring.day_losses(batch, self.history)))
 
-    def present(self, stored: DataFrame) -> DataFrame:
+    @staticmethod
+    def present(stored: DataFrame) -> DataFrame:
         """Leave the summed loss out."""
         return stored.drop("loss")
 

@@ -65,7 +65,7 @@ def test_a_running_ingest_takes_small_batches_and_sets_rejected_rows_aside(spark
     batches = [batch for batch in queries[0].recentProgress if batch.numInputRows]
     assert len(batches) == 3 and "rocksdbPutCount" in batches[0].stateOperators[0].customMetrics
     assert not [key for key in STATE_SETTINGS if spark.conf.get(key, None)]
-    assert_matches_sql(job.result(), streams_sql.STREAM_FEED_INGEST, str(tmp_path))
+    assert_matches_sql(FeedIngest.read(spark, f"{tmp_path}/out"), streams_sql.STREAM_FEED_INGEST, str(tmp_path))
     assert_same_rows(job.rejected(), rejected_rows(read_table(spark, str(tmp_path), "phase_feed")))
 
 
