@@ -27,6 +27,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def fingerprint(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Give each match's name, total size and, for a file, time of change; object stores keep none for folders."""
+    file_system, path = _resolve(spark, pattern)
+    return sorted(
+        (
+            status.getPath().getName(),
+            file_system.getContentSummary(status.getPath()).getLength(),
+            status.getModificationTime() if status.isFile() else 0,
+        )
+        for status in file_system.globStatus(path) or []
+    )
+
+
 def publish(spark: SparkSession, draft: str, location: str) -> None:
     """Give a finished draft its final name, which must still be free."""
     file_system, target = _resolve(spark, location)

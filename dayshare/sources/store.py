@@ -45,8 +45,7 @@ class StoredTable:
         if plain_doubles:
             options |= {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind == "double"}
         frame.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
-        stored = self.spark.read.schema(frame.schema).parquet(files.literal(folder))
-        return stored.select(*frame.columns) if partition_by else stored
+        return self.spark.read.schema(frame.schema).parquet(files.literal(folder))
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """Read the current version of the named parts, or of all."""

@@ -82,6 +82,15 @@ def test_no_feature_sees_a_label_of_its_own_year_or_later(spark, features, tmp_p
         assert_same_rows(up_to(changed, 2021), up_to(features, 2021))
 
 
+def test_the_stored_table_is_reused_until_its_inputs_change(spark, tmp_path):
+    data_dir = write_tables(tmp_path, phase_history=[day("2021-01-04")], phase_horizon=[day("2022-01-04")])
+    first, again = (feature_table_build(spark, data_dir, f"{tmp_path}/out", switches=[]) for _ in range(2))
+    assert sorted(again.inputFiles()) == sorted(first.inputFiles())
+    assert_same_rows(again, first)
+    write_tables(tmp_path, phase_horizon=[day("2022-01-04"), day("2022-01-05")])
+    assert feature_table_build(spark, data_dir, f"{tmp_path}/out", switches=[]).count() == 3
+
+
 def test_switches_are_checked_before_any_work(spark):
     days = days_of(spark, [day("2021-01-04")])
     with pytest.raises(ValueError, match="unknown feature switches.*'lagings'"):
