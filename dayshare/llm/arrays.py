@@ -14,7 +14,7 @@ BLOCK_BYTES = 4 << 20
 def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into even parts, with at most about ``size`` bytes in a column."""
     for batch in batches:
-        before = offsets_of(pc.binary_length(batch[column]).to_numpy())
+        before = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         parts = before[-1] // size + 1
         for start, end in runs(before[:-1] * parts // (before[-1] + 1)):
             yield batch.slice(start, end - start)
@@ -46,6 +46,12 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(starts, [*starts[1:], len(values)])
 
 
+def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, ascending, with the indexes at which it does."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    return ((int(shards[order[start]]), order[start:end]) for start, end in runs(shards[order]))
+
+
 def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort rows of non-negative integers: return one index per distinct row, and each row's number among those."""
     key, bound = np.zeros(len(columns[0]), np.int64), 1
@@ -83,7 +89,7 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(data)])
 
 
-def pack(*columns: np.ndarray | bytes) -> bytes:
+def pack(*columns: np.ndarray | bytes, level: int = 1) -> bytes:
     """Compress integer arrays and byte strings into one value, a fraction of their size as shuffled rows.
 
     Integers are stored byte plane by byte plane, so that the nearly constant high bytes cost little.
@@ -99,7 +105,7 @@ def pack(*columns: np.ndarray | bytes) -> bytes:
             header += [len(values), width]
             planes += [values.view(np.uint8)[plane::8].tobytes() for plane in range(width)]
     planes.insert(0, np.array(header, "<i8").tobytes())
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(map(len, planes)))
+    stream = zstandard.ZstdCompressor(level).compressobj(size=sum(map(len, planes)))
     parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join(parts) + stream.flush()
 
