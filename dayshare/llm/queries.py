@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayshare.llm import exact_dedup, quality, sharding, simhash, topk_search
+from dayshare.llm import (
+    bpe,
+    exact_dedup,
+    language_model,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    topk_search,
+)
 from dayshare.llm.corpus import read_corpus_table, texts_of
 from dayshare.llm.crf import ChainField
 
@@ -30,6 +41,17 @@ def exact_topk_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk_search.search(topk_search.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what each document loses when all strings of 400 bytes that occur twice are removed."""
+    return suffix_dedup.remove_repeats(_documents(spark, data_dir), min_length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and mark those whose labels the model never saw."""
     docs = _documents(spark, data_dir)
@@ -38,11 +60,44 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out(4).alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def mixture_packing(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """List the pieces of sequences of 1,024 tokens, each of which mixes the sources as the corpus does."""
+    pieces = packing.pack_documents(_documents(spark, data_dir), bpe.load_tokenizer(tokenizer), window=1024, end_id=0)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document, and decode its tokens again."""
+    compiled = bpe.load_tokenizer(tokenizer)
+    return bpe.decode(bpe.encode(_documents(spark, data_dir), compiled), compiled).select(
+        "doc_id",
+        F.expr(f"length(ids) DIV {bpe.TOKEN.itemsize}").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def language_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model that has learned from six sevenths of them."""
+    scores, model = language_model.train_and_score(_documents(spark, data_dir), training=~held_out(7))
+    train_tokens = F.lit(model.layout.train_tokens).cast("long").alias("train_tokens")
+    known = "n_tokens", "n_known", train_tokens
+    return scores.select("doc_id", held_out(7).alias("held_out"), *known, "base_score", "score")
+
+
 def cuckoo_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the one that stays among those equal to it but for white space."""
     return exact_dedup.exact_duplicate_groups(_documents(spark, data_dir))
 
 
+def fm_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what each document loses when runs of 50 words that earlier documents have are removed."""
+    cut = substring_dedup.remove_seen_passages(_documents(spark, data_dir), min_words=50)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return cut.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into 24 shards whose numbers of rows are at most one apart."""
     size = F.length("text").cast("long") + 8
