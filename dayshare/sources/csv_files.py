@@ -5,6 +5,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dayshare.sources import files, schemas
@@ -20,22 +21,29 @@ _EXPORT_NAME = "{name}_{timestamp:%Y-%m-%d-%H-%M-%S}_{score}.csv"
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV with a declared schema; a wrong header or a malformed value fails the job.
 
-    An empty field is null and a quoted empty field is the empty string. Fields may span
-    lines, so each file is read by one task: deliver a large table as many files.
+    An empty field is null and a quoted empty field is the empty string. Files are split among
+    tasks, unless a first scan finds a line that ends within quotes: then each is read by one task.
     """
+    path = files.literal(path)
+    spans_lines = not spark.read.text(path).filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
     reader = spark.read.schema(schema).options(**_DIALECT)
     # With its default null marker, Spark would read quoted empty fields as null too.
-    return reader.csv(files.literal(path), nullValue="\0", multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, nullValue="\0", multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts, each with a header. It appears whole or not at all."""
-    spark = frame.sparkSession
-    if files.exists(spark, path):
+def write_csv(frame: DataFrame, path: str, supersede: bool = False) -> None:
+    """Write a folder of CSV parts, each with a header. It appears whole or not at all.
+
+    The path must be free. With ``supersede``, what is there is kept beside it as ``_superseded-ID-NAME``.
+    """
+    spark, attempt = frame.sparkSession, uuid.uuid4().hex
+    if not supersede and files.exists(spark, path):
         raise FileExistsError(path)
-    folder, separator, _ = path.rpartition("/")
-    draft = f"{folder}{separator}_draft-{uuid.uuid4().hex}"
+    folder, separator, name = path.rpartition("/")
+    draft = f"{folder}{separator}_draft-{attempt}"
     frame.write.options(**_DIALECT).csv(draft)
+    if supersede and files.exists(spark, path):
+        files.publish(spark, path, f"{folder}{separator}_superseded-{attempt}-{name}")
     files.publish(spark, draft, path)
 
 

@@ -3,9 +3,11 @@
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Return Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
@@ -17,33 +19,28 @@ def literal(location: str) -> str:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a pattern, sorted."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def fingerprint(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
-    """Give each match's name, total size and, for a file, time of change; object stores keep none for folders."""
-    file_system, path = _resolve(spark, pattern)
-    return sorted(
-        (
-            status.getPath().getName(),
-            file_system.getContentSummary(status.getPath()).getLength(),
-            status.getModificationTime() if status.isFile() else 0,
-        )
-        for status in file_system.globStatus(path) or []
-    )
+def fingerprint(spark: SparkSession, pattern: str) -> str:
+    """Digest the path, size and time of change of every file in or under the matches of a pattern."""
+    found = spark.read.load(list(map(literal, glob(spark, pattern))), "binaryFile", recursiveFileLookup=True)
+    each = F.xxhash64("path", "length", "modificationTime")
+    n_files, digest = found.agg(F.count("*"), F.hex(F.bit_xor(each))).first()
+    return f"{n_files}-{digest}"
 
 
 def publish(spark: SparkSession, draft: str, location: str) -> None:
     """Give a finished draft its final name, which must still be free."""
-    file_system, target = _resolve(spark, location)
+    file_system, target = resolve(spark, location)
     if file_system.exists(target):
         raise FileExistsError(location)
-    if not file_system.rename(_resolve(spark, draft)[1], target):
+    if not file_system.rename(resolve(spark, draft)[1], target):
         raise OSError(f"could not rename {draft} to {location}")

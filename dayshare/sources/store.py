@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dayshare.sources import files
 
@@ -29,7 +30,11 @@ class StoredTable:
 
     def has(self, part: str = WHOLE_TABLE) -> bool:
         """Tell whether a part has been written to its end."""
-        return bool(self._current(files.literal(part)))
+        return self.version(part) is not None
+
+    def version(self, part: str = WHOLE_TABLE) -> str | None:
+        """Return the folder of a part's current version, without listing any other part."""
+        return self._current(files.literal(part)).get(part)
 
     def write(
         self, frame: DataFrame, part: str = WHOLE_TABLE, partition_by: Sequence[str] = (), plain_doubles: bool = False
@@ -39,7 +44,7 @@ class StoredTable:
         With ``plain_doubles``, those columns get no dictionary. A table that has many of them is
         then written in half the time, and is slightly larger.
         """
-        number = _number(self._current(files.literal(part)).get(part)) + 1
+        number = _number(self.version(part)) + 1
         folder = f"{self.path}/{part}/{number:09d}-{uuid.uuid4().hex[:12]}"
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if plain_doubles:
@@ -47,13 +52,13 @@ class StoredTable:
         frame.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(frame.schema).parquet(files.literal(folder))
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """Read the current version of the named parts, or of all."""
-        current = self.parts()
-        folders = list(current.values()) if parts is None else [current[part] for part in parts]
-        if not folders:
+    def read(self, parts: Iterable[str] | None = None, schema: StructType | None = None) -> DataFrame:
+        """Read the current version of the named parts, or of all. A partitioned part without rows needs ``schema``."""
+        folders = list(self.parts().values()) if parts is None else list(map(self.version, parts))
+        if not folders or None in folders:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self.spark.read.parquet(*map(files.literal, folders))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*map(files.literal, folders))
 
     def superseded(self) -> list[str]:
         """List the folders of earlier versions, which may be deleted once their readers have ended."""

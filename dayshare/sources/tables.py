@@ -1,45 +1,87 @@
 """Readers for the input tables, which lie together in one folder."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from dayshare.sources import files, schemas
 from dayshare.sources.csv_files import read_csv
 from dayshare.sources.store import StoredTable
 
+# For each type, a value that no delivery holds. In a stream it marks a column that a file lacks.
+_ABSENT = {
+    "string": r"'\u0000absent'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.7976931348623157E308D",
+    "date": "DATE '9999-12-30'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30 00:00:00'",
+}
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema: from ``NAME.parquet``, ``NAME.csv``, or ``NAME`` as a job stored it."""
+
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: Collection[str] = ()) -> DataFrame:
+    """Read a table with its declared schema: from ``NAME.parquet``, ``NAME.csv``, or ``NAME`` as a job stored it.
+
+    Of any further columns, only the ``optional`` ones are kept.
+    """
     path, schema = f"{data_dir}/{name}", schemas.TABLES[name]
     if files.exists(spark, f"{path}.parquet"):
-        return _checked(spark.read.parquet(files.literal(f"{path}.parquet")), schema, path)
+        return _checked(spark.read.parquet(files.literal(f"{path}.parquet")), schema, path, optional)
     if files.exists(spark, f"{path}.csv"):
         return read_csv(spark, f"{path}.csv", schema)
     if files.exists(spark, path):
-        return _checked(StoredTable(spark, path).read(), schema, path)
+        return _checked(StoredTable(spark, path).read(), schema, path, optional)
     raise FileNotFoundError(f"{data_dir} holds no {name}.parquet, {name}.csv or stored table {name}")
 
 
-def _checked(stored: DataFrame, schema: StructType, origin: str) -> DataFrame:
+def table_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Digest the files of some tables, to tell later whether any has changed."""
+    return files.fingerprint(spark, f"{files.literal(data_dir)}/{{{','.join(names)}}}{{,.parquet,.csv}}")
+
+
+def _checked(stored: DataFrame, schema: StructType, origin: str, optional: Collection[str]) -> DataFrame:
     """Keep the declared columns, and fail if one is missing or mistyped.
 
     Handed the declared schema, Spark's Parquet reader would fill a missing column with nulls.
     """
     schemas.check_schema(stored.schema, schema, origin)
-    return stored if stored.columns == schema.names else stored.select(*schema.names)
+    names = [*schema.names, *(name for name in optional if name in stored.columns)]
+    return stored if stored.columns == names else stored.select(*names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
-    """Read an input table as a stream of the Parquet files that arrive in it."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    """Read an input table as a stream of the Parquet files that arrive in it.
+
+    The table must exist, though it may be an empty folder. A missing or mistyped column fails by
+    name: at once if the table already shows it, else in the batch that needs it from such a file.
+    """
+    path, schema = f"{data_dir}/{name}.parquet", schemas.TABLES[name]
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")
+    if spark.read.schema(schema).parquet(files.literal(path)).inputFiles():
+        schemas.check_schema(spark.read.parquet(files.literal(path)).schema, schema, path)
+
+    # The reader fills a column that a file lacks with that column's default, or else with nulls.
+    defaults = [StructField(one.name, one.dataType, metadata={"EXISTS_DEFAULT": _absent(one)}) for one in schema]
+    reader = spark.readStream.schema(StructType(defaults)).option("maxBytesPerTrigger", bytes_per_batch)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # As a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{files.literal(data_dir)}/{{{name}.parquet}}")
+    return reader.parquet(f"{files.literal(data_dir)}/{{{name}.parquet}}").select(*map(_required, schema))
+
+
+def _absent(field: StructField) -> str:
+    return _ABSENT[field.dataType.simpleString()]
+
+
+def _required(field: StructField) -> Column:
+    complaint = F.raise_error(F.format_string(f"%s: column '{field.name}' is missing", "_metadata.file_path"))
+    value = F.col(field.name)
+    return F.when(value == F.expr(_absent(field)), complaint).otherwise(value).alias(field.name)
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-What is written there outlives any executor. Nothing here deletes it: that is left to the
-retention rule of the folder.
+What is written there outlives any executor. A table that a lazy result may still read is never
+deleted here: that is left to the retention rule of the folder.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +33,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame now and return it as a written table: cheap to rescan, and of known size."""
-    spark = frame.sparkSession
-    path = new_folder(spark, label)
+    return _written(frame, new_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Yield a :func:`materialize` whose tables go to a new folder, which is removed when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda frame, label: _written(frame, f"{folder}/{label}-{uuid.uuid4().hex}")
+    finally:
+        file_system, path = files.resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(files.literal(path))
+    return frame.sparkSession.read.schema(frame.schema).parquet(files.literal(path))
 
 
 @contextmanager

@@ -29,16 +29,23 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def supplied(data_set: str) -> str:
+    """Return the folder of a supplied data set; without ``TEST_DATA_DIR``, skip the test that needs it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], data_set)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the supplied data sets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """A supplied data set with so many rows that sketches must compress."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return supplied("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -47,6 +47,15 @@ def test_a_csv_file_with_swapped_columns_is_refused(spark, tmp_path):
         read_table(spark, str(tmp_path), "norm_params").collect()
 
 
+@pytest.mark.parametrize(("brand", "is_split"), [('"say ""hi"", twice"', True), ('"two\nlines"', False)])
+def test_a_csv_file_is_split_among_tasks_unless_a_field_spans_lines(spark, tmp_path, brand, is_split):
+    row = f'{brand},X,1,"[{"1, " * 100}2]"\n'
+    (tmp_path / "norm_params.csv").write_text("brand,country,month,norm_fit\n" + row * 20_000)
+    table = read_table(spark, str(tmp_path), "norm_params")
+    assert [group["count"] for group in table.groupBy("brand", "norm_fit").count().collect()] == [20_000]
+    assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_writing_a_table_again_replaces_its_rows(spark, tmp_path):
     table = StoredTable(spark, f"{tmp_path}/odd [name]")
     first = table.write(spark.range(3))
