@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dayshare.functions.numeric import array_sum, sorted_quantile
 from dayshare.functions.windows import earlier_years, within
 from dayshare.keys import SEASON, SERIES
-from dayshare.operators.pool import MAX_HEAVY_GROUPS, Pool, group_id
+from dayshare.operators.pool import Pool, group_id
 from dayshare.operators.quantiles import exact_summary
 from dayshare.operators.rollups import PAST_STATISTICS, phase_statistics
 
@@ -74,7 +74,7 @@ def past_stats_table(pool: Pool, grouping: Grouping, rows_per_task: int = MAX_RO
     heavy = pool.sizes(keys).heavier_than(limit)
     if not heavy:
         table = _by_sorting(pool.days, keys)
-    elif len(heavy) == MAX_HEAVY_GROUPS or 2 * sum(heavy.values()) > pool.sizes(keys).n_rows:
+    elif len(heavy) == len(pool.sizes(keys).heaviest) or 2 * sum(heavy.values()) > pool.sizes(keys).n_rows:
         table = _by_counting(pool.days, keys, pool)
     else:
         large = group_id(keys).isin(list(heavy))

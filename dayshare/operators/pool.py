@@ -19,8 +19,8 @@ BROADCAST_BYTES = 64 << 20
 # How many values a calendar key takes. More data adds none, so lookups by these and the year need no check.
 CALENDAR_KEYS = {"month": 12, "dayweek": 7, "wd": 32}
 
-# Only this many of the heaviest groups are ever fetched from the cluster.
-MAX_HEAVY_GROUPS = 1000
+# At least this many of the largest groups are listed, and always as many as could be heavy.
+LISTED_GROUPS = 1000
 
 # A group with more than the first share of an even partition is salted, into pieces of the second.
 HEAVY_SHARE = 1 / 4
@@ -84,7 +84,7 @@ class Pool:
 
     def rows_per_partition(self, keys: Sequence[str]) -> float:
         """Return how many rows each partition of a perfectly even shuffle would get."""
-        return self.sizes(keys).n_rows / int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.sizes(keys).n_rows / _partitions(self.rows)
 
     def join(
         self, left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", also_on: Sequence[str] = ()
@@ -131,6 +131,10 @@ def _open(keys: Sequence[str]) -> list[str]:
     return [key for key in keys if key not in (*CALENDAR_KEYS, "year")]
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _measure(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     years = F.year(F.max("date")) - F.year(F.min("date")) + 1
     groups = rows.groupBy(*keys).agg(F.count("*").alias("n"), years.alias("years"))
@@ -138,6 +142,6 @@ def _measure(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     totals = groups.agg(F.struct(F.sum("n"), F.count("*"), F.sum("years"), F.avg(width))).scalar()
     # Both uses of the groups keep the same columns, so that they share one scan and shuffle.
     ranked = groups.select(group_id(keys).alias("id"), "n", "years", totals.alias("totals")).orderBy(F.desc("n"), "id")
-    heaviest = ranked.take(MAX_HEAVY_GROUPS)
+    heaviest = ranked.take(max(LISTED_GROUPS, math.ceil(_partitions(rows) / HEAVY_SHARE)))
     found = [number or 0 for number in heaviest[0].totals] if heaviest else [0, 0, 0, 0]
     return GroupSizes(*found, {group.id: group.n for group in heaviest})

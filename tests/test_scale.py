@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayshare.operators import past_stats
-from dayshare.operators.pool import Pool
+from dayshare.operators.pool import HEAVY_SHARE, Pool
 from dayshare.operators.quantiles import exact_summary
 from dayshare.operators.ranking import with_position
 from dayshare.queries import inputs, past_stats_sql
@@ -84,6 +84,13 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_heavy_key(spark, as_if_larg
     assert max(sizes) < 3000
 
 
+def test_every_heavy_key_is_found_however_many_partitions_there_are(spark, monkeypatch):
+    monkeypatch.setattr("dayshare.operators.pool._partitions", lambda rows: 2000)
+    rows = spark.range(16_000).selectExpr("string(if(id < 15000, id % 1500, id)) AS brand", "DATE '2021-01-04' AS date")
+    pool = Pool(rows)
+    assert len(pool.sizes(["brand"]).heavier_than(pool.rows_per_partition(["brand"]) * HEAVY_SHARE)) == 1500
+
+
 def test_a_lookup_by_year_is_sized_by_the_years_that_the_groups_span(spark, as_if_large):
     def is_broadcast(years: range) -> bool:
         days = days_of(spark, [day(date(year, 1, 4)) for year in years])
