@@ -44,16 +44,22 @@ def day_losses(forecasts: DataFrame, history: DataFrame, attributes: Sequence[st
     """
     require_columns(forecasts, [FORECAST, *DAY, "prediction"], "forecasts")
     first, last = (forecasts.agg(extreme("date")).scalar() for extreme in (F.min, F.max))
+    return losses_against(forecasts, labels(history.filter(F.col("date").between(first, last)), attributes))
+
+
+def losses_against(forecasts: DataFrame, day_labels: DataFrame) -> DataFrame:
+    """Give the :func:`day_losses` against :func:`labels` that are at hand, and each day's ``null_predictions``."""
     days = forecasts.groupBy(FORECAST, *DAY).agg(
         F.count("*").alias("n_rows"),
         F.count("prediction").alias("n"),
+        F.sum("prediction").alias("sum_pred"),
         F.avg("prediction").alias("prediction"),
         F.var_pop("prediction").alias("variance"),
     )
     loss = F.col("n") * (metric.loss(F.col("prediction")) + F.col("variance") * metric.error_weight())
     n_scored = F.when(F.col("phase").isNotNull(), F.col("n")).otherwise(0)
-    labelled = with_labels(days, history.filter(F.col("date").between(first, last)), attributes)
-    return labelled.withColumns({"n_scored": n_scored, "loss": loss}).drop("n", "variance")
+    added = {"n_scored": n_scored, "loss": loss, "null_predictions": F.col("n_rows") - F.col("n")}
+    return days.join(day_labels, list(DAY), "left").withColumns(added).drop("n", "variance")
 
 
 def sum_losses(losses: DataFrame, slices: Sequence[Column | str] = ()) -> DataFrame:
@@ -75,7 +81,6 @@ def month_sums(forecasts: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             _count_days(F.bit_or(_day_bit())).alias("n_days"),
-            F.count_if(F.col("prediction").isNull()).alias("null_predictions"),
             F.coalesce(F.sum("prediction"), F.lit(0.0)).alias("sum_pred"),
         )
     )
@@ -83,21 +88,16 @@ def month_sums(forecasts: DataFrame) -> DataFrame:
 
 def sum_violations(forecasts: DataFrame) -> DataFrame:
     """List each forecast's series-months whose shares do not sum to 1."""
-    return month_sums(forecasts).filter(~metric.sums_to_one(F.col("sum_pred"))).drop("null_predictions")
+    return month_sums(forecasts).filter(~metric.sums_to_one(F.col("sum_pred")))
 
 
 def validate_and_score(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     """Give each forecast its verdict, and its score if it is valid. One forecast's faults harm no other."""
-    faults = (
-        month_sums(forecasts)
-        .groupBy(FORECAST)
-        .agg(
-            F.sum("null_predictions").alias("null_predictions"),
-            F.count_if(~metric.sums_to_one(F.col("sum_pred"))).alias("bad_months"),
-        )
-    )
+    totals = [F.sum(name).alias(name) for name in ("n_rows", "null_predictions", "n_scored", "loss", "sum_pred")]
+    months = with_year_and_month(day_losses(forecasts, history)).groupBy(FORECAST, *SERIES_MONTH).agg(*totals)
+    bad_months = F.count_if(~metric.sums_to_one(F.col("sum_pred"))).alias("bad_months")
     valid = (F.col("null_predictions") == 0) & (F.col("bad_months") == 0)
-    return faults.join(with_score(sum_losses(day_losses(forecasts, history))), FORECAST).select(
+    return with_score(months.groupBy(FORECAST).agg(*totals, bad_months)).select(
         FORECAST,
         "n_rows",
         "null_predictions",
