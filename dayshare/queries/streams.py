@@ -7,7 +7,7 @@ in only the files that are new. With an interval in ``every``, it keeps running
 from pyspark.sql import DataFrame, SparkSession
 
 from dayshare.queries import inputs
-from dayshare.sources.tables import stream_table
+from dayshare.sources.tables import stream_table, table_fingerprint
 from dayshare.sources.workspace import new_folder
 from dayshare.streaming import jobs
 
@@ -33,7 +33,8 @@ def stream_forecast_score(
 ) -> DataFrame:
     """Keep a running score per forecast and month while forecast rows arrive."""
     forecasts, history = stream_table(spark, data_dir, "forecasts"), inputs.history(spark, data_dir)
-    return jobs.RunningScore(forecasts, history, _folder(spark, out, "forecast_score")).run(every)
+    version = table_fingerprint(spark, data_dir, "phase_history")
+    return jobs.RunningScore(forecasts, history, _folder(spark, out, "forecast_score"), version).run(every)
 
 
 def stream_horizon_features(
@@ -41,7 +42,8 @@ def stream_horizon_features(
 ) -> DataFrame:
     """Enrich the days to forecast with their series' past as they arrive."""
     horizon, history = stream_table(spark, data_dir, "phase_horizon"), inputs.history(spark, data_dir)
-    return jobs.HorizonFeatures(horizon, history, _folder(spark, out, "horizon_features")).run(every)
+    version = table_fingerprint(spark, data_dir, "phase_history")
+    return jobs.HorizonFeatures(horizon, history, _folder(spark, out, "horizon_features"), version).run(every)
 
 
 def _folder(spark: SparkSession, out: str | None, job: str) -> str:

@@ -5,7 +5,7 @@ size of the batches.
 """
 
 from abc import ABC, abstractmethod
-from functools import cached_property
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from dayshare.operators.panel import distinct_days, with_year_and_month
 from dayshare.operators.past_stats import BY_SEASON
 from dayshare.operators.rollups import PAST_STATISTICS, named, phase_statistics
 from dayshare.sources.tables import small_frame
-from dayshare.sources.workspace import materialize
+from dayshare.sources.workspace import cached
 from dayshare.streaming import sink
 from dayshare.streaming.arrivals import first_arrivals
+from dayshare.streaming.lookup import StoredLookup
 
 _DAYS_OF_MONTH = range(1, 32)
 
@@ -32,6 +33,9 @@ class StreamJob(ABC):
     # How contributions with the same key combine; None if a key is only ever contributed once.
     merge = None
 
+    # The static rows that batches are joined with. A batch is then read twice: first to see which it needs.
+    lookup: StoredLookup | None = None
+
     def __init__(self, stream: DataFrame, folder: str):
         self.spark: SparkSession = stream.sparkSession
         self.stream = stream
@@ -60,7 +64,8 @@ class StreamJob(ABC):
         """Start the job. With an interval such as '5 minutes' it keeps running; without, it catches up and ends."""
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            self.table.add(self.contribute(batch, batch_id), batch_id)
+            with cached(batch) if self.lookup else nullcontext():
+                self.table.add(self.contribute(batch, batch_id), batch_id)
 
         writer = self.track(self.stream).writeStream.outputMode("update").foreachBatch(store)
         return [sink.start(self.spark, writer, f"{self.folder}/checkpoint", every)]
@@ -152,9 +157,10 @@ class MonthSumCheck(StreamJob):
 class RunningScore(StreamJob):
     """Keeps the weighted error of each forecast and month up to date. Losses add up, so it needs no state."""
 
-    def __init__(self, stream: DataFrame, history: DataFrame, folder: str):
+    def __init__(self, stream: DataFrame, history: DataFrame, folder: str, history_version: str | None = None):
         super().__init__(stream, folder)
-        self.history = history
+        labels = with_year_and_month(scoring.labels(history))
+        self.lookup = StoredLookup(labels, f"{folder}/labels", ("year", "month"), history_version)
 
     @staticmethod
     def merge(losses: DataFrame) -> DataFrame:
@@ -162,8 +168,9 @@ class RunningScore(StreamJob):
         return scoring.with_score(scoring.sum_losses(losses, ["year", "month"]))
 
     def contribute(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Score the batch against the part of the history that its dates span."""
-        return self.merge(with_year_and_month(scoring.day_losses(batch, self.history)))
+        """Score the batch against the labels of its own months and series."""
+        labels = self.lookup.touched_by(with_year_and_month(batch))
+        return self.merge(with_year_and_month(scoring.losses_against(batch, labels)))
 
     @staticmethod
     def present(stored: DataFrame) -> DataFrame:
@@ -174,9 +181,9 @@ class RunningScore(StreamJob):
 class HorizonFeatures(StreamJob):
     """Gives each arriving day, once, its season's statistics and last year's phase on its day and working day."""
 
-    def __init__(self, stream: DataFrame, history: DataFrame, folder: str):
+    def __init__(self, stream: DataFrame, history: DataFrame, folder: str, history_version: str | None = None):
         super().__init__(stream, folder)
-        self.history = history
+        self.lookup = StoredLookup(self._seasons(history), f"{folder}/seasons", ("month",), history_version)
 
     def track(self, stream: DataFrame) -> DataFrame:
         """Let each day through once."""
@@ -189,39 +196,35 @@ class HorizonFeatures(StreamJob):
             first_match = F.array_position(places, _place(F.col("year") - 1, number))
             return F.get("phases", first_match.cast("int") - 1)
 
-        return (
-            with_year_and_month(batch)
-            .join(self._seasons, list(SEASON), "left")
-            .select(
-                *DAY,
-                *BY_SEASON.columns,
-                last_year("day_places", F.dayofmonth("date")).alias("phase_1"),
-                last_year("wd_places", F.col("wd")).alias("phase_wd_1"),
-            )
+        days = with_year_and_month(batch)
+        return days.join(self.lookup.touched_by(days), list(SEASON), "left").select(
+            *DAY,
+            *BY_SEASON.columns,
+            last_year("day_places", F.dayofmonth("date")).alias("phase_1"),
+            last_year("wd_places", F.col("wd")).alias("phase_wd_1"),
         )
 
-    @cached_property
-    def _seasons(self) -> DataFrame:
-        """One row per season of the history, written once for all batches.
+    @staticmethod
+    def _seasons(history: DataFrame) -> DataFrame:
+        """One row per season of the history.
 
         Arriving days are later than the history, so only its last two years can be their year
         before. Those years' ``phases`` are listed in falling order: the first match is the greatest.
         """
         year = F.col("year")
-        is_recent = year >= self.history.agg(F.year(F.max("date")) - 1).scalar()
+        is_recent = year >= history.agg(F.year(F.max("date")) - 1).scalar()
         fields = {
             "phases": F.col("phase"),
             "day_places": _place(year, F.dayofmonth("date")),
             "wd_places": _place(year, F.col("wd")),
         }
         recent = F.sort_array(F.collect_list(F.when(is_recent, F.struct(*named(fields)))), asc=False)
-        seasons = (
-            distinct_days(self.history.select(*DAY, "wd", "phase"))
+        return (
+            distinct_days(history.select(*DAY, "wd", "phase"))
             .groupBy(*SEASON)
             .agg(*named(phase_statistics(PAST_STATISTICS, BY_SEASON.prefix)), recent.alias("recent"))
             .select(*SEASON, *BY_SEASON.columns, *[f"recent.{name}" for name in fields])
         )
-        return materialize(seasons, "seasons")
 
 
 def _place(year: Column, number: Column) -> Column:

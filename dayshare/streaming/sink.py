@@ -1,6 +1,6 @@
 """Stored tables that a stream keeps current, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,9 +23,12 @@ class RunningTable:
     """A table to which every batch contributes rows, and ``merge`` says how rows of one key combine.
 
     ``merge`` must give the same result whether it sees all contributions at once or some of
-    them already merged, as sums and maxima do. Without it, contributions are just appended. A
-    batch writes only its own rows, under its own number, so its cost does not grow with the
-    table and a batch that is replayed after a stop adds nothing.
+    them already merged, as sums and maxima do. A batch writes only its own rows, under its own
+    number, so its cost does not grow with the table and a batch that is replayed after a stop
+    adds nothing. Every so many batches, one writes the merged table in full instead.
+
+    Without ``merge``, contributions are appended. That many parts of equal span are then compacted
+    into one, so the live parts, and the times a row is rewritten, grow only logarithmically.
     """
 
     def __init__(
@@ -38,15 +41,21 @@ class RunningTable:
         self._table = StoredTable(spark, path)
         self._merge = merge
         self._batches_per_snapshot = batches_per_snapshot
+        # The live parts before and after this writer's last batch, so that it lists the table only once.
+        self._known_parts: list[str] | None = None
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, at most one per key. A replay replaces what the batch stored before."""
         name = f"{batch_id:012d}"
-        earlier = self._live_parts(before=name)
-        if self._merge and len(earlier) >= self._batches_per_snapshot:
-            self._table.write(self._merge(self._table.read(earlier).unionByName(rows)), f"{name}-full")
-        else:
-            self._table.write(rows, f"{name}-batch")
+        listed = self._table.parts() if self._known_parts is None else self._known_parts
+        earlier = _live([part for part in listed if part < name])
+        first = self._first_covered(batch_id, len(earlier))
+        if covered := [part for part in earlier if _span(part)[0] >= first]:
+            rows = self._table.read(covered).unionByName(rows)
+            rows = self._merge(rows) if self._merge else rows.hint("rebalance")
+        part = f"{name}-batch" if first == batch_id else f"{name}-from-{first}" if first else f"{name}-full"
+        self._table.write(rows, part)
+        self._known_parts = [*earlier, part]
 
     def is_started(self) -> bool:
         """Tell whether any batch has been stored."""
@@ -54,14 +63,33 @@ class RunningTable:
 
     def read(self) -> DataFrame:
         """Return the table as of the last stored batch."""
-        parts = self._live_parts()
+        parts = _live(self._table.parts())
         rows = self._table.read(parts)
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
-    def _live_parts(self, before: str | None = None) -> list[str]:
-        parts = [part for part in sorted(self._table.parts()) if before is None or part < before]
-        snapshot = max((part for part in parts if part.endswith("-full")), default="")
-        return [part for part in parts if part >= snapshot]
+    def _first_covered(self, batch_id: int, n_earlier: int) -> int:
+        """Return the first batch whose rows this batch's part is to hold."""
+        if self._merge:
+            return 0 if n_earlier >= self._batches_per_snapshot else batch_id
+        span = 1
+        while (batch_id + 1) % (span * max(self._batches_per_snapshot, 2)) == 0:
+            span *= max(self._batches_per_snapshot, 2)
+        return batch_id + 1 - span
+
+
+def _span(part: str) -> tuple[int, int]:
+    """Read from a part's name the first and last batch that it holds."""
+    last, *_, kind = part.split("-")
+    return int({"batch": last, "full": 0}.get(kind, kind)), int(last)
+
+
+def _live(parts: Iterable[str]) -> list[str]:
+    """Keep the parts that no later one covers."""
+    live = []
+    for part in sorted(parts, reverse=True):
+        if not live or _span(part)[1] < _span(live[-1])[0]:
+            live.append(part)
+    return live[::-1]
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:

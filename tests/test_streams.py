@@ -1,18 +1,22 @@
 """The streams give the same result however their rows are batched, and wherever they are stopped."""
 
 import os
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dayshare.operators.feed import rejected_rows
 from dayshare.queries import streams, streams_sql
-from dayshare.sources.tables import read_table, stream_table
-from dayshare.streaming.jobs import FeedIngest
+from dayshare.sources import schemas
+from dayshare.sources.store import StoredTable
+from dayshare.sources.tables import read_table, small_frame, stream_table
+from dayshare.streaming.jobs import FeedIngest, RunningScore
 from dayshare.streaming.sink import STATE_SETTINGS, RunningTable
-from tests.building import awkward_tables, write_file, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.building import awkward_tables, day, write_file, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 STREAMED_TABLES = {
     "stream_feed_ingest": "phase_feed",
@@ -78,3 +82,42 @@ def test_a_running_table_reads_few_parts_and_survives_every_replay(spark, tmp_pa
         table.add(spark.range(1, numPartitions=1).withColumn("n", F.lit(10**batch_id).cast("long")), batch_id)
     assert table.read().first().n == 111111
     assert len(table.read().inputFiles()) == 2
+
+
+def test_an_appended_table_is_compacted_and_listed_only_once(spark, tmp_path, monkeypatch):
+    table = RunningTable(spark, str(tmp_path), batches_per_snapshot=2)
+    table.add(spark.range(1), 0)
+    with monkeypatch.context() as patch:
+        patch.delattr(StoredTable, "parts")
+        for batch_id in (1, 1, 2, 3, 3, 4, 5, 5, 6):
+            table.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert sorted(row.id for row in table.read().collect()) == list(range(7))
+    assert len(table.read().inputFiles()) == 3
+
+
+@pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
+def test_a_missing_table_or_column_fails_by_name(spark, tmp_path, name, table):
+    query, data_dir = getattr(streams, name), write_tables(tmp_path, phase_history=[])
+    with pytest.raises(FileNotFoundError, match=table):
+        query(spark, data_dir)
+    small_frame(spark, [], schemas.TABLES[table]).drop("brand").write.parquet(f"{data_dir}/{table}.parquet")
+    with pytest.raises(schemas.SchemaError, match="column 'brand' is missing"):
+        query(spark, data_dir)
+
+
+@pytest.mark.parametrize("column", ["phase", "brand"])
+def test_a_later_file_without_a_column_stops_the_stream(spark, tmp_path, column):
+    folder = tmp_path / "phase_feed.parquet"
+    write_file(folder / "0.parquet", "phase_feed", awkward_tables()["phase_feed"])
+    pq.write_table(pq.read_table(folder / "0.parquet").drop_columns(column), folder / "1.parquet")
+    with pytest.raises(StreamingQueryException, match=f"1.parquet: column '{column}' is missing"):
+        streams.stream_month_sum_check(spark, str(tmp_path))
+
+
+def test_a_batch_of_one_month_reads_only_its_labels_which_are_stored_once(spark, awkward_dir, tmp_path):
+    batch = small_frame(spark, [day("2021-05-04", forecast_name="f", prediction=0.5)], schemas.FORECASTS)
+    for _ in range(2):
+        job = RunningScore(batch, read_table(spark, awkward_dir, "phase_history"), str(tmp_path), "unchanged")
+        plan = plan_of(job.contribute(batch, 0))
+    assert re.search(r"PartitionFilters: \[[^]]*= of_2021_5", plan) and "EqualTo(_bucket" in plan
+    assert "phase_history" not in plan and len(list(tmp_path.glob("labels/*/*"))) == 1
