@@ -13,20 +13,18 @@ from dayshare.functions.numeric import sorted_quantile
 from dayshare.functions.windows import within
 from dayshare.keys import SEASON, SERIES_MONTH
 from dayshare.operators.postprocess import NO_NEGATIVES, corrected, monthly_share
-from dayshare.operators.sketches import estimate, past_sketches
+from dayshare.operators.quantiles import many_quantiles
 
-# With fewer past phases than this, a season borrows the distribution of the whole panel.
-MIN_PHASES = 15
-
-# The whole panel's distribution is kept as quantiles at this many equal steps.
-PANEL_STEPS = 200
+# Every place that a day can have among up to 31, where tied days share the middle of their places.
+_PLACES = sorted({halves / 2 / n_days for n_days in range(1, 32) for halves in range(1, 2 * n_days)})
 
 
 def reshape(predictions: DataFrame, past_days: DataFrame) -> DataFrame:
     """Turn log-scale predictions into shares that are distributed like the phases of earlier years.
 
-    Adds ``plain_share``, the share without reshaping, and ``fitted_on``: 'season', 'panel', or
-    'nothing' where no earlier year has a phase and the plain share is kept. Negative phases
+    Adds ``plain_share``, the share without reshaping, and ``fitted_on``: 'season'; 'panel' for a
+    season without an earlier phase, which borrows the phases of all series; or 'nothing' where no
+    earlier year has a phase and the plain share is kept. All quantiles are exact. Negative phases
     are returns rather than demand, and count as 0. A null prediction gets the share 0. A month
     whose days would all be mapped to 0 keeps its plain shares, so that it still sums to 1.
     """
@@ -35,13 +33,14 @@ def reshape(predictions: DataFrame, past_days: DataFrame) -> DataFrame:
     month = within(*SERIES_MONTH)
     ascending = month.orderBy(F.col("prediction").asc_nulls_last())
     mid_rank = (F.rank().over(ascending) - 1 + F.count("prediction").over(ascending)) / 2
-    ranked = predictions.withColumn("_fraction", F.try_divide(mid_rank, F.count("prediction").over(month)))
+    place = F.when(F.col("prediction").isNotNull(), mid_rank / F.count("prediction").over(month)).otherwise(0.5)
+    ranked = predictions.withColumn("_fraction", place)
     fitted = ranked.join(_season_phases(demand, predictions), list(SEASON), "left").join(
-        F.broadcast(_panel_quantiles(demand, predictions)), "year", "left"
+        F.broadcast(_panel_quantiles(demand, predictions)), ["year", "_fraction"], "left"
     )
 
     own, plain = F.col("_by_year")[F.col("year")], corrected(predictions, NO_NEGATIVES)
-    mapped = F.coalesce(sorted_quantile(F.coalesce(own, F.col("_panel")), F.col("_fraction")), plain)
+    mapped = F.coalesce(sorted_quantile(own, F.col("_fraction")), "_panel", plain)
     fitted_on = F.when(own.isNotNull(), "season").when(F.col("_panel").isNotNull(), "panel").otherwise("nothing")
     values = fitted.select(
         *[name for name in predictions.columns if name != "prediction"],
@@ -59,12 +58,13 @@ def _season_phases(demand: DataFrame, predictions: DataFrame) -> DataFrame:
     years = predictions.groupBy(*SEASON).agg(F.collect_set("year").alias("years"))
     phases = demand.groupBy(*SEASON).agg(F.sort_array(F.collect_list(F.struct("phase", "year"))).alias("phases"))
     pasts = F.transform("years", lambda year: F.filter("phases", lambda day: day["year"] < year)["phase"])
-    enough = F.map_filter(F.map_from_arrays("years", pasts), lambda _, past: F.size(past) >= MIN_PHASES)
-    return years.join(phases, list(SEASON)).select(*SEASON, enough.alias("_by_year"))
+    known = F.map_filter(F.map_from_arrays("years", pasts), lambda _, past: F.size(past) > 0)
+    return years.join(phases, list(SEASON)).select(*SEASON, known.alias("_by_year"))
 
 
 def _panel_quantiles(demand: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Give each year the quantiles of all series' phases before it, from one sketch per year."""
-    phases = demand.select("year", "phase").unionByName(predictions.select("year").distinct(), allowMissingColumns=True)
-    steps = [step / PANEL_STEPS for step in range(PANEL_STEPS + 1)]
-    return past_sketches(phases, []).select("year", estimate(steps).alias("_panel"))
+    """Give each predicted year the quantiles of all series' phases before it, at every place that a day can have."""
+    years = F.lit(predictions.agg(F.collect_set("year")).first()[0]).cast("array<int>")
+    known = demand.withColumn("until", F.explode(years)).filter(F.col("year") < F.col("until"))
+    counts = known.groupBy("until", "phase").agg(F.count("*").alias("n"))
+    return many_quantiles(counts, "until", "phase", _PLACES).toDF("year", "_fraction", "_panel")

@@ -12,7 +12,6 @@ from dayshare.keys import DAY, SEASON, SERIES_MONTH
 from dayshare.operators import sketches
 from dayshare.operators.fits import fit_gamma
 from dayshare.operators.ranking import sample_days
-from dayshare.operators.reshape import MIN_PHASES
 from dayshare.queries import exploration, inputs, loading, past_stats, postprocessing
 from dayshare.queries.shared_sql import PANEL
 from tests.building import day, days_of, history_of, write_tables
@@ -172,11 +171,15 @@ def test_reshaped_months_are_quantiles_of_the_season_in_the_order_of_the_predict
         assert rows.prediction.sum() == pytest.approx(1) or not rows.prediction.any()
         season = days[(days.country == country) & (days.brand == brand) & (days.month == month)]
         past = season.phase[season.year < year]
-        assert set(rows.fitted_on) == {"season" if len(past) >= MIN_PHASES else "panel"}
-        if len(past) >= MIN_PHASES:
-            mapped = np.quantile(past.clip(lower=0), (known.raw.rank() - 0.5) / len(known))
-            expected = mapped / mapped.sum() if mapped.any() else known.plain_share
-            assert list(known.prediction) == pytest.approx(list(expected))
+        assert set(rows.fitted_on) == {"season" if len(past) else "panel"}
+        past = past if len(past) else days.phase[days.year < year]
+        mapped = np.quantile(past.clip(lower=0), (known.raw.rank() - 0.5) / len(known))
+        expected = mapped / mapped.sum() if mapped.any() else known.plain_share
+        assert list(known.prediction) == pytest.approx(list(expected))
+
+
+def test_two_reshapings_agree(spark, sample_dir):
+    assert_same_rows(*(postprocessing.prediction_distribution_reshape(spark, sample_dir) for _ in range(2)))
 
 
 def test_reshaped_shares_spread_more_like_real_ones(spark, sample_dir):
