@@ -9,6 +9,9 @@ from dayshare.keys import DAY
 # Of two versions of a day, the later wins, and of two at the same time the greater id.
 VERSION_ORDER = ("received_at", "feed_id")
 
+# The column in which a merged history remembers those two for each day; null for a day never delivered.
+STORED_VERSION = "version"
+
 
 def _reason_to_reject() -> Column:
     return (
@@ -39,14 +42,20 @@ def upsert(history: DataFrame, feed: DataFrame) -> DataFrame:
     A version replaces its day whole, nulls included. ``action`` is 'kept', 'updated' or
     'inserted', and ``feed_id`` names the version. Both sides are reduced to one row per day by
     aggregations, so a day with very many copies or versions shrinks before the only shuffle.
+
+    A day that an earlier merge took from a later version is kept, so deliveries may be merged in any order.
     """
+    if STORED_VERSION not in history.columns:
+        history = history.withColumn(STORED_VERSION, F.lit(None).cast(feed.select(*VERSION_ORDER).schema.toNullable()))
     fields = [name for name in history.columns if name not in DAY]
     stored = history.groupBy(*DAY).agg(F.first(F.struct(*fields)).alias("stored"))
-    delivered = accepted_rows(feed).groupBy(*DAY).agg(F.max(version(*fields)).alias("delivered"))
-    kept = F.col("delivered").isNull()
+    delivered = accepted_rows(feed).withColumn(STORED_VERSION, version())
+    delivered = delivered.groupBy(*DAY).agg(F.max(version(*fields)).alias("delivered"))
+    outdated = F.col("delivered")[STORED_VERSION] < F.col("stored")[STORED_VERSION]
+    kept = F.coalesce(outdated, F.col("delivered").isNull())
     return stored.join(delivered, list(DAY), "full").select(
         *DAY,
         *[F.when(kept, F.col("stored")[name]).otherwise(F.col("delivered")[name]).alias(name) for name in fields],
         F.when(kept, "kept").when(F.col("stored").isNull(), "inserted").otherwise("updated").alias("action"),
-        "delivered.feed_id",
+        F.when(~kept, F.col("delivered.feed_id")).alias("feed_id"),
     )

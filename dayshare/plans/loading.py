@@ -31,12 +31,13 @@ def load_parameters(files: dict[ParameterFile, DataFrame], out: str) -> DataFram
 def merge_feed(history: DataFrame, feed: DataFrame, out: str) -> DataFrame:
     """Store the history with the feed merged in as ``OUT/phase_history``, and unusable rows as ``OUT/rejected_feed``.
 
-    ``history`` may be the result of an earlier merge, even at the same place. The feed always
-    wins over it, so merge deliveries in their order, or the whole feed every time.
+    ``history`` may be the result of an earlier merge, even at the same place. That remembers
+    each day's version, so the outcome does not depend on how the deliveries are split or ordered.
     """
     spark = history.sparkSession
     StoredTable(spark, f"{out}/rejected_feed").write(deliveries.rejected_rows(feed))
-    merged = deliveries.upsert(history.select(*schemas.HISTORY.names), feed)
+    columns = [*schemas.HISTORY.names, *{deliveries.STORED_VERSION} & set(history.columns)]
+    merged = deliveries.upsert(history.select(*columns), feed)
     return StoredTable(spark, f"{out}/phase_history").write(merged)
 
 

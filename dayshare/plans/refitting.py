@@ -1,6 +1,6 @@
 """Jobs that keep leak-free side tables up to date: fitted parameters and yearly season statistics."""
 
-from contextlib import nullcontext
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from dayshare.keys import DAY, SEASON
 from dayshare.operators.fits import fit_gamma, fit_normal
-from dayshare.operators.folds import before_year
 from dayshare.operators.panel import distinct_days
 from dayshare.operators.parameters import GAMMA, NORM, NORM_LOG, as_parameter_file
 from dayshare.operators.past_stats import BY_SEASON
 from dayshare.operators.rollups import season_rollup
 from dayshare.sources.csv_files import write_csv
 from dayshare.sources.store import StoredTable
+from dayshare.sources.tables import small_frame
 from dayshare.sources.workspace import cached, materialize
 
 FIT_CUTOFF = date(2021, 1, 1)
@@ -24,32 +24,40 @@ def write_normal_fits(history: DataFrame, out: str, cutoff: date = FIT_CUTOFF) -
     """Fit normal parameters, write them as ``norm_params.csv`` and ``norm_log_params.csv``, and return them."""
     fits = materialize(fit_normal(_phases(history.filter(F.col("date") < cutoff))), "fits")
     for kind in (NORM, NORM_LOG):
-        write_csv(as_parameter_file(fits, kind, *map(F.col, kind.numbers)), f"{out}/{kind.table}.csv")
+        write_csv(as_parameter_file(fits, kind, *map(F.col, kind.numbers)), f"{out}/{kind.table}.csv", supersede=True)
     return fits
 
 
 def write_gamma_fits(history: DataFrame, out: str, cutoff: date = FIT_CUTOFF) -> DataFrame:
     """Fit gamma parameters, write those that exist as ``gamma_params.csv``, and return all."""
     fits = materialize(fit_gamma(_phases(history.filter(F.col("date") < cutoff))), "fits")
-    write_csv(as_parameter_file(fits, GAMMA, F.col("shape"), F.lit(0.0), F.col("scale")), f"{out}/{GAMMA.table}.csv")
+    entries = as_parameter_file(fits, GAMMA, F.col("shape"), F.lit(0.0), F.col("scale"))
+    write_csv(entries, f"{out}/{GAMMA.table}.csv", supersede=True)
     return fits
 
 
-def close_year(history: DataFrame, table: StoredTable, year: int) -> None:
-    """Store what the year after ``year`` may know of each season. Closing it again replaces only those rows."""
-    _close(_phases(history.filter(before_year(year + 1))), table, year)
+def refresh_season_stats(history: DataFrame, out: str, close_again: Collection[int] = ()) -> DataFrame:
+    """Bring ``OUT/season_stats`` up to date, oldest year first, and return it. It then equals a rebuild.
 
-
-def refresh_season_stats(history: DataFrame, out: str) -> DataFrame:
-    """Close, oldest first, each year of the history that ``OUT/season_stats`` lacks, and return that table."""
-    table = StoredTable(history.sparkSession, f"{out}/season_stats")
-    years = sorted(year for (year,) in history.select(F.year("date")).distinct().collect())
+    Closing a year stores what the next may know of each season, and notes in ``OUT/closings`` the
+    digests of the years that went into it. A year is closed again if it or an earlier one has been
+    completed or restated since, or if ``close_again`` names it. Other years' rows stay untouched.
+    """
+    spark = history.sparkSession
+    table, closings = StoredTable(spark, f"{out}/season_stats"), StoredTable(spark, f"{out}/closings")
     closed = table.parts()
-    open_years = [year for year in years if str(year + 1) not in closed]
-    days = _phases(history)
-    with cached(days) if len(open_years) > 1 else nullcontext():
-        for year in open_years:
-            _close(days, table, year)
+    noted = dict(closings.read().collect()) if closings.parts() else {}
+    with cached(_phases(history)) as days:
+        digests = sorted(map(tuple, days.groupBy("year").agg(F.bit_xor(F.xxhash64(*DAY, "phase"))).collect()))
+        years = {year for year, _ in digests}
+        for year in sorted(years | {int(part) - 1 for part in closed}):
+            # A year that has left the history is closed with no rows.
+            part, known = str(year + 1), days if year in years else days.limit(0)
+            inputs = str([digest for digest in digests if digest[0] <= year] if year in years else [])
+            if year in close_again or noted.get(closed.get(part)) != inputs:
+                table.write(_as_of(known, year + 1), part)
+                note = {"version": table.version(part), "inputs": inputs}
+                closings.write(small_frame(spark, [note], "version string, inputs string"), part)
     return table.read() if years or closed else _as_of(days, 0)
 
 
@@ -57,10 +65,6 @@ def _phases(history: DataFrame) -> DataFrame:
     return distinct_days(history.select(*DAY, "phase"))
 
 
-def _close(days: DataFrame, table: StoredTable, year: int) -> None:
-    table.write(_as_of(days, year + 1), str(year + 1))
-
-
 def _as_of(days: DataFrame, year: int) -> DataFrame:
     known = season_rollup(days.filter(F.col("year") < year))
     return known.select(*SEASON, F.lit(year).alias("as_of_year"), *BY_SEASON.columns)

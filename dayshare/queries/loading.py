@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dayshare.operators.feed import STORED_VERSION
 from dayshare.operators.panel import distinct_days, keep_series_of, stack
 from dayshare.operators.parameters import PARAMETER_FILES
 from dayshare.plans import loading, refitting
@@ -26,8 +27,9 @@ def horizon_series_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the feed's late and restated days into a stored copy of the history."""
+    history = read_table(spark, data_dir, "phase_history", optional=[STORED_VERSION])
     feed = read_table(spark, data_dir, "phase_feed")
-    return loading.merge_feed(inputs.history(spark, data_dir), feed, out or new_folder(spark, "upsert"))
+    return loading.merge_feed(history, feed, out or new_folder(spark, "upsert")).drop(STORED_VERSION)
 
 
 def numeric_narrowing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 A day's own year never enters them, so they are safe to train on.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dayshare.operators import past_stats, sketches
@@ -62,6 +64,8 @@ def asof_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approximate_past_medians(inputs.panel(spark, data_dir, *dimensions, "phase").days, dimensions)
 
 
-def asof_stats_yearly_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Add each year that is not closed yet to a stored table of season statistics, and return the table."""
-    return refresh_season_stats(inputs.history(spark, data_dir), out or new_folder(spark, "refresh"))
+def asof_stats_yearly_refresh(
+    spark: SparkSession, data_dir: str, out: str | None = None, close_again: Sequence[int] = ()
+) -> DataFrame:
+    """Close each new, changed or named year in a stored table of season statistics, and return the table."""
+    return refresh_season_stats(inputs.history(spark, data_dir), out or new_folder(spark, "refresh"), close_again)
