@@ -8,16 +8,18 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from dayshare.model.settings import ModelSettings
+from dayshare.operators.postprocess import Corrections
 from dayshare.queries.catalog import QUERIES
 from dayshare.session import build_session
 
 
-def model_settings(text: str) -> ModelSettings:
+def from_json(kind: type, text: str):
     """Read settings written as JSON, such as '{"num_leaves": 50}'. The others keep their defaults."""
     try:
-        return ModelSettings(**json.loads(text))
+        return kind(**json.loads(text))
     except (TypeError, ValueError) as problem:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
@@ -28,7 +30,12 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, ModelSettings: model_settings}
+_READERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    ModelSettings: partial(from_json, ModelSettings),
+    Corrections: partial(from_json, Corrections),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,6 +1,7 @@
 """Scores over past years that need no training: of stored model output, and of a model-free forecast."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +26,30 @@ VARIANTS = {
 }
 
 
+def stored_shares(predictions: DataFrame, past: DataFrame, corrections: post.Corrections) -> DataFrame:
+    """Turn delivered log-scale predictions into shares, with any offsets fitted on the delivered rows of ``past``."""
+    days = distinct_days(predictions)
+    if corrections.subtract_offset:
+        days = post.with_zero_offset(days, distinct_days(past.select(*DAY, "phase")))
+    return post.postprocess(days, corrections)
+
+
 def score_stored_predictions(
-    predictions: DataFrame, history: DataFrame, years: Sequence[int] = FOLD_YEARS
+    predictions: DataFrame,
+    history: DataFrame,
+    years: Sequence[int] = FOLD_YEARS,
+    corrections: post.Corrections = post.NO_NEGATIVES,
 ) -> DataFrame:
-    """Turn log-scale predictions into non-negative shares and score each fold year.
+    """Turn log-scale predictions into shares and score each fold year.
 
-    ``zero_months`` counts the series-months that were left without any positive share.
+    ``zero_months`` counts the series-months that were left without any positive share. Each
+    year is corrected on its own: by its own extremes, and by offsets fitted before it.
     """
-    shares = post.postprocess(distinct_days(predictions.filter(in_years(*years))), post.NO_NEGATIVES)
+
+    def corrected(year: int) -> DataFrame:
+        return stored_shares(predictions.filter(in_years(year)), history.filter(before_year(year)), corrections)
+
+    shares = reduce(DataFrame.unionByName, map(corrected, years))
     month = within(*SERIES_MONTH)
     opens_zero_month = (F.max("prediction").over(month) == 0) & (F.col("date") == F.min("date").over(month))
     labelled = with_labels(shares.withColumn("opens_zero_month", opens_zero_month), history.filter(in_years(*years)))

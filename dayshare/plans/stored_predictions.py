@@ -1,21 +1,32 @@
 """Jobs on a model's stored output, which need no training."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import date, datetime
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshare.keys import DAY
 from dayshare.operators import postprocess as post
-from dayshare.operators.backtests import score_stored_predictions
+from dayshare.operators.backtests import compare_corrections, score_stored_predictions, stored_shares
 from dayshare.operators.folds import FOLD_YEARS
-from dayshare.operators.panel import distinct_days
 from dayshare.plans.run_log import RunLog
 from dayshare.sources.csv_files import export_forecast
+from dayshare.sources.store import StoredTable
+from dayshare.sources.tables import small_frame
 
 HORIZON_START = date(2022, 1, 1)
 
+# A recipe's corrections in the order in which they apply, and its score.
+RECIPE_COLUMNS = {
+    "use_offset": "boolean",
+    "min_max": "boolean",
+    "absolute_minimum": "boolean",
+    "threshold": "double",
+    "score": "double",
+}
+
 
 def export_predictions(
     predictions: DataFrame,
@@ -24,14 +35,52 @@ def export_predictions(
     name: str,
     timestamp: datetime,
     score: float | str,
+    corrections: post.Corrections = post.OFFSET_NO_NEGATIVES,
     start: date = HORIZON_START,
 ) -> str:
-    """Turn log-scale predictions from ``start`` on into shares with zero offsets, export them, and return the name."""
-    days = distinct_days(predictions.filter(F.col("date") >= start))
-    days = post.with_zero_offset(days, distinct_days(history.select(*DAY, "phase")))
-    return export_forecast(post.postprocess(days, post.OFFSET_NO_NEGATIVES), folder, name, timestamp, score)
+    """Turn log-scale predictions from ``start`` on into shares, export them, and return the name."""
+    shares = stored_shares(predictions.filter(F.col("date") >= start), history, corrections)
+    return export_forecast(shares, folder, name, timestamp, score)
+
+
+def all_recipes(thresholds: Sequence[float]) -> list[post.Corrections]:
+    """List every combination of corrections, with each threshold and with none, the plainer ones first."""
+    levels = [None, *sorted({float(level) for level in thresholds if level is not None})]
+    return [post.Corrections(*choices) for choices in product((False, True), (False, True), (False, True), levels)]
+
+
+def export_best_recipe(
+    predictions: DataFrame,
+    history: DataFrame,
+    recipes: Sequence[post.Corrections],
+    folder: str,
+    name: str,
+    timestamp: datetime,
+    year: int = FOLD_YEARS[-1],
+) -> tuple[str, dict]:
+    """Score all recipes on one fold in a single pass, and export the horizon with the first that scores lowest.
+
+    Returns the export's name and the winner. All scores are stored in ``FOLDER/recipe_scores``, under that name.
+    """
+    compared = compare_corrections(predictions, history, year, dict(enumerate(recipes)))
+    scores = [score for _, score in sorted(compared.select("variant", "score").collect())]
+    tried = [dict(zip(RECIPE_COLUMNS, (*astuple(recipe), score))) for recipe, score in zip(recipes, scores)]
+    best = min(range(len(recipes)), key=lambda number: (scores[number] is None, scores[number] or 0))
 
+    spark, schema = predictions.sparkSession, ", ".join(map(" ".join, RECIPE_COLUMNS.items()))
+    file_name = export_predictions(predictions, history, folder, name, timestamp, scores[best], recipes[best])
+    report = small_frame(spark, tried, schema).withColumn("export", F.lit(file_name))
+    StoredTable(spark, f"{folder}/recipe_scores").write(report, file_name.removesuffix(".csv"))
+    return file_name, tried[best]
 
-def backtest(predictions: DataFrame, history: DataFrame, log: RunLog, years: Sequence[int] = FOLD_YEARS) -> DataFrame:
+
+def backtest(
+    predictions: DataFrame,
+    history: DataFrame,
+    log: RunLog,
+    years: Sequence[int] = FOLD_YEARS,
+    corrections: post.Corrections = post.NO_NEGATIVES,
+) -> DataFrame:
     """Score the predictions of each fold year and log the outcome."""
-    return log.append_folds(score_stored_predictions(predictions, history, years), "backtest of stored predictions")
+    folds = score_stored_predictions(predictions, history, years, corrections)
+    return log.append_folds(folds, "backtest of stored predictions")

@@ -1,5 +1,6 @@
 """Turning stored log-scale model output into shares that sum to 1 in every series-month."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,13 @@ from dayshare.operators.panel import distinct_days
 from dayshare.operators.reshape import reshape
 from dayshare.operators.scoring import coverage_gaps
 from dayshare.plans.run_log import utc_now
-from dayshare.plans.stored_predictions import HORIZON_START, export_predictions
+from dayshare.plans.stored_predictions import (
+    HORIZON_START,
+    RECIPE_COLUMNS,
+    all_recipes,
+    export_best_recipe,
+    export_predictions,
+)
 from dayshare.queries import inputs
 from dayshare.sources.csv_files import read_export
 from dayshare.sources.workspace import new_folder
@@ -68,9 +75,31 @@ def postprocess_and_export(
     name: str = "submission",
     timestamp: datetime | None = None,
     score: str = "0.0",
+    corrections: post.Corrections = post.OFFSET_NO_NEGATIVES,
 ) -> DataFrame:
-    """Export the horizon's shares, with zero offsets, as ``NAME_TIMESTAMP_SCORE.csv``, and return them as read back."""
+    """Export the horizon's corrected shares as ``NAME_TIMESTAMP_SCORE.csv``, and return them as read back."""
     out = out or new_folder(spark, "exports")
     predictions, history = inputs.predictions(spark, data_dir), inputs.history(spark, data_dir)
-    file_name = export_predictions(predictions, history, out, name, timestamp or utc_now(), score)
+    file_name = export_predictions(predictions, history, out, name, timestamp or utc_now(), score, corrections)
     return read_export(spark, f"{out}/{file_name}")
+
+
+def tuned_postprocess_export(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    name: str = "tuned_submission",
+    timestamp: datetime | None = None,
+    thresholds: Sequence[float] = (0.0, 0.01, 0.02),
+    corrections: post.Corrections | None = None,
+) -> DataFrame:
+    """Export the horizon's shares with the combination of corrections that scores best on the last fold.
+
+    Having no threshold is always tried too. Given ``corrections``, only those are scored and used.
+    Returns the export as read back, with the winning recipe and its score in every row.
+    """
+    out, recipes = out or new_folder(spark, "exports"), [corrections] if corrections else all_recipes(thresholds)
+    predictions, history = inputs.predictions(spark, data_dir), inputs.history(spark, data_dir)
+    file_name, winner = export_best_recipe(predictions, history, recipes, out, name, timestamp or utc_now())
+    recipe = {column: F.lit(winner[column]).cast(kind) for column, kind in RECIPE_COLUMNS.items()}
+    return read_export(spark, f"{out}/{file_name}").withColumns(recipe)

@@ -1,6 +1,15 @@
 """The post-processing of model output, in plain SQL."""
 
-from dayshare.queries.shared_sql import DAY, PREDICTIONS, not_below_zero, share, zero_offsets
+from dayshare.queries.shared_sql import (
+    DAY,
+    HISTORY,
+    PREDICTIONS,
+    SERIES_MONTH,
+    loss,
+    not_below_zero,
+    share,
+    zero_offsets,
+)
 
 POSTPROCESS_NORMALISE = f"SELECT {DAY}, {share('x')} AS prediction FROM {PREDICTIONS}"
 
@@ -28,3 +37,33 @@ POSTPROCESS_AND_EXPORT = f"""
     SELECT {DAY}, {share(not_below_zero("x - coalesce(zero_offset, 0)"))} AS prediction
     FROM (SELECT *, month(date) AS month FROM {PREDICTIONS} WHERE date >= DATE '2022-01-01')
     LEFT JOIN {zero_offsets()} USING (country, brand, month)"""
+
+_RECIPE = "use_offset, min_max, absolute_minimum, threshold"
+
+
+def _shares_by_recipe(recipes: str, days: str, past: str) -> str:
+    low, high = (f"{extreme}(x) OVER (PARTITION BY {_RECIPE})" for extreme in ("min", "max"))
+    return f"""(
+    WITH days AS (SELECT {DAY}, month(date) AS month, x FROM {PREDICTIONS} WHERE {days}),
+    lowered AS (
+        SELECT {DAY}, {_RECIPE}, if(use_offset, x - coalesce(zero_offset, 0), x) AS x
+        FROM {recipes}, days LEFT JOIN {zero_offsets(past)} USING (country, brand, month)),
+    scaled AS (SELECT * REPLACE (if(min_max, (x - {low}) / nullif({high} - {low}, 0), x) AS x) FROM lowered),
+    lifted AS (SELECT * REPLACE (if(absolute_minimum, x + abs({low}), x) AS x) FROM scaled)
+    SELECT {DAY}, {share("if(x < threshold, 0, x)", f"{_RECIPE}, {SERIES_MONTH}")} AS prediction, {_RECIPE}
+    FROM lifted)"""
+
+
+TUNED_POSTPROCESS_EXPORT = f"""
+    WITH recipes AS (
+        FROM (VALUES (false), (true)) AS a(use_offset), (VALUES (false), (true)) AS b(min_max),
+             (VALUES (false), (true)) AS c(absolute_minimum),
+             (SELECT unnest([NULL, 0, 0.01, 0.02])::DOUBLE AS threshold)),
+    scores AS (
+        SELECT {_RECIPE}, round(sqrt(avg({loss()})), 8) AS score
+        FROM (FROM recipes UNION ALL BY NAME
+              FROM {_shares_by_recipe("recipes", "year(date) = 2021", "year(date) < 2021")})
+        LEFT JOIN {HISTORY} USING ({DAY}) GROUP BY ALL),
+    winner AS (FROM scores ORDER BY score, use_offset, min_max, absolute_minimum, threshold NULLS FIRST LIMIT 1)
+    SELECT *, (SELECT score FROM winner) AS score
+    FROM {_shares_by_recipe("winner", "date >= DATE '2022-01-01'", "true")}"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dayshare.operators import backtests, runs, scoring
 from dayshare.operators.folds import FOLD_YEARS, describe_folds
-from dayshare.operators.postprocess import Corrections
+from dayshare.operators.postprocess import NO_NEGATIVES, Corrections
 from dayshare.plans.run_log import RunLog
 from dayshare.plans.stored_predictions import backtest
 from dayshare.queries import inputs
@@ -51,11 +51,15 @@ def rolling_origin_folds(spark: SparkSession, data_dir: str, years: Sequence[int
 
 
 def backtest_stored_predictions(
-    spark: SparkSession, data_dir: str, out: str | None = None, years: Sequence[int] = FOLD_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    years: Sequence[int] = FOLD_YEARS,
+    corrections: Corrections = NO_NEGATIVES,
 ) -> DataFrame:
     """Post-process and score stored model output over the yearly folds, and append the outcome to ``OUT/run_log``."""
     log = RunLog(spark, f"{out or new_folder(spark, 'backtest')}/run_log")
-    return backtest(inputs.predictions(spark, data_dir), inputs.history(spark, data_dir), log, years)
+    return backtest(inputs.predictions(spark, data_dir), inputs.history(spark, data_dir), log, years, corrections)
 
 
 def postprocess_variant_scores(spark: SparkSession, data_dir: str, year: int = FOLD_YEARS[-1]) -> DataFrame:

@@ -1,22 +1,25 @@
 """What the batch jobs leave behind, and how they behave when run again or stopped."""
 
 import csv
+import math
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from dayshare.keys import SEASON
 from dayshare.operators import parameters
+from dayshare.operators.backtests import VARIANTS
+from dayshare.operators.postprocess import Corrections
 from dayshare.plans import refitting
 from dayshare.plans.loading import load_panel, merge_feed
 from dayshare.plans.run_log import RunLog
-from dayshare.queries import inputs, loading, loading_sql, past_stats_sql, postprocessing, scoring
+from dayshare.queries import inputs, loading, loading_sql, past_stats, past_stats_sql, postprocessing, scoring
 from dayshare.sources import schemas
 from dayshare.sources.store import StoredTable
 from dayshare.sources.tables import read_table, small_frame
-from tests.building import BAD_DATES, awkward_tables, day, history_of
+from tests.building import BAD_DATES, awkward_tables, day, history_of, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -106,7 +109,7 @@ def test_the_yearly_refresh_resumes_at_the_first_unfinished_year(spark, awkward_
     finished = table.parts()
     assert before.items() < finished.items()
 
-    refitting.close_year(history, table, 2018)
+    past_stats.asof_stats_yearly_refresh(spark, awkward_dir, str(tmp_path), close_again=[2018])
     assert [part for part, folder in table.parts().items() if folder != finished[part]] == ["2019"]
     assert_matches_sql(table.read(), past_stats_sql.ASOF_STATS_YEARLY_REFRESH, awkward_dir)
 
@@ -126,3 +129,70 @@ def test_the_export_is_named_after_its_run(spark, sample_dir, tmp_path):
     timestamp = datetime(2022, 1, 2, 3, 4, 5)
     postprocessing.postprocess_and_export(spark, sample_dir, str(tmp_path), "late", timestamp, "9.5")
     assert [path.name for path in tmp_path.iterdir()] == ["late_2022-01-02-03-04-05_9.5.csv"]
+
+
+def test_the_yearly_refresh_equals_a_rebuild_after_years_are_completed_restated_or_withdrawn(spark, tmp_path):
+    whole = [row for row in awkward_tables()["phase_history"] if row["date"].year >= 2018]
+    restated = [row | {"phase": 0.125} if row["date"] == date(2020, 1, 2) else row for row in whole]
+    deliveries = [
+        ([row for row in whole if row["date"] < date(2021, 7, 1)], ["2019", "2020", "2021", "2022"]),
+        (whole, ["2022"]),
+        (whole + whole[:50], []),
+        (restated, ["2021", "2022"]),
+        ([row for row in restated if row["date"].year != 2020], ["2021", "2022"]),
+    ]
+    table = StoredTable(spark, f"{tmp_path}/out/season_stats")
+    for history, closed_again in deliveries:
+        data_dir, before = write_tables(tmp_path, phase_history=history), table.parts()
+        refreshed = past_stats.asof_stats_yearly_refresh(spark, data_dir, f"{tmp_path}/out")
+        assert_matches_sql(refreshed, past_stats_sql.ASOF_STATS_YEARLY_REFRESH, data_dir)
+        assert [part for part, folder in table.parts().items() if folder != before.get(part)] == closed_again
+
+
+def test_an_older_version_in_a_later_merge_does_not_win(spark, awkward_dir, tmp_path):
+    tables, merged_dir = awkward_tables(), tmp_path / "merged"
+    feed = sorted(tables["phase_feed"], key=lambda row: (row["received_at"], row["feed_id"]))
+    newer = write_tables(tmp_path, phase_history=tables["phase_history"], phase_feed=feed[len(feed) // 2 :])
+    loading.history_upsert(spark, newer, str(merged_dir))
+    in_halves = loading.history_upsert(spark, write_tables(merged_dir, phase_feed=feed[: len(feed) // 2]))
+    at_once = loading.history_upsert(spark, awkward_dir)
+    assert_same_rows(in_halves.drop("action", "feed_id"), at_once.drop("action", "feed_id"))
+
+
+@pytest.mark.parametrize(
+    ("fit", "table"),
+    [(loading.normal_fit_by_series_month, "norm_params"), (loading.gamma_fit_by_series_month, "gamma_params")],
+)
+def test_a_fit_can_be_run_again_and_keeps_the_file_that_it_supersedes(spark, awkward_dir, tmp_path, fit, table):
+    counts = []
+    for year in (2017, 2021):
+        fit(spark, awkward_dir, str(tmp_path), date(year, 1, 1))
+        counts.append(read_table(spark, str(tmp_path), table).count())
+    assert counts[0] < counts[1] and len(list(tmp_path.glob(f"_superseded-*-{table}.csv"))) == 1
+
+
+def test_exports_use_the_corrections_that_are_given_or_that_score_best(spark, tmp_path):
+    values = {4: 0.015, 5: 0.3, 6: 0.1}
+    predictions = [day(date(year, 1, n), prediction=math.log1p(x)) for year in (2021, 2022) for n, x in values.items()]
+    history = [day("2021-01-04", 0.0), day("2021-01-05", 0.75), day("2021-01-06", 0.25)]
+    data_dir, out = write_tables(tmp_path, phase_history=history, raw_predictions=predictions), tmp_path / "out"
+
+    def shares(result) -> list[float]:
+        return [row.prediction for row in result.orderBy("date").collect()]
+
+    timestamp = datetime(2022, 1, 2)
+    tuned = postprocessing.tuned_postprocess_export(spark, data_dir, str(out), "best", timestamp, [0.02, 0.2])
+    assert shares(tuned) == pytest.approx([0, 0.75, 0.25]) and tuned.first()[4:] == (False, False, False, 0.02, 0.0)
+    assert (out / "best_2022-01-02-00-00-00_0.0.csv").is_dir()
+    assert StoredTable(spark, f"{out}/recipe_scores").read().distinct().count() == 24
+
+    given = Corrections(min_max_scale=True, zero_threshold=0.5)
+    assert shares(postprocessing.postprocess_and_export(spark, data_dir, corrections=given)) == [0, 1, 0]
+    assert shares(postprocessing.tuned_postprocess_export(spark, data_dir, corrections=given)) == [0, 1, 0]
+
+
+@pytest.mark.parametrize("variant", ["offset", "min_max"])
+def test_a_backtest_corrects_each_year_on_its_own(spark, sample_dir, variant):
+    folds = scoring.backtest_stored_predictions(spark, sample_dir, corrections=VARIANTS[variant])
+    compared = scoring.postprocess_variant_scores(spark, sample_dir, year=2020).filter(F.col("variant") == variant)
+    assert folds.filter("fold_year = 2020").first().score == compared.first().score

@@ -6,6 +6,7 @@ import pytest
 
 from dayshare.cli import build_parser, main
 from dayshare.model.settings import ModelSettings
+from dayshare.operators.postprocess import Corrections
 from dayshare.queries.catalog import QUERIES
 
 
@@ -23,6 +24,8 @@ def test_options_are_read_as_the_types_of_their_parameters():
     chosen = parse('final_forecast_export in --settings {"num_leaves":50} --all-trees --timestamp 2022-01-02T03:04')
     assert (chosen.settings, chosen.all_trees) == (ModelSettings(num_leaves=50), True)
     assert (chosen.timestamp, chosen.out) == (datetime(2022, 1, 2, 3, 4), None)
+    corrections = parse('tuned_postprocess_export in --corrections {"zero_threshold":0.01}').corrections
+    assert corrections == Corrections(zero_threshold=0.01)
     assert parse("null_counts in --conf a=b=c --conf d=").conf == [("a", "b=c"), ("d", "")]
     assert parse("rolling_origin_folds in --years 2018 2019").years == [2018, 2019]
     assert parse("gamma_fit_by_series_month in --cutoff 2020-01-01").cutoff == date(2020, 1, 1)
