@@ -1,4 +1,4 @@
-"""A series' own past: summaries of its months and weeks, and what it did one, two and three years before."""
+"""A series' own past: summaries of its months and weeks, and what it did in each of the last ``lag_years``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +7,8 @@ from dayshare.operators import lags, rollups
 from dayshare.queries import inputs
 
 
-def _each_year(*names: str) -> list[str]:
-    return [f"{name}_{back}" for back in range(1, lags.YEARS_BACK + 1) for name in names]
+def _each_year(lag_years: int, *names: str) -> list[str]:
+    return [f"{name}_{back}" for back in range(1, lag_years + 1) for name in names]
 
 
 def month_phase_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,36 +27,39 @@ def monthly_total_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.added_columns(lags.with_monthly_lag(pool.days, pool), pool)
 
 
-def calendar_day_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_day_lags(spark: SparkSession, data_dir: str, lag_years: int = lags.YEARS_BACK) -> DataFrame:
     """Give each day its series' phase on the same calendar day of earlier years."""
     pool = inputs.panel(spark, data_dir, "phase")
-    return inputs.added_columns(lags.with_calendar_day_lags(pool.days), pool)
+    return inputs.added_columns(lags.with_calendar_day_lags(pool.days, lag_years), pool)
 
 
-def working_day_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def working_day_lags(spark: SparkSession, data_dir: str, lag_years: int = lags.YEARS_BACK) -> DataFrame:
     """Give each day the phase and the surrounding non-working days of the same working day of earlier years."""
     days = inputs.panel(spark, data_dir, "wd", "n_nwd_bef", "n_nwd_aft", "phase").days
-    return lags.with_working_day_lags(days).select(*DAY, *_each_year("n_nwd_bef", "n_nwd_aft"), *_each_year("phase_wd"))
+    columns = _each_year(lag_years, "n_nwd_bef", "n_nwd_aft") + _each_year(lag_years, "phase_wd")
+    return lags.with_working_day_lags(days, lag_years).select(*DAY, *columns)
 
 
-def month_stat_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_stat_lags(spark: SparkSession, data_dir: str, lag_years: int = lags.YEARS_BACK) -> DataFrame:
     """Give each day its series' phase statistics for the same month of earlier years."""
     pool = inputs.panel(spark, data_dir, "phase")
-    return inputs.added_columns(lags.with_month_stat_lags(pool.days), pool)
+    return inputs.added_columns(lags.with_month_stat_lags(pool.days, lag_years), pool)
 
 
-def week_stat_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_stat_lags(spark: SparkSession, data_dir: str, lag_years: int = lags.YEARS_BACK) -> DataFrame:
     """Give each day its series' phase statistics for the same month and week number of earlier years."""
     pool = inputs.panel(spark, data_dir, "phase")
-    return inputs.added_columns(lags.with_week_stat_lags(pool.days), pool)
+    return inputs.added_columns(lags.with_week_stat_lags(pool.days, lag_years), pool)
 
 
-def lag_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_deviations(spark: SparkSession, data_dir: str, lag_years: int = lags.YEARS_BACK) -> DataFrame:
     """Measure how far the matching day of earlier years stood from the typical phase of its month and week."""
-    return lags.with_phase_lags(inputs.panel(spark, data_dir, "wd", "phase").days).select(*DAY, *lags.lag_deviations())
+    lagged = lags.with_phase_lags(inputs.panel(spark, data_dir, "wd", "phase").days, lag_years)
+    return lagged.select(*DAY, *lags.lag_deviations(lag_years))
 
 
-def zero_phase_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_phase_lags(spark: SparkSession, data_dir: str, lag_years: int = lags.YEARS_BACK) -> DataFrame:
     """Tell whether, and how often, a day's series sold nothing in the matching day, week and month of earlier years."""
-    lagged = lags.with_zero_lags(inputs.panel(spark, data_dir, "wd", "phase").days)
-    return lagged.select(*DAY, *_each_year("phase_is_0"), *_each_year("phase_month_is_0", "phase_week_is_0"))
+    lagged = lags.with_zero_lags(inputs.panel(spark, data_dir, "wd", "phase").days, lag_years)
+    columns = _each_year(lag_years, "phase_is_0") + _each_year(lag_years, "phase_month_is_0", "phase_week_is_0")
+    return lagged.select(*DAY, *columns)

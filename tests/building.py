@@ -132,6 +132,9 @@ def patterned_tables() -> dict[str, list[dict]]:
     for (country, brand), years in SERIES_YEARS.items():
         for year, month in product(years, range(1, 13)):
             rows = _month(chance, country, brand, year, month)
+            if brand == "idle":
+                # A month without sales has no total, and so no weight in a score.
+                rows = [row | {"monthly": 0.0} for row in rows]
             sales = [max(0, chance.uniform(-0.2, 2)) * (5 if row["wd"] <= 3 else 1) for row in rows]
             panel += [
                 row if row["phase"] is None or brand == "idle" else row | {"phase": amount / sum(sales)}

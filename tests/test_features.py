@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
@@ -13,9 +14,10 @@ from dayshare.plans.bundles import Bundles
 from dayshare.plans.features import ALL_SWITCHES, add_features
 from dayshare.queries import features_sql, lags_sql, past_stats_sql
 from dayshare.queries.features import feature_table_build
+from dayshare.queries.lags import calendar_day_lags
 from dayshare.queries.loading_sql import PANEL_LOAD
 from dayshare.sources.tables import small_frame
-from tests.building import awkward_tables, day, days_of, write_tables
+from tests.building import awkward_tables, day, days_of, write_file, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 FEATURE_STATEMENTS = [
@@ -91,6 +93,28 @@ def test_the_stored_table_is_reused_until_its_inputs_change(spark, tmp_path):
     assert feature_table_build(spark, data_dir, f"{tmp_path}/out", switches=[]).count() == 3
 
 
+def test_a_folder_table_that_changes_but_keeps_its_size_gives_new_features(spark, tmp_path):
+    data_dir, sizes = write_tables(tmp_path, phase_horizon=[]), set()
+    for monthly in (100.0, 200.0):
+        part = tmp_path / "phase_history.parquet" / "0.parquet"
+        write_file(part, "phase_history", [day("2021-01-04", monthly=monthly)])
+        sizes.add(part.stat().st_size)
+        assert feature_table_build(spark, data_dir, f"{tmp_path}/out", switches=[]).first().monthly == monthly
+    assert len(sizes) == 1
+
+
+def test_lag_depth_and_channels_can_be_chosen_and_no_working_table_is_left(spark, tmp_path):
+    history = [day("2018-01-04", 0.25, main_channel="mail order")]
+    data_dir = write_tables(tmp_path, phase_history=history, phase_horizon=[day("2022-01-04")])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, switches = set(shared.iterdir()), ["laggings", "categorical_facts"]
+    table = feature_table_build(spark, data_dir, f"{tmp_path}/out", switches, lag_years=4, channels=["mail order"])
+    latest = table.filter("year = 2022").first()
+    assert (latest.phase_4, latest["country_main_channel_mail order"]) == (pytest.approx(math.log(1.25)), 1)
+    assert "country_main_channel_pharmacy" not in table.columns and set(shared.iterdir()) == before
+    assert by_date(calendar_day_lags(spark, data_dir, lag_years=4), "phase_4") == [(None,), (0.25,)]
+
+
 def test_switches_are_checked_before_any_work(spark):
     days = days_of(spark, [day("2021-01-04")])
     with pytest.raises(ValueError, match="unknown feature switches.*'lagings'"):

@@ -12,6 +12,7 @@ from tests.comparing import assert_matches_sql, plan_of
 WITHOUT_STATEMENT = {
     "asof_median_approx",
     "distinct_counts_approx",
+    "feature_group_ablation",
     "feature_importance_top30",
     "feature_table_build",
     "final_forecast_export",
@@ -43,6 +44,8 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "run_log_summary",
     "stream_feed_ingest",
     "stream_forecast_score",
+    "stream_horizon_features",
+    "tuned_postprocess_export",
     "zero_threshold_sweep",
 ]
 
