@@ -104,7 +104,8 @@ class TokenAutomaton:
         return reached
 
     def _walk_one(self, word: bytes, last: memoryview, final: memoryview) -> None:
-        sizes, targets, columns, gaps, edges, fallbacks, longest, shorter = (table.data for table in vars(self).values())
+        sizes, targets, columns, gaps = map(memoryview, (self.sizes, self.targets, self.columns, self.gaps))
+        edges, fallbacks, longest, shorter = map(memoryview, (self.edges, self.fallbacks, self.longest, self.shorter))
         node = 0
         for at, byte in enumerate(word):
             while edges[found := bisect_right(edges, node << 8 | byte) - 1] != node << 8 | byte:

@@ -126,7 +126,7 @@ def _compiled(file_content: bytes) -> Tokenizer:
 
 def _require_plain_byte_level(described: dict) -> None:
     model, splitter = described["model"], described["pre_tokenizer"] or {}
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
     options += [token[name] for token in described["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
     options += [described["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):

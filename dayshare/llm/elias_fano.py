@@ -41,7 +41,8 @@ class EliasFano:
         ones = offsets_of(np.bitwise_count(highs.view(np.uint64)))
         counts = np.concatenate([64 * np.arange(len(ones)) - ones, ones]).astype(np.uint32)
         shape = np.array([len(values), width, largest], np.int64)
-        return [shape.view(np.uint8), np.pad(np.packbits(low_bits, bitorder="little"), (0, 8)), highs, counts.view(np.uint8)]
+        lows = np.pad(np.packbits(low_bits, bitorder="little"), (0, 8))
+        return [shape.view(np.uint8), lows, highs, counts.view(np.uint8)]
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
         return self._select(1, indexes) - indexes << self.width | self._low(indexes)
@@ -112,7 +113,8 @@ class NgramTrie:
         arrays, parents = [], np.zeros(1, np.int64)
         for order in range(1, len(ngrams) + 1):
             nodes = np.flatnonzero(changes(*ngrams[:order]))
-            pointers, ids = np.append(np.searchsorted(nodes, parents), len(nodes)), np.append(0, ngrams[order - 1, nodes] + 1)
+            pointers = np.append(np.searchsorted(nodes, parents), len(nodes))
+            ids = np.append(0, ngrams[order - 1, nodes] + 1)
             ids[1:] += np.repeat(np.cumsum(ids[pointers[:-1]]), np.diff(pointers))
             arrays += EliasFano.encode(pointers) + EliasFano.encode(ids)
             parents = nodes

@@ -113,7 +113,8 @@ class ContentIndex:
     def _keyed(self, texts: DataFrame) -> DataFrame:
         texts = texts.withColumn("text", F.coalesce("text", F.lit("")))
         content = reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, F.col("text"))
-        return self._sharded(texts.withColumn("content", content).withColumn("digest", self.digest_of(F.col("content"))))
+        contents = texts.withColumn("content", content)
+        return self._sharded(contents.withColumn("digest", self.digest_of(F.col("content"))))
 
     def _sharded(self, digests: DataFrame) -> DataFrame:
         return digests.withColumn("shard", F.pmod(F.xxhash64("digest"), self.shards).cast("int"))

@@ -36,7 +36,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """Sequences of the symbols 1 to ``alphabet - 1``, each with an owner. The text and its suffix array are not kept."""
+    """Sequences of the symbols 1 to ``alphabet - 1``, each with an owner. Text and suffix array are not kept."""
 
     def __init__(self, symbols: np.ndarray, sizes: np.ndarray, owners: np.ndarray, alphabet: int):
         text = np.insert(symbols.astype(np.int32), np.cumsum(sizes), _SEPARATOR)
@@ -54,7 +54,7 @@ class FMIndex:
         matched = np.zeros(len(sizes), np.int64)
         interval = np.stack([matched, matched + len(self._lcp) - 1])
         while (going := at >= start).any():
-            start, at, owner, matched, interval = start[going], at[going], owner[going], matched[going], interval[:, going]
+            start, at, owner, matched, interval = (one[..., going] for one in (start, at, owner, matched, interval))
             longer = self._smaller_symbols[symbols[at]] + self._transform.rank(symbols[at], interval)
             found = longer[0] < longer[1]
             found[found] = self._first_owner.of(*longer[:, found]) < owner[found]

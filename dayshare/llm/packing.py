@@ -22,7 +22,9 @@ from dayshare.llm.bpe import TOKEN, Tokenizer
 from dayshare.llm.corpus import one_per_id, utf8, with_offsets
 from dayshare.sources.workspace import materialize
 
-_PIECES = "doc_id long, source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+_PIECES = (
+    "doc_id long, source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+)
 
 
 def pack_documents(
@@ -129,7 +131,8 @@ class Schedule:
         document, cycle = self._turns(queues, offsets, sizes)
         queue, before, after = queues[document], self.clock(cycle), self.clock(cycle + 1)
         turn_start = self.sent(queue, before)
-        low, high = np.maximum(turn_start, offsets[document]), np.minimum(self.sent(queue, after), (offsets + sizes)[document])
+        low = np.maximum(turn_start, offsets[document])
+        high = np.minimum(self.sent(queue, after), (offsets + sizes)[document])
         place = low - turn_start
         for other in range(len(self.totals)):
             place += self.sent(other, np.where(other < queue, after, before))
@@ -154,7 +157,8 @@ class Schedule:
         """The cycle in which a token is sent: estimated by running the clock backward, then corrected for rounding."""
         due = (offsets // self.grain + 1) * self.grain / self.weights[queues]
         phase = np.searchsorted(self.phase_clocks, due, side="right") - 1
-        cycle = (self.phase_cycles[phase] + (due - self.phase_clocks[phase]) / self.phase_speeds[phase]).astype(np.int64)
+        into_phase = (due - self.phase_clocks[phase]) / self.phase_speeds[phase]
+        cycle = (self.phase_cycles[phase] + into_phase).astype(np.int64)
         cycle -= self.sent(queues, self.clock(cycle)) > offsets
         return cycle + (self.sent(queues, self.clock(cycle + 1)) <= offsets)
 

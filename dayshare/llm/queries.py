@@ -100,8 +100,8 @@ def fm_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into 24 shards whose numbers of rows are at most one apart."""
-    size = F.length("text").cast("long") + 8
-    facts = texts_of(_documents(spark, data_dir)).select("doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"))
+    texts, size = texts_of(_documents(spark, data_dir)), F.length("text").cast("long") + 8
+    facts = texts.select("doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"))
     assigned = sharding.assign_shards(facts.withColumn("law", F.lit("rows")), shards=24)
     return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
 

@@ -90,7 +90,11 @@ def _points_below(points: list[int], position: Column) -> Column:
     """Count the sorted points below a position, by binary search."""
     table = _constant(points, "array<long>")
     steps = F.lit([1 << bit for bit in reversed(range(len(points).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) < position, n + step).otherwise(n))
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(table, below + step - 1) < position, below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _constant(values: list, data_type: str) -> Column:

@@ -12,7 +12,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -127,8 +127,8 @@ def _tries(distinct: DataFrame, parts: int, trie_size: int) -> DataFrame:
     """List each fingerprint's tries, by the ``mask`` of the bits that all members share and their value, ``shared``."""
     crowded, masks, dealt = distinct.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        wider = [_longs(_widened(mask, parts)) for mask in masks]
-        members = crowded.withColumn("mask", F.explode(F.map_from_arrays(_longs(masks), F.array(*wider))[F.col("mask")]))
+        wider = F.map_from_arrays(_longs(masks), F.array(*(_longs(_widened(mask, parts)) for mask in masks)))
+        members = crowded.withColumn("mask", F.explode(wider[F.col("mask")]))
         members = members.withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("mask")))
         # More than 2 ** parts distinct members leave enough free bits to cut into that many blocks.
         large = members.groupBy("mask", "shared").count().where(F.col("count") > max(trie_size, 2**parts))
@@ -145,5 +145,5 @@ def _widened(mask: int, parts: int) -> list[int]:
     return [mask + sum(free[part * len(free) // parts : (part + 1) * len(free) // parts]) for part in range(parts)]
 
 
-def _longs(values: list[int]):
+def _longs(values: list[int]) -> Column:
     return F.lit(values).cast("array<long>")

@@ -17,7 +17,8 @@ def junk(chance: random.Random, n_words: int) -> str:
 
 
 def labels_frame(spark, pairs):
-    return small_frame(spark, [{"doc_id": doc_id, "quality": label} for doc_id, label in pairs], "doc_id long, quality int")
+    records = [{"doc_id": doc_id, "quality": label} for doc_id, label in pairs]
+    return small_frame(spark, records, "doc_id long, quality int")
 
 
 def labelling_probabilities(field: ChainField, features: np.ndarray) -> dict[tuple, float]:

@@ -23,10 +23,10 @@ def searched(spark, rows: list[tuple], k: int, **tiling) -> list[tuple]:
 def test_search_equals_brute_force_with_ties_and_unusable_vectors(spark):
     usable = dict(enumerate(np.random.default_rng(0).normal(0, 0.2, (300, 12)).astype(np.float32).tolist(), -50))
     usable |= dict.fromkeys(range(300, 420), usable[7]) | {420: [0.0] * 12, 430: [], 440: [0.5, -3.0], 441: [0.25] * 20}
-    unusable = [(500, None), (510, [None, 1.0]), (520, [math.nan]), (530, [1.0, -math.inf]), (540, [1e30]), (None, [9.0])]
+    unusable = [(500, None), (510, [None, 1.0]), (520, [math.nan]), (530, [1.0, -math.inf]), (540, [1e30])]
     vectors = {vec_id: [math.floor(256 * x) for x in row] for vec_id, row in usable.items()}
     expected = [entry for vec_id in sorted(vectors) if vec_id % 10 == 0 for entry in best(vectors, vec_id, 5)]
-    rows = [*usable.items(), *unusable, (0, usable[0]), (10, None)]
+    rows = [*usable.items(), *unusable, (0, usable[0]), (10, None), (None, [9.0])]
     assert searched(spark, rows, 5, tile_queries=20) == expected
 
 
