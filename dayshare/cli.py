@@ -6,10 +6,11 @@ import json
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
+import dayshare
 from dayshare.model.settings import ModelSettings
 from dayshare.operators.postprocess import Corrections
 from dayshare.queries.catalog import QUERIES
@@ -38,13 +39,11 @@ _READERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Callable] = QUERIES, purpose: str = dayshare.__doc__) -> argparse.ArgumentParser:
     """Describe every query from its signature and docstring."""
-    parser = argparse.ArgumentParser(
-        prog="dayshare", description="Features, forecasts and scores for how a month's sales spread over its days."
-    )
+    parser = argparse.ArgumentParser(prog="dayshare", description=purpose)
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         description = inspect.getdoc(query).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -72,13 +71,15 @@ def _argument(parameter: inspect.Parameter) -> dict:
     return argument | {"type": _READERS.get(kind, kind)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] = QUERIES, purpose: str = dayshare.__doc__
+) -> None:
     """Run one query, and print or save its result."""
-    chosen = build_parser().parse_args(arguments)
+    chosen = build_parser(queries, purpose).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dayshare").setLevel(logging.INFO)
 
-    query = QUERIES[chosen.query]
+    query = queries[chosen.query]
     options = {option.name: getattr(chosen, option.name) for option in _options(query)}
     result = query(build_session(chosen.master, dict(chosen.conf or [])), chosen.data_dir, **options)
     if chosen.save:
