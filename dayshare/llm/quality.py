@@ -10,12 +10,14 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dayshare.llm.arrays import blocks, expand, offsets_of
-from dayshare.llm.corpus import one_per_id, texts_of, utf8
+from dayshare.llm.corpus import having, one_per_id, texts_of, utf8
 from dayshare.llm.crf import ChainField
+from dayshare.sources.tables import small_frame
+from dayshare.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -42,18 +44,11 @@ def train_quality_model(
     that the field also sees good text turn bad and back. With nothing to learn from, every line
     gets the probability one half.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.min("quality").alias("label"), F.max("quality").alias("highest")).where("label = highest")
-    order = F.xxhash64("doc_id"), "doc_id"
-    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(max_documents)
-    label_of = {row.doc_id: int(row.label) for row in chosen.collect()}
-
-    ids = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(label_of.keys(), pa.int64())}))
-    sample = texts_of(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi"))
-    described = sample.mapInArrow(_describe, "doc_id long, n_lines long, shapes binary")
-    described = described.where(F.col("n_lines").between(1, max_lines))
-    within_bound = F.sum("n_lines").over(Window.orderBy(*order)) <= max_lines
-    rows = described.withColumn("taken", within_bound).where("taken").orderBy(*order).collect()
+    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id")
+    label_of = {row.doc_id: int(row.label) for row in chosen.limit(max_documents).collect()}
+    rows = _described_sample(docs, list(label_of), max_lines)
     if not rows:
         logger.warning("no labelled text to learn from: all lines get the probability 0.5")
         return ChainField(np.zeros(_features(np.zeros((0, _SHAPES)), np.zeros(0, int)).shape[1]), np.zeros((2, 2)))
@@ -94,6 +89,23 @@ def _assessment(model: ChainField) -> Column:
     return assess(utf8("text"))
 
 
+def _described_sample(docs: DataFrame, doc_ids: list[int], max_lines: int) -> list[Row]:
+    """Fetch the line shapes of these documents in turn, passing over any that no longer fits in ``max_lines``."""
+
+    def only(rows: DataFrame, wanted: list[int]) -> DataFrame:
+        return having(rows, small_frame(docs.sparkSession, [{"doc_id": one} for one in wanted], "doc_id long"))
+
+    sample = texts_of(only(docs, doc_ids))
+    described = materialize(sample.mapInArrow(_describe, "doc_id long, n_lines long, shapes binary"), "line-shapes")
+    n_lines, taken = dict(described.select("doc_id", "n_lines").collect()), []
+    for doc_id in doc_ids:
+        if 0 < n_lines[doc_id] <= max_lines:
+            taken.append(doc_id)
+            max_lines -= n_lines[doc_id]
+    rows = {row.doc_id: row for row in only(described, taken).collect()}
+    return [rows[doc_id] for doc_id in taken]
+
+
 def _describe(batches):
     for block in blocks(batches, "text", _BLOCK_BYTES):
         shapes, _, n_lines = _line_shapes(block["text"].to_pylist())
