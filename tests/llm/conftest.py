@@ -29,10 +29,17 @@ def no_docs(spark) -> DataFrame:
 
 
 @pytest.fixture(scope="session")
-def tokenizer() -> bpe.Tokenizer:
-    return bpe.load_tokenizer()
+def tokenizer_dir() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of the tokenizer files")
+    return os.environ["TOKENIZER_DIR"]
 
 
 @pytest.fixture(scope="session")
-def library_tokenizer() -> tokenizers.Tokenizer:
-    return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_FILE))
+def tokenizer(tokenizer_dir) -> bpe.Tokenizer:
+    return bpe.load_tokenizer(f"{tokenizer_dir}/{bpe.DEFAULT_FILE}")
+
+
+@pytest.fixture(scope="session")
+def library_tokenizer(tokenizer_dir) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(f"{tokenizer_dir}/{bpe.DEFAULT_FILE}")

@@ -1,4 +1,3 @@
-import os
 import random
 from itertools import pairwise, product
 
@@ -83,9 +82,9 @@ def test_the_automaton_of_random_merges_accepts_what_merging_in_turn_gives(seed)
         assert automaton.has_arc(np.append(START, automaton.targets[path])[:-1], path).all()
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
-        bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        bpe.load_tokenizer(f"{tokenizer_dir}/word_bpe_49k.json")
 
 
 def test_no_documents_have_no_tokens(no_docs, tokenizer):

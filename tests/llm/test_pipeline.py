@@ -53,6 +53,7 @@ def test_a_deduplicating_stage_on_awkward_documents(spark, docs, texts, labels_d
     assert all(row.n_chars in (None, len(row.text or "")) for row in rows.values())
 
 
+@pytest.mark.usefixtures("tokenizer_dir")
 def test_the_first_and_last_stage_on_awkward_documents(spark, docs, texts, labels_dir):
     good = corpus_pipeline.keep_good_documents(spark, docs, labels_dir)
     kept = by_id(good)
@@ -61,6 +62,7 @@ def test_the_first_and_last_stage_on_awkward_documents(spark, docs, texts, label
     assert by_id(pieces.where("start = 0")).keys() == texts.keys()
 
 
+@pytest.mark.usefixtures("tokenizer_dir")
 def test_no_documents_pass_through_every_stage(spark, no_docs, labels_dir):
     no_docs.write.parquet(f"{labels_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, labels_dir).count() == 0
