@@ -67,15 +67,18 @@ def past_stats_table(pool: Pool, grouping: Grouping, rows_per_task: int = MAX_RO
     The groups are counted first. One that is small has its phases sorted in a task, which is
     quickest. One that is large, in itself or beside the others, is never gathered anywhere: it
     goes through :func:`exact_summary`. If the large groups are too many to list, or hold most
-    of the rows, all go that way.
+    of the rows, all go that way, as do groups too few to keep all tasks busy.
     """
     keys = grouping.keys
+    if pool.has_few_groups(keys):
+        return _by_counting(pool.days, keys, pool).toDF(*keys, "year", *grouping.columns)
     limit = min(rows_per_task, max(_ALWAYS_SMALL, pool.rows_per_partition(keys)))
-    heavy = pool.sizes(keys).heavier_than(limit)
-    if not heavy:
-        table = _by_sorting(pool.days, keys)
-    elif len(heavy) == len(pool.sizes(keys).heaviest) or 2 * sum(heavy.values()) > pool.sizes(keys).n_rows:
+    sizes = pool.sizes(keys)
+    heavy = sizes.heavier_than(limit)
+    if sizes.largest_unlisted > limit or 2 * sum(heavy.values()) > sizes.n_rows:
         table = _by_counting(pool.days, keys, pool)
+    elif not heavy:
+        table = _by_sorting(pool.days, keys)
     else:
         large = group_id(keys).isin(list(heavy))
         table = _by_sorting(pool.days.filter(~large), keys).union(_by_counting(pool.days.filter(large), keys, pool))

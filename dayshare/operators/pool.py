@@ -6,7 +6,7 @@ counted. A larger one is joined through a shuffle in which the heavy keys are sa
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,8 @@ BROADCAST_BYTES = 64 << 20
 # How many values a calendar key takes. More data adds none, so lookups by these and the year need no check.
 CALENDAR_KEYS = {"month": 12, "dayweek": 7, "wd": 32}
 
-# At least this many of the largest groups are listed, and always as many as could be heavy.
-LISTED_GROUPS = 1000
+# A group is listed if it is heavy or has more than this share of all rows, which bounds the list.
+LISTED_SHARE = 1 / 1000
 
 # A group with more than the first share of an even partition is salted, into pieces of the second.
 HEAVY_SHARE = 1 / 4
@@ -37,8 +37,9 @@ class GroupSizes:
         n_rows: The rows of all groups together.
         n_groups: The number of groups.
         n_group_years: The calendar years that each group spans, added up.
-        key_bytes: The mean length of a group's key.
+        key_bytes: The mean length of a group's key, without its calendar fields.
         heaviest: The numbers of rows of the largest groups, by :func:`group_id`.
+        largest_unlisted: The most rows in any other group.
     """
 
     n_rows: int
@@ -46,6 +47,7 @@ class GroupSizes:
     n_group_years: int
     key_bytes: float
     heaviest: dict[int, int]
+    largest_unlisted: int
 
     def heavier_than(self, n_rows: float) -> dict[int, int]:
         """Return those of the largest groups that exceed a number of rows."""
@@ -77,10 +79,17 @@ class Pool:
 
     def sizes(self, keys: Sequence[str]) -> GroupSizes:
         """Measure the groups of some key columns, once."""
-        keys = tuple(keys)
-        if keys not in self._sizes:
-            self._sizes[keys] = _measure(self.rows, keys)
-        return self._sizes[keys]
+        self.measure([keys])
+        return self._sizes[tuple(keys)]
+
+    def measure(self, groupings: Iterable[Sequence[str]]) -> None:
+        """Measure the groups of several sets of key columns in one scan, unless that has been done."""
+        if unknown := [keys for keys in dict.fromkeys(map(tuple, groupings)) if keys not in self._sizes]:
+            self._sizes |= _measure(self.rows, unknown)
+
+    def has_few_groups(self, keys: Sequence[str]) -> bool:
+        """Tell, without a scan, whether the calendar allows fewer groups than there are partitions."""
+        return math.prod(CALENDAR_KEYS.get(key, math.inf) for key in keys) < _partitions(self.rows)
 
     def rows_per_partition(self, keys: Sequence[str]) -> float:
         """Return how many rows each partition of a perfectly even shuffle would get."""
@@ -135,13 +144,17 @@ def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _measure(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+def _measure(rows: DataFrame, groupings: list[tuple[str, ...]]) -> dict[tuple[str, ...], GroupSizes]:
+    def group(keys: tuple[str, ...]) -> Column:
+        return F.struct(group_id(keys).alias("id"), F.octet_length(F.concat_ws("", *_open(keys))).alias("width"))
+
+    members = rows.select("date", F.posexplode(F.array(*map(group, groupings))).alias("grouping", "group"))
     years = F.year(F.max("date")) - F.year(F.min("date")) + 1
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("n"), years.alias("years"))
-    width = F.octet_length(F.concat_ws("", *keys))
-    totals = groups.agg(F.struct(F.sum("n"), F.count("*"), F.sum("years"), F.avg(width))).scalar()
-    # Both uses of the groups keep the same columns, so that they share one scan and shuffle.
-    ranked = groups.select(group_id(keys).alias("id"), "n", "years", totals.alias("totals")).orderBy(F.desc("n"), "id")
-    heaviest = ranked.take(max(LISTED_GROUPS, math.ceil(_partitions(rows) / HEAVY_SHARE)))
-    found = [number or 0 for number in heaviest[0].totals] if heaviest else [0, 0, 0, 0]
-    return GroupSizes(*found, {group.id: group.n for group in heaviest})
+    groups = members.groupBy("grouping", "group.id", "group.width").agg(F.count("*").alias("n"), years.alias("years"))
+
+    listed = F.col("n") > rows.agg(F.count("*")).scalar() * min(LISTED_SHARE, HEAVY_SHARE / _partitions(rows))
+    heaviest = F.map_from_entries(F.collect_list(F.when(listed, F.struct("id", "n"))))
+    totals = F.sum("n"), F.count("*"), F.sum("years"), F.avg("width")
+    measured = groups.groupBy("grouping").agg(*totals, heaviest, F.max(F.when(listed, 0).otherwise(F.col("n"))))
+    found = {groupings[grouping]: GroupSizes(*sizes) for grouping, *sizes in measured.collect()}
+    return dict.fromkeys(groupings, GroupSizes(0, 0, 0, 0, {}, 0)) | found
