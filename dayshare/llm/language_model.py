@@ -33,6 +33,7 @@ from dayshare.llm.vocabulary import (
     messages,
     replies,
     tokenise,
+    unpack_documents,
     unpack_words,
 )
 from dayshare.sources import files
@@ -247,7 +248,8 @@ def _crowded_contexts(token_blocks: DataFrame, vocabulary: Vocabulary, n_tokens:
     def contexts(batches):
         for batch in batches:
             for documents, listed in zip(batch["documents"], batch["words"]):
-                (_, training, sizes, tokens), (words, _) = unpack(documents.as_py()), unpack_words(listed.as_py())
+                _, training, sizes, tokens = unpack_documents(documents.as_py())
+                words, _ = unpack_words(listed.as_py())
                 yield words, _previous(tokens, sizes) << 32 | tokens, np.repeat(training > 0, sizes)
 
     def nominate(batches):

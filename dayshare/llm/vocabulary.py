@@ -2,6 +2,8 @@
 
 A block lists each of its words once, and asks the words' shards about them in *messages*: rows of
 ``block``, ``shard`` and a packed ``payload``. So a frequent word weighs no more than a rare one.
+Words are listed by their hashes and a shard owns a range of those, so the replies, laid end to end,
+are in the order of the list and need not name the words again.
 """
 
 from collections.abc import Callable, Collection, Iterable
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshare.llm.arrays import blocks, by_shard, offsets_of, pack, unpack
+from dayshare.llm.arrays import blocks, offsets_of, pack, runs, unpack
 from dayshare.llm.corpus import shard_count
 from dayshare.sources.workspace import materialize
 
@@ -43,9 +45,8 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, located: pa.Table) -> "Block":
         """Assemble a block from its rows of ``Vocabulary.locate``."""
-        documents, *replies = map(unpack, located.sort_by("shard")["payload"].to_pylist())
-        places, *facts = map(np.concatenate, zip(*replies))
-        return cls(*documents, *np.stack(facts)[:, np.argsort(places)])
+        documents, *answers = located.sort_by("shard")["payload"].to_pylist()
+        return cls(*unpack_documents(documents), *map(np.concatenate, zip(*map(unpack, answers))))
 
 
 def tokenise(texts: DataFrame) -> DataFrame:
@@ -57,16 +58,16 @@ def tokenise(texts: DataFrame) -> DataFrame:
             sizes, training = np.array(list(map(len, documents))), block["training"].to_numpy(zero_copy_only=False)
             coded = pa.array(list(chain.from_iterable(documents)), pa.binary()).dictionary_encode()
             del documents
-            # With the frequent words first, the tokens compress better.
-            order = np.argsort(-np.bincount(coded.indices), kind="stable")
-            tokens = np.argsort(order)[coded.indices]
-            counts = np.bincount(tokens[np.repeat(training, sizes)], minlength=len(order))
+            listed = np.argsort(_hashes(coded.dictionary), kind="stable")
+            tokens = np.argsort(listed)[coded.indices]
+            uses, counts = np.bincount(tokens), np.bincount(tokens[np.repeat(training, sizes)], minlength=len(listed))
+            ranks = np.argsort(_most_used_first(uses))[tokens]
             row = {
                 "block": block["doc_id"][0].as_py(),
                 "n_tokens": len(tokens),
-                "n_words": len(order),
-                "documents": pack(block["doc_id"].to_numpy(), training, sizes, tokens),
-                "words": _pack_words(coded.dictionary.take(order), counts),
+                "n_words": len(listed),
+                "documents": pack(block["doc_id"].to_numpy(), training, sizes, ranks, uses),
+                "words": _pack_words(coded.dictionary.take(listed), counts),
             }
             yield pa.RecordBatch.from_pylist([row])
 
@@ -74,10 +75,16 @@ def tokenise(texts: DataFrame) -> DataFrame:
     return materialize(texts.mapInArrow(make_blocks, schema), "token-blocks")
 
 
+def unpack_documents(payload: bytes) -> list[np.ndarray]:
+    """Restore a block's ids, training flags, sizes and tokens. These were stored as ranks, which compress better."""
+    *documents, ranks, uses = unpack(payload)
+    return [*documents, _most_used_first(uses)[ranks]]
+
+
 def unpack_words(payload: bytes) -> list:
     """Restore a list of words, and the columns packed with it."""
     joined, *columns = unpack(payload)
-    return [pc.split_pattern(pa.array([joined]), _BETWEEN).flatten()[: len(columns[0])], *columns]
+    return [pc.split_pattern(pa.array([joined or None], pa.binary()), _BETWEEN).flatten(), *columns]
 
 
 def messages(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
@@ -118,7 +125,7 @@ class Vocabulary:
         """Sum the counts of the blocks that ``tokenise`` stored."""
 
         def count_shard(questions: pa.Table) -> pa.Table:
-            words, counts, _ = zip(*map(unpack_words, questions["payload"].to_pylist()))
+            words, counts = zip(*map(unpack_words, questions["payload"].to_pylist()))
             table = pa.table({"word": pa.concat_arrays(words), "n": np.concatenate(counts)}).filter(pc.field("n") > 0)
             table = table.group_by("word", use_threads=False).aggregate([("n", "sum")])
             table = table.sort_by([("n_sum", "descending"), ("word", "ascending")])
@@ -129,7 +136,7 @@ class Vocabulary:
 
         shards = shard_count(token_blocks, token_blocks.agg(F.sum("n_words")).first()[0] or 0, _WORDS_PER_SHARD)
         schema = "shard long, payload binary, n_words long, n_tokens long"
-        table = _questions(token_blocks, shards).groupBy("shard").applyInArrow(count_shard, schema)
+        table = _questions(token_blocks, shards, counted=True).groupBy("shard").applyInArrow(count_shard, schema)
         return cls(materialize(table, "vocabulary"), shards)
 
     def totals(self) -> tuple[int, int]:
@@ -142,12 +149,12 @@ class Vocabulary:
         shards = self.shards
 
         def answer(stored: bytes | None, questions: pa.Table) -> pa.Table:
-            words, _, places = zip(*map(unpack_words, questions["payload"].to_pylist()))
+            [words] = zip(*map(unpack_words, questions["payload"].to_pylist()))
             facts = _look_up(stored, pa.concat_arrays(words), questions["shard"][0].as_py(), shards)
-            return replies(questions, list(map(len, words)), np.concatenate(places), *facts)
+            return replies(questions, list(map(len, words)), *facts)
 
         own = token_blocks.select("block", F.lit(_OWN_ROW).cast("long").alias("shard"), F.col("documents").alias("payload"))
-        return own.unionByName(consult(self.table, _questions(token_blocks, shards), answer, copies)).repartition("block")
+        return own.unionByName(consult(self.table, _questions(token_blocks, shards, counted=False), answer, copies)).repartition("block")
 
     def entries(self, few_words: Collection[bytes]) -> dict[bytes, tuple[int, int]]:
         """Fetch the id and count of those of a few words that training has seen."""
@@ -163,20 +170,28 @@ class Vocabulary:
         return {bytes(word): (number, count) for word, number, count in found.collect()}
 
 
-def _questions(token_blocks: DataFrame, shards: int) -> DataFrame:
-    """Send each word to its shard, with its count and its place in the block."""
+def _questions(token_blocks: DataFrame, shards: int, counted: bool) -> DataFrame:
+    """Send each word to its shard, with or without its count in the block's training documents."""
 
     def ask(batches):
         for batch in batches:
             for block, payload in zip(batch["block"].to_pylist(), batch["words"]):
-                words, counts = unpack_words(payload.as_py())
-                homes = by_shard(np.fromiter(map(crc32, words.to_numpy(zero_copy_only=False)), np.int64) % shards)
-                parts = ((block, shard, _pack_words(words.take(places), counts[places], places)) for shard, places in homes)
-                yield from messages(parts).to_batches()
+                columns = unpack_words(payload.as_py())[: 1 + counted]
+                homes = _hashes(columns[0]) * shards >> 32
+                parts = {int(homes[start]): [column[start:end] for column in columns] for start, end in runs(homes)}
+                yield from messages((block, shard, _pack_words(*part)) for shard, part in parts.items()).to_batches()
 
     return token_blocks.select("block", "words").mapInArrow(ask, MESSAGES)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(crc32, words.to_numpy(zero_copy_only=False)), np.int64)
+
+
+def _most_used_first(uses: np.ndarray) -> np.ndarray:
+    return np.argsort(-uses, kind="stable")
+
+
 def _look_up(stored: bytes | None, words: pa.Array, shard: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
     known, counts = unpack_words(stored) if stored else (words[:0], np.zeros(0, np.int64))
     places = pc.index_in(words, known).fill_null(-1).to_numpy().astype(np.int64)
