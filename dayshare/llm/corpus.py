@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayshare.sources import files
@@ -70,6 +70,11 @@ def shard_count(frame: DataFrame, total: int, per_shard: int) -> int:
     return max(shuffle_partitions(frame), -(-total // per_shard))
 
 
+def by_shards(rows: DataFrame) -> GroupedData:
+    """Group by the int ``shard``. Shards go to the tasks in turn; hashing would give some tasks twice their share."""
+    return rows.repartitionById(shuffle_partitions(rows), "shard").groupBy("shard")
+
+
 def with_offsets(rows: DataFrame, group: str, weight: Column) -> DataFrame:
     """Add ``offset``: the weight of all earlier rows of the group, in the order of the hashed ``doc_id``.
 

@@ -5,13 +5,15 @@ al., 2004). Equal windows have the same anchor at the same place. Neighbouring w
 their anchor too, and travel together as one *passage* to the shard that the anchor names. Each
 shard can then find all repeats of its windows on its own, by comparing the text itself.
 
-Two things keep shards even. Equal passages within a block of documents are settled there and sent
-once. And runs that a sample shows to be frequent rank last as anchors, so a window that reaches
-out of a common passage is dealt by its own, rarer part. Neither affects which repeats are found.
+Two things keep shards even. Of many equal passages only the first few are searched, since the
+others are repeats for certain: they are thinned out before the shuffle, and again as they stream
+into their shard. And runs that a sample shows to be frequent rank last as anchors, so a window that
+reaches out of a common passage is dealt by its own, rarer part. Neither affects which repeats are found.
 """
 
+from bisect import insort
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -23,9 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshare.llm.arrays import BLOCK_BYTES, blocks, by_shard, changes, offsets_of, pack, scramble, unpack
-from dayshare.llm.corpus import shard_count
+from dayshare.llm.corpus import by_shards, shard_count
 
-SPANS = "doc_id long, start long, end long"
 RUNS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 TEXT_PER_SHARD = 4 << 20
 
@@ -36,7 +37,13 @@ _MAX_FREQUENT = 1 << 20
 
 _SYMBOLS_AT_ONCE = 1 << 18
 _FACTORS = scramble(np.arange(32)) | 1
-_PARCELS = pa.schema({"shard": pa.int64(), "passages": pa.binary(), "settled": pa.binary()})
+_PARCELS = pa.schema({"shard": pa.int32(), "passages": pa.binary(), "settled": pa.binary()})
+
+# How many copies of a passage a block sends, and how many a shard searches.
+_COPIES_SENT = 2
+_COPIES_SEARCHED = 16
+
+Span = tuple[int, int, int]
 
 
 class Passage(NamedTuple):
@@ -52,11 +59,15 @@ class Passage(NamedTuple):
 
 @dataclass(frozen=True)
 class Dealer:
-    """How windows of ``window`` symbols, which are words or else bytes, are dealt into shards."""
+    """How windows of ``window`` symbols, which are words or else bytes, are dealt into shards.
+
+    With ``spare_first_document``, a passage is no repeat in the document with the smallest id that has it.
+    """
 
     window: int
     anchor: int
     in_words: bool
+    spare_first_document: bool = False
     shards: int = 1
     frequent: bytes = b""
 
@@ -66,7 +77,7 @@ class Dealer:
         def count_runs(batches):
             for block in blocks(batches, "text", BLOCK_BYTES // 4):
                 parts = (part for text in block["text"].to_pylist() for _, part in self._parts(text))
-                hashes = np.concatenate([np.zeros(0, np.uint64), *(np.unique(self._run_hashes(part)) for part in parts)])
+                hashes = np.concatenate([np.zeros(0, np.uint64), *map(np.unique, map(self._run_hashes, parts))])
                 yield pa.record_batch(list(np.unique(hashes.view(np.int64), return_counts=True)), ["run", "n"])
 
         sample = texts.where(F.pmod(F.xxhash64("doc_id"), _SAMPLE_ONE_IN) == 0)
@@ -75,36 +86,46 @@ class Dealer:
         shards = shard_count(texts, texts.agg(F.sum(F.length("text"))).first()[0] or 0, TEXT_PER_SHARD)
         return replace(self, shards=shards, frequent=frequent.toArrow()["run"].to_numpy().tobytes())
 
-    def deal(self, texts: DataFrame, spare_first_document: bool) -> DataFrame:
-        """Return parcels: ``shard``, and either packed ``passages`` or the ``settled`` spans known to be repeats.
-
-        With ``spare_first_document``, a passage is no repeat in the document with the smallest id that has it.
-        """
+    def deal(self, texts: DataFrame) -> DataFrame:
+        """Return parcels: ``shard``, and either packed ``passages`` or the ``settled`` spans of surplus copies."""
 
         def make_parcels(batches):
             for block in blocks(batches, "text", 2 * BLOCK_BYTES):
-                equal, sent, settled = defaultdict(list), [], []
+                copies = _Copies(_COPIES_SENT, self.spare_first_document)
                 for doc_id, text in zip(block["doc_id"].to_pylist(), block["text"].to_pylist()):
-                    for passage in self.passages(doc_id, text):
-                        equal[passage.content].append(passage[1:])
-                for content, places in equal.items():
-                    copies = [Passage(content, *place) for place in sorted(places)]
-                    spared = sum(copy.doc_id == copies[0].doc_id for copy in copies) if spare_first_document else 0
-                    sent += copies[: max(spared, 1)]
-                    if len(copies) > 1:
-                        settled += [(copy.doc_id, copy.start, copy.start + copy.size) for copy in copies[spared:]]
-
+                    copies.add(self.passages(doc_id, text))
+                sent = copies.kept()
                 shards = scramble(np.array([passage.anchor_hash for passage in sent], np.uint64)) >> 32
                 parcels = [
                     {"shard": shard, "passages": _packed([sent[index] for index in chosen.tolist()])}
                     for shard, chosen in by_shard(shards % self.shards)
                 ]
-                if settled:
-                    spans = pack(*_merged(settled).T)
-                    parcels.append({"shard": crc32(spans) % self.shards, "settled": spans})
+                spans = pack(*_merged(copies.surplus))
+                parcels.append({"shard": crc32(spans) % self.shards, "settled": spans})
                 yield pa.RecordBatch.from_pylist(parcels, _PARCELS)
 
-        return texts.mapInArrow(make_parcels, "shard long, passages binary, settled binary")
+        # Which copies are sent depends on the blocks, so a task that runs again must form the same ones.
+        ordered = texts.sortWithinPartitions("doc_id")
+        return ordered.mapInArrow(make_parcels, "shard int, passages binary, settled binary")
+
+    def search(self, parcels: DataFrame, find: Callable[[list[Passage], list[bytes]], Iterable[Span]]) -> DataFrame:
+        """Return ``doc_id``, ``start`` and ``end`` of the surplus copies, and of what ``find`` finds in each shard.
+
+        It gets the shard's passages, and the values of any rows that were added to the parcels as ``stored``.
+        """
+        spare_first_document = self.spare_first_document
+
+        def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            copies, stored, names = _Copies(_COPIES_SEARCHED, spare_first_document), [], ["doc_id", "start", "end"]
+            for batch in batches:
+                copies.add(passages_in(batch))
+                stored += batch["stored"].drop_null().to_pylist() if "stored" in batch.column_names else []
+                for spans in (_merged(copies.surplus), *map(unpack, batch["settled"].drop_null().to_pylist())):
+                    yield pa.record_batch(spans, names)
+                copies.surplus.clear()
+            yield pa.record_batch(_merged(list(find(copies.kept(), stored))), names)
+
+        return by_shards(parcels).applyInArrow(search_shard, "doc_id long, start long, end long")
 
     def passages(self, doc_id: int, text: bytes) -> Iterator[Passage]:
         """Cover all windows of a text with passages. Words are joined by one space."""
@@ -129,7 +150,7 @@ class Dealer:
     def _run_hashes(self, symbols: Sequence) -> np.ndarray:
         codes = np.fromiter(map(crc32, symbols), np.uint64) if self.in_words else np.frombuffer(symbols, np.uint8)
         factors = iter(_FACTORS)
-        return scramble(_sliding(codes.astype(np.uint64), self.anchor, lambda left, right: left * next(factors) + right))
+        return scramble(_sliding(codes.astype(np.uint64), self.anchor, lambda a, b: a * next(factors) + b))
 
     @cached_property
     def _is_frequent(self) -> np.ndarray:
@@ -140,7 +161,27 @@ class Dealer:
         return table
 
 
-def passages_in(parcels: pa.Table) -> Iterator[Passage]:
+class _Copies:
+    """Collects passages, and keeps only the first few places of each. The others become spans in ``surplus``."""
+
+    def __init__(self, keep: int, spare_first_document: bool):
+        self._keep, self._spare_first_document = keep, spare_first_document
+        self._places: dict[bytes, list[tuple]] = defaultdict(list)
+        self.surplus: list[Span] = []
+
+    def add(self, passages: Iterable[Passage]) -> None:
+        for passage in passages:
+            places = self._places[passage.content]
+            insort(places, passage[1:])
+            if len(places) > self._keep and not (self._spare_first_document and places[-1][0] == places[0][0]):
+                doc_id, start, size, *_ = places.pop()
+                self.surplus.append((doc_id, start, start + size))
+
+    def kept(self) -> list[Passage]:
+        return [Passage(content, *place) for content, places in self._places.items() for place in places]
+
+
+def passages_in(parcels: pa.RecordBatch | pa.Table) -> Iterator[Passage]:
     """Unpack a shard's passages, one parcel at a time."""
     for parcel in parcels["passages"].drop_null():
         text, lengths, *facts = unpack(parcel.as_py())
@@ -150,12 +191,6 @@ def passages_in(parcels: pa.Table) -> Iterator[Passage]:
             yield Passage(content, *place)
 
 
-def shard_spans(parcels: pa.Table, found: Iterable[tuple[int, int, int]]) -> pa.Table:
-    """Make a table of ``SPANS`` from those found in a shard and those that arrived settled."""
-    settled = [np.column_stack(unpack(parcel)) for parcel in parcels["settled"].drop_null().to_pylist()]
-    return pa.table(dict(zip(("doc_id", "start", "end"), np.vstack([_merged(list(found)), *settled]).T)))
-
-
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``spans``: the starts and ends of each document's spans in turn, which may overlap, or null."""
     listed = spans.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans"))
@@ -194,11 +229,11 @@ def _packed(passages: list[Passage]) -> bytes:
     return pack(b"".join(contents), *facts, np.array(hashes, np.uint64).astype(np.uint32), level=3)
 
 
-def _merged(spans: list[tuple[int, int, int]]) -> np.ndarray:
-    """Join spans of one document that touch or overlap; return a row for each."""
+def _merged(spans: list[Span]) -> list[np.ndarray]:
+    """Join spans of one document that touch or overlap; return their documents, starts and ends."""
     doc_ids, starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
     doc_ids, document = np.unique(doc_ids, return_inverse=True)
     starts, ends = np.sort(document << 32 | starts), np.sort(document << 32 | ends)
     opens = starts > np.concatenate(([-1], ends[:-1]))
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    return np.column_stack([doc_ids[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF])
+    return [doc_ids[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF]

@@ -16,17 +16,7 @@ from pyspark.sql import DataFrame
 from dayshare.llm.arrays import blocks, expand
 from dayshare.llm.corpus import texts_of
 from dayshare.llm.fm_index import FMIndex
-from dayshare.llm.passages import (
-    RUNS,
-    SPANS,
-    Dealer,
-    Passage,
-    maximal_runs,
-    outside,
-    passages_in,
-    shard_spans,
-    with_spans,
-)
+from dayshare.llm.passages import RUNS, Dealer, Passage, Span, maximal_runs, outside, with_spans
 
 MIN_WORDS = 50
 _ANCHOR_WORDS = 6
@@ -42,19 +32,15 @@ def remove_seen_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-
-    def search_shard(parcels: pa.Table) -> pa.Table:
-        return shard_spans(parcels, _seen_before(list(passages_in(parcels)), min_words))
-
-    texts = texts_of(docs)
-    dealer = Dealer(min_words, min(_ANCHOR_WORDS, (min_words + 1) // 2), in_words=True).fitted(texts)
-    spans = dealer.deal(texts, spare_first_document=True).groupBy("shard").applyInArrow(search_shard, SPANS)
+    texts, anchor = texts_of(docs), min(_ANCHOR_WORDS, (min_words + 1) // 2)
+    dealer = Dealer(min_words, anchor, in_words=True, spare_first_document=True).fitted(texts)
+    spans = dealer.search(dealer.deal(texts), lambda passages, _: _seen_before(passages, min_words))
     schema = "doc_id long, n_words long, removed array<struct<start: long, end: long>>, kept binary"
     cut = with_spans(texts, spans).mapInArrow(_cut, schema)
     return cut.withColumn("kept", cut.kept.cast("string"))
 
 
-def _seen_before(passages: list[Passage], min_words: int) -> Iterator[tuple[int, int, int]]:
+def _seen_before(passages: list[Passage], min_words: int) -> Iterator[Span]:
     """Return document, start and end of the maximal matches of at least ``min_words`` with earlier documents."""
     passages.sort(key=lambda passage: passage.doc_id)
     first = {passage.anchor_hash: passage.doc_id for passage in reversed(passages)}

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from dayshare.llm.arrays import expand, offsets_of, pack, unpack
-from dayshare.llm.passages import Passage
+from dayshare.llm.passages import Passage, Span
 
 
 class Suffix(NamedTuple):
@@ -90,7 +90,7 @@ class SuffixFamily:
             array = self.levels.pop(level).merged(array)
         self.levels[level] = array
 
-    def scan(self, batch: SuffixArray) -> Iterator[tuple[int, int, int]]:
+    def scan(self, batch: SuffixArray) -> Iterator[Span]:
         """Yield document, start and end on both sides of the batch's long matches, with itself or a level.
 
         The batch and each level are walked in suffix order, side by side. Only suffixes that begin
@@ -112,7 +112,7 @@ class SuffixFamily:
             yield from _long_matches(sorted(suffixes), self.min_length)
 
 
-def _long_matches(suffixes: list[Suffix], min_length: int) -> Iterator[tuple[int, int, int]]:
+def _long_matches(suffixes: list[Suffix], min_length: int) -> Iterator[Span]:
     """Find how far each of some sorted suffixes matches another, ahead and behind, without trying all pairs.
 
     The suffixes that agree on ``depth`` bytes ahead form an interval. Within it, the one that agrees

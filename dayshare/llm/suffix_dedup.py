@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayshare.llm.arrays import blocks
-from dayshare.llm.corpus import one_per_id, texts_of, utf8
-from dayshare.llm.passages import RUNS, SPANS, Dealer, maximal_runs, outside, passages_in, shard_spans, with_spans
+from dayshare.llm.corpus import by_shards, one_per_id, texts_of, utf8
+from dayshare.llm.passages import RUNS, Dealer, Passage, Span, maximal_runs, outside, passages_in, with_spans
 from dayshare.llm.suffix_arrays import SuffixArray, SuffixFamily
 from dayshare.sources import files
 from dayshare.sources.tables import small_frame
 
 MIN_LENGTH = 400
 _ANCHOR_BYTES = 16
-_LEVELS = "shard long, level binary"
-_DEALER = "window int, anchor int, in_words boolean, shards long, frequent binary"
+_LEVELS = "shard int, stored binary"
+_DEALER = "window int, anchor int, in_words boolean, spare_first_document boolean, shards long, frequent binary"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -102,24 +102,20 @@ class RepeatIndex:
         """
         min_length, anchor = self.dealer.window, self.dealer.anchor
 
-        def opened(stored: pa.Table, parcels: pa.Table) -> tuple[SuffixFamily, Iterator[SuffixArray]]:
-            family = SuffixFamily(min_length, anchor, map(SuffixArray.from_bytes, stored["level"].to_pylist()))
-            return family, map(SuffixArray.of, batched(passages_in(parcels), batch_size))
-
-        def find(stored: pa.Table, parcels: pa.Table) -> pa.Table:
-            (family, batches), found = opened(stored, parcels), []
-            for batch in batches:
-                found += family.scan(batch)
+        def find(passages: list[Passage], levels: list[bytes]) -> Iterator[Span]:
+            family = SuffixFamily(min_length, anchor, map(SuffixArray.from_bytes, levels))
+            in_order = sorted(passages, key=lambda passage: passage.doc_id)
+            for batch in map(SuffixArray.of, batched(in_order, batch_size)):
+                yield from family.scan(batch)
                 family.insert(batch)
-            return shard_spans(parcels, found)
 
-        def grow(key: tuple, stored: pa.Table, parcels: pa.Table) -> pa.Table:
-            family, batches = opened(stored, parcels)
-            for batch in batches:
+        def grow(key: tuple, rows: pa.Table) -> pa.Table:
+            levels = map(SuffixArray.from_bytes, rows["stored"].drop_null().to_pylist())
+            family = SuffixFamily(min_length, anchor, levels)
+            for batch in map(SuffixArray.of, batched(passages_in(rows), batch_size)):
                 family.insert(batch)
-            levels = pa.array([level.to_bytes() for level in family.levels.values()], pa.binary())
-            return pa.table({"shard": pa.repeat(key[0], len(levels)), "level": levels})
+            stored = pa.array([level.to_bytes() for level in family.levels.values()], pa.binary())
+            return pa.table({"shard": pa.repeat(key[0], len(stored)), "stored": stored})
 
-        parcels = self.dealer.deal(texts, spare_first_document=False)
-        shards = self.levels.groupBy("shard").cogroup(parcels.groupBy("shard"))
-        return shards.applyInArrow(find, SPANS), replace(self, levels=shards.applyInArrow(grow, _LEVELS))
+        rows = self.dealer.deal(texts).unionByName(self.levels, allowMissingColumns=True)
+        return self.dealer.search(rows, find), replace(self, levels=by_shards(rows).applyInArrow(grow, _LEVELS))
