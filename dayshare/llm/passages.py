@@ -11,6 +11,7 @@ into their shard. And runs that a sample shows to be frequent rank last as ancho
 reaches out of a common passage is dealt by its own, rarer part. Neither affects which repeats are found.
 """
 
+import struct
 from bisect import insort
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -39,6 +40,10 @@ _SYMBOLS_AT_ONCE = 1 << 18
 _FACTORS = scramble(np.arange(32)) | 1
 _PARCELS = pa.schema({"shard": pa.int32(), "passages": pa.binary(), "settled": pa.binary()})
 
+# With very many shards, parcels hold too few passages to be worth compressing. Each passage then has a plain header.
+_WORTH_COMPRESSING = 6
+_PLAIN, _HEADER = b"\0", "<IqIIII"
+
 # How many copies of a passage a block sends, and how many a shard searches.
 _COPIES_SENT = 2
 _COPIES_SEARCHED = 16
@@ -183,12 +188,9 @@ class _Copies:
 
 def passages_in(parcels: pa.RecordBatch | pa.Table) -> Iterator[Passage]:
     """Unpack a shard's passages, one parcel at a time."""
-    for parcel in parcels["passages"].drop_null():
-        text, lengths, *facts = unpack(parcel.as_py())
-        content, bounds = b"", offsets_of(lengths).tolist()
-        for begin, end, *place in zip(bounds, bounds[1:], *(column.tolist() for column in facts)):
-            content = text[begin:end] or content
-            yield Passage(content, *place)
+    for value in parcels["passages"].drop_null():
+        parcel = value.as_py()
+        yield from _plain_passages(parcel) if parcel.startswith(_PLAIN) else _compressed_passages(parcel)
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -224,9 +226,28 @@ def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
 def _packed(passages: list[Passage]) -> bytes:
     """Pack passages. A content equal to the one before is left empty, and half a hash suffices within a shard."""
     contents, *places, hashes = zip(*passages)
+    places.append([hashed & 0xFFFFFFFF for hashed in hashes])
+    if len(passages) < _WORTH_COMPRESSING:
+        records = (struct.pack(_HEADER, len(text), *place) + text for text, *place in zip(contents, *places))
+        return _PLAIN + b"".join(records)
     contents = [b"" if content == before else content for before, content in zip((b"", *contents), contents)]
-    facts = map(np.array, [list(map(len, contents)), *places])
-    return pack(b"".join(contents), *facts, np.array(hashes, np.uint64).astype(np.uint32), level=3)
+    return pack(b"".join(contents), *np.array([list(map(len, contents)), *places]), level=3)
+
+
+def _plain_passages(parcel: bytes) -> Iterator[Passage]:
+    at = len(_PLAIN)
+    while at < len(parcel):
+        length, *place = struct.unpack_from(_HEADER, parcel, at)
+        at += struct.calcsize(_HEADER) + length
+        yield Passage(parcel[at - length : at], *place)
+
+
+def _compressed_passages(parcel: bytes) -> Iterator[Passage]:
+    text, lengths, *places = unpack(parcel)
+    content, bounds = b"", offsets_of(lengths).tolist()
+    for begin, end, *place in zip(bounds, bounds[1:], *(column.tolist() for column in places)):
+        content = text[begin:end] or content
+        yield Passage(content, *place)
 
 
 def _merged(spans: list[Span]) -> list[np.ndarray]:

@@ -79,7 +79,8 @@ def test_tokens_and_pieces_are_reported_by_their_checksums(spark, sample_dir, su
         for doc_id, text in sorted(supplied.items())
     ]
     numbers = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    pieces = rows_with_columns(queries.mixture_packing(spark, sample_dir), " bigint, ".join([*numbers, "source string"]))
+    columns = " bigint, ".join([*numbers, "source string"])
+    pieces = rows_with_columns(queries.mixture_packing(spark, sample_dir), columns)
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values())) + len(ids)
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(np.array([*ids[piece.doc_id], 0][piece.start :][: piece.length], "<u4"))
