@@ -21,21 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayshare.llm.arrays import by_shard, changes, distinct_rows, offsets_of, pack, scramble, unpack
-from dayshare.llm.corpus import shard_count, texts_of
+from dayshare.llm.arrays import changes, distinct_rows, offsets_of, scramble
+from dayshare.llm.corpus import by_shards, shard_count, texts_of
 from dayshare.llm.elias_fano import NgramTrie
-from dayshare.llm.vocabulary import (
-    MESSAGES,
-    UNKNOWN,
-    Block,
-    Vocabulary,
-    consult,
-    messages,
-    replies,
-    tokenise,
-    unpack_documents,
-    unpack_words,
-)
+from dayshare.llm.messages import MESSAGES, consult, numbers_in, questions, replies
+from dayshare.llm.vocabulary import UNKNOWN, Block, Vocabulary, tokenise, unpack_documents, unpack_words
 from dayshare.sources import files
 from dayshare.sources.tables import small_frame
 from dayshare.sources.workspace import shared_folder
@@ -49,6 +39,9 @@ MAX_CROWDED = 4096
 _PROBABILITIES = np.append(10 ** (-np.arange(255) / 20), 0)
 _WEIGHTS = 10 ** (-np.arange(256) / 200)
 
+# A word's own count reaches the tries in this many steps per decade, well below the error of a probability's code.
+_SCALE_STEPS = 100
+
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -69,46 +62,43 @@ class Layout:
     crowded: np.ndarray
 
     def ask(self, located: pa.Table) -> pa.Table:
-        """Send a block's distinct trigrams to their shards, with their first word's count and their own in training."""
+        """Send a block's distinct trigrams to their shards, with the ``scale`` of their first word and their count."""
         block = Block.of(located)
         places, number, trigrams, homes = self._distinct_trigrams(block)
-        first_counts = block.counts[_previous(block.tokens, block.sizes)[places]]
+        scales = self.scale(block.counts)[_previous(block.tokens, block.sizes)[places]]
         counts = np.bincount(number[np.repeat(block.training > 0, block.sizes)], minlength=len(places))
-        name, parts = located["block"][0].as_py(), []
-        for shard, chosen in homes:
-            first, second, third = trigrams[:, chosen]
-            steps = np.diff(first, prepend=0)
-            parts.append((name, shard, pack(steps, second, third, first_counts[chosen[changes(first)]], counts[chosen])))
-        return messages(parts)
-
-    def build(self, trigrams: np.ndarray, first_counts: np.ndarray, counts: np.ndarray) -> bytes:
+        return questions(located["block"][0].as_py(), homes, [scales, *trigrams, counts], smooth=2)
+
+    def scale(self, counts: np.ndarray) -> np.ndarray:
+        """Quantise what a word's bigram counts are divided by. Neighbouring ids then mostly have the same code."""
+        return np.rint(np.log10(counts + self.prior) * _SCALE_STEPS).astype(np.int64)
+
+    def build(self, trigrams: np.ndarray, scales: np.ndarray, counts: np.ndarray) -> bytes:
         """Smooth and quantise the counts of a shard's distinct trigrams, and return the image of their trie."""
         # Every shard knows each crowded context, through a trigram that is never seen in training.
         first, second, first_count, total = self.crowded
-        stand_ins = np.stack([first, second, np.full_like(first, UNKNOWN), first_count, np.zeros_like(first), total])
-        seen = np.vstack([trigrams, first_counts, counts, np.zeros_like(counts)])[:, counts > 0]
-        rows = np.hstack([seen, stand_ins[:, total > 0]])
+        unseen = np.full_like(first, UNKNOWN)
+        stand_ins = np.stack([first, second, unseen, self.scale(first_count), np.zeros_like(first), total])
+        rows = np.vstack([trigrams, scales, counts, np.zeros_like(counts)])[:, counts > 0]
+        rows = np.hstack([rows, stand_ins[:, total > 0]])
         rows = rows[:, distinct_rows(*rows[:3])[0]]
-        first_counts, counts, known_totals = rows[3:]
+        scales, counts, known_totals = rows[3:]
 
         new = changes(*rows[:2])
         context = np.cumsum(new) - 1
         totals = np.maximum(np.bincount(context, counts), known_totals[new])
-        bigram = self.trust * totals / (first_counts[new] + self.prior)
+        bigram = self.trust * totals / 10 ** (scales[new] / _SCALE_STEPS)
         backoff = 1 - self.trust * totals / (totals + self.prior)
         trigram = self.trust * counts / (totals[context] + self.prior)
         # Each array ends with the value of an absent node, which the index -1 finds.
-        codes = [(np.append(bigram, 0), _PROBABILITIES), (np.append(backoff, 1), _WEIGHTS), (np.append(trigram, 0), _PROBABILITIES)]
-        return NgramTrie.image(rows[:3], [_quantised(values, codebook) for values, codebook in codes])
+        values = np.append(bigram, 0), np.append(backoff, 1), np.append(trigram, 0)
+        return NgramTrie.image(rows[:3], list(map(_quantised, values, (_PROBABILITIES, _WEIGHTS, _PROBABILITIES))))
 
     def score(self, located: pa.Table, answers: pa.Table) -> pa.Table:
         """Interpolate the levels at every token of a block, and sum the logarithms by document."""
         block = Block.of(located)
-        _, number, _, homes = self._distinct_trigrams(block)
-        codes = np.empty((3, number.max() + 1), np.uint8)
-        for (_, chosen), payload in zip(homes, answers.sort_by("shard")["payload"].to_pylist(), strict=True):
-            codes[:, chosen] = unpack(payload)
-        bigram, backoff, trigram = codes[:, number]
+        _, number, *_ = self._distinct_trigrams(block)
+        bigram, backoff, trigram = numbers_in(answers.sort_by("shard"), 3)[1].astype(np.uint8)[:, number]
 
         # The trigram at a token has it in the middle. It predicts the next, as does the next trigram's context.
         counts = block.counts[block.tokens]
@@ -122,10 +112,11 @@ class Layout:
             return np.add.reduceat(values, starts)
 
         sums = map(by_document, [(counts[1:] > 0).astype(np.int64), np.log10(unigram), np.log10(given_two.clip(max=1))])
-        return pa.table([block.doc_ids, block.sizes - 1, *sums], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+        return pa.table([block.doc_ids, block.sizes - 1, *sums], names)
 
     def _distinct_trigrams(self, block: Block) -> tuple:
-        """Return a place of each distinct trigram, each token's trigram, their ids in order, and their shards."""
+        """Order them by shard and ids. Return a place of each, each token's trigram, their ids and their shards."""
         ids, ranks = np.unique(block.ids, return_inverse=True)
         tokens = ranks[block.tokens]
         columns = _previous(tokens, block.sizes), tokens, np.roll(tokens, -1)
@@ -134,7 +125,10 @@ class Layout:
         hashes = _context_hashes(*trigrams[:2])
         spread = pc.is_in(hashes, pa.array(_context_hashes(*self.crowded[:2]))).to_numpy(zero_copy_only=False)
         hashes[spread] += scramble(trigrams[2, spread])
-        return places, number, trigrams, by_shard((hashes >> 32) % self.shards)
+        homes = ((hashes >> 32) % self.shards).astype(np.min_scalar_type(self.shards))
+        order, moved_to = np.argsort(homes, kind="stable"), np.empty_like(places)
+        moved_to[order] = np.arange(len(order))
+        return places[order], moved_to[number], trigrams[:, order], homes[order]
 
 
 @dataclass(frozen=True)
@@ -170,8 +164,8 @@ class LanguageModel:
         token_blocks = tokenise(texts_of(docs).withColumn("training", F.lit(False)))
         layout, folder = self.layout, _mounted_folder(docs.sparkSession)
 
-        def answer(image: bytes | None, questions: pa.Table) -> pa.Table:
-            asked = _Questions(questions)
+        def answer(image: bytes | None, received: pa.Table) -> pa.Table:
+            asked = _Questions(received)
             return asked.answer(image or layout.build(*asked.counted()), folder)
 
         copies = _total_tokens(token_blocks) // (layout.shards * TOKENS_PER_SHARD) + 1
@@ -197,16 +191,16 @@ def train_and_score(
     layout = Layout(*vocabulary.totals(), trust, prior, shard_count(docs, n_tokens, TOKENS_PER_SHARD), crowded)
     folder = _mounted_folder(docs.sparkSession)
 
-    def build(questions: pa.Table) -> pa.Table:
-        return pa.table({"shard": questions["shard"][:1], "payload": [layout.build(*_Questions(questions).counted())]})
+    def build(received: pa.Table) -> pa.Table:
+        return pa.table({"shard": received["shard"][:1], "payload": [layout.build(*_Questions(received).counted())]})
 
-    def build_and_answer(questions: pa.Table) -> pa.Table:
-        asked = _Questions(questions)
+    def build_and_answer(received: pa.Table) -> pa.Table:
+        asked = _Questions(received)
         return asked.answer(layout.build(*asked.counted()), folder)
 
     located = vocabulary.locate(token_blocks)
-    shards = _questions(layout, located).groupBy("shard")
-    model = LanguageModel(layout, vocabulary, shards.applyInArrow(build, "shard long, payload binary"))
+    shards = by_shards(_questions(layout, located))
+    model = LanguageModel(layout, vocabulary, shards.applyInArrow(build, "shard int, payload binary"))
     return _scores(layout, located, shards.applyInArrow(build_and_answer, MESSAGES)), model
 
 
@@ -214,23 +208,20 @@ class _Questions:
     """What the blocks ask of one shard, reduced to the distinct trigrams."""
 
     def __init__(self, table: pa.Table):
-        parts = [
-            np.stack([np.cumsum(steps), second, third, first_counts[np.cumsum(changes(np.cumsum(steps))) - 1], counts])
-            for steps, second, third, first_counts, counts in map(unpack, table["payload"].to_pylist())
-        ]
-        self._table, self._sizes, rows = table, [part.shape[1] for part in parts], np.hstack(parts)
-        places, self._number = distinct_rows(*rows[:3])
-        self._trigrams, self._first_counts = rows[:3, places], rows[3, places]
-        self._counts = np.bincount(self._number, rows[4]).astype(np.int64)
+        self._table, (self._sizes, rows) = table, numbers_in(table, 5, smooth=2)
+        scales, trigrams, counts = rows[0], rows[1:4], rows[4]
+        places, self._number = distinct_rows(*trigrams)
+        self._trigrams, self._scales = trigrams[:, places], scales[places]
+        self._counts = np.bincount(self._number, counts).astype(np.int64)
 
     def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self._trigrams, self._first_counts, self._counts
+        return self._trigrams, self._scales, self._counts
 
     def answer(self, image: bytes, folder: str | None) -> pa.Table:
         trie = NgramTrie(_mapped(image, folder))
         _, context, leaf = trie.find(self._trigrams)
-        codes = (values[nodes][self._number] for values, nodes in zip(trie.values, (context, context, leaf)))
-        return replies(self._table, self._sizes, *codes)
+        codes = [values[nodes][self._number] for values, nodes in zip(trie.values, (context, context, leaf))]
+        return replies(self._table, self._sizes, codes)
 
 
 def _questions(layout: Layout, located: DataFrame) -> DataFrame:
@@ -262,7 +253,7 @@ def _crowded_contexts(token_blocks: DataFrame, vocabulary: Vocabulary, n_tokens:
     def count(batches):
         totals = np.zeros(len(pairs), np.int64)
         for words, keys, training in contexts(batches):
-            first, second = (pc.index_in(pairs[name], words).fill_null(len(words)).to_numpy() for name in ("first", "second"))
+            first, second = (pc.index_in(side, words).fill_null(len(words)).to_numpy() for side in pairs.columns[:2])
             wanted, keys = first.astype(np.int64) << 32 | second, np.sort(keys[training])
             totals += np.searchsorted(keys, wanted, side="right") - np.searchsorted(keys, wanted)
         yield pa.record_batch({"pair": np.arange(len(pairs)), "n": totals})
@@ -291,7 +282,7 @@ def _context_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _quantised(values: np.ndarray, codebook: np.ndarray) -> np.ndarray:
-    """The nearest code on the log scale, in a codebook that falls from one by a constant factor. Zero takes the last."""
+    """The nearest code on the log scale, in a codebook that falls from one by equal factors. Zero takes the last."""
     steps = np.log(np.maximum(values, codebook[-2])) / np.log(codebook[1])
     return np.where(values > 0, np.rint(steps), len(codebook) - 1).astype(np.uint8)
 

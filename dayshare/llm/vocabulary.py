@@ -1,12 +1,11 @@
 """Blocks of tokenised documents, and the sharded vocabulary that counts and numbers their words.
 
-A block lists each of its words once, and asks the words' shards about them in *messages*: rows of
-``block``, ``shard`` and a packed ``payload``. So a frequent word weighs no more than a rare one.
+A block lists each of its words once, so a frequent word weighs no more on its shard than a rare one.
 Words are listed by their hashes and a shard owns a range of those, so the replies, laid end to end,
 are in the order of the list and need not name the words again.
 """
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -18,15 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshare.llm.arrays import blocks, offsets_of, pack, runs, unpack
-from dayshare.llm.corpus import shard_count
+from dayshare.llm.arrays import blocks, pack, unpack
+from dayshare.llm.corpus import by_shards, shard_count
+from dayshare.llm.messages import BETWEEN_WORDS, MESSAGES, consult, numbers_in, questions, replies, words_in
 from dayshare.sources.workspace import materialize
 
-MESSAGES = "block long, shard long, payload binary"
 UNKNOWN = 0
 
-# The marks around a document, and between listed words. They are white space, so no word equals them.
-BEGIN, END, _BETWEEN = b"\t", b" ", b"\n"
+# The marks around a document. They are white space, so no word equals them.
+BEGIN, END = b"\t", b" "
 
 _WORDS_PER_SHARD = 1_000_000
 _OWN_ROW = -1
@@ -45,8 +44,8 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, located: pa.Table) -> "Block":
         """Assemble a block from its rows of ``Vocabulary.locate``."""
-        documents, *answers = located.sort_by("shard")["payload"].to_pylist()
-        return cls(*unpack_documents(documents), *map(np.concatenate, zip(*map(unpack, answers))))
+        located = located.sort_by("shard")
+        return cls(*unpack_documents(located["numbers"][0].as_py()), *numbers_in(located[1:], 2)[1])
 
 
 def tokenise(texts: DataFrame) -> DataFrame:
@@ -81,33 +80,10 @@ def unpack_documents(payload: bytes) -> list[np.ndarray]:
     return [*documents, _most_used_first(uses)[ranks]]
 
 
-def unpack_words(payload: bytes) -> list:
-    """Restore a list of words, and the columns packed with it."""
-    joined, *columns = unpack(payload)
-    return [pc.split_pattern(pa.array([joined or None], pa.binary()), _BETWEEN).flatten(), *columns]
-
-
-def messages(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
-    """Make a table of ``MESSAGES``."""
-    schema = pa.schema({"block": pa.int64(), "shard": pa.int64(), "payload": pa.binary()})
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-
-
-def replies(questions: pa.Table, sizes: list[int], *answers: np.ndarray) -> pa.Table:
-    """Send each block its part of the answers, given how many things each question asked."""
-    payloads = [pack(*part) for part in np.split(np.stack(answers), offsets_of(sizes)[1:-1], axis=1)]
-    return messages(zip(questions["block"].to_pylist(), questions["shard"].to_pylist(), payloads))
-
-
-def consult(stored: DataFrame, questions: DataFrame, answer: Callable, copies: int) -> DataFrame:
-    """Call ``answer`` with each shard's stored payload, or None, and its questions, split among so many tasks."""
-
-    def answer_shard(kept: pa.Table, asked: pa.Table) -> pa.Table:
-        return answer(next(iter(kept["payload"].to_pylist()), None), asked) if len(asked) else messages([])
-
-    stored = stored.select("shard", "payload", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
-    questions = questions.withColumn("copy", F.pmod(F.xxhash64("block"), copies).cast("int"))
-    return stored.groupBy("shard", "copy").cogroup(questions.groupBy("shard", "copy")).applyInArrow(answer_shard, MESSAGES)
+def unpack_words(payload: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Restore a list of words and their counts."""
+    joined, counts = unpack(payload)
+    return pc.split_pattern(pa.array([joined or None], pa.binary()), BETWEEN_WORDS).flatten(), counts
 
 
 @dataclass(frozen=True)
@@ -124,19 +100,19 @@ class Vocabulary:
     def count(cls, token_blocks: DataFrame) -> "Vocabulary":
         """Sum the counts of the blocks that ``tokenise`` stored."""
 
-        def count_shard(questions: pa.Table) -> pa.Table:
-            words, counts = zip(*map(unpack_words, questions["payload"].to_pylist()))
-            table = pa.table({"word": pa.concat_arrays(words), "n": np.concatenate(counts)}).filter(pc.field("n") > 0)
+        def count_shard(asked: pa.Table) -> pa.Table:
+            (_, words), (_, [counts]) = words_in(asked), numbers_in(asked, 1)
+            table = pa.table({"word": words, "n": counts}).filter(counts > 0)
             table = table.group_by("word", use_threads=False).aggregate([("n", "sum")])
             table = table.sort_by([("n_sum", "descending"), ("word", "ascending")])
             real = table.filter(pc.field("word") != BEGIN)["n_sum"].to_numpy()
             payload = _pack_words(table["word"].combine_chunks(), table["n_sum"].to_numpy())
             totals = {"n_words": [len(real)], "n_tokens": [real.sum()]}
-            return pa.table({"shard": questions["shard"][:1], "payload": [payload], **totals})
+            return pa.table({"shard": asked["shard"][:1], "payload": [payload], **totals})
 
         shards = shard_count(token_blocks, token_blocks.agg(F.sum("n_words")).first()[0] or 0, _WORDS_PER_SHARD)
-        schema = "shard long, payload binary, n_words long, n_tokens long"
-        table = _questions(token_blocks, shards, counted=True).groupBy("shard").applyInArrow(count_shard, schema)
+        schema = "shard int, payload binary, n_words long, n_tokens long"
+        table = by_shards(_questions(token_blocks, shards, counted=True)).applyInArrow(count_shard, schema)
         return cls(materialize(table, "vocabulary"), shards)
 
     def totals(self) -> tuple[int, int]:
@@ -148,13 +124,13 @@ class Vocabulary:
         """Bring each block's documents together with the ids and counts of its words; see ``Block.of``."""
         shards = self.shards
 
-        def answer(stored: bytes | None, questions: pa.Table) -> pa.Table:
-            [words] = zip(*map(unpack_words, questions["payload"].to_pylist()))
-            facts = _look_up(stored, pa.concat_arrays(words), questions["shard"][0].as_py(), shards)
-            return replies(questions, list(map(len, words)), *facts)
+        def answer(stored: bytes | None, asked: pa.Table) -> pa.Table:
+            sizes, words = words_in(asked)
+            return replies(asked, sizes, _look_up(stored, words, asked["shard"][0].as_py(), shards))
 
-        own = token_blocks.select("block", F.lit(_OWN_ROW).cast("long").alias("shard"), F.col("documents").alias("payload"))
-        return own.unionByName(consult(self.table, _questions(token_blocks, shards, counted=False), answer, copies)).repartition("block")
+        own = token_blocks.select("block", F.lit(_OWN_ROW).alias("shard"), F.col("documents").alias("numbers"))
+        answers = consult(self.table, _questions(token_blocks, shards, counted=False), answer, copies)
+        return answers.unionByName(own, allowMissingColumns=True).repartition("block")
 
     def entries(self, few_words: Collection[bytes]) -> dict[bytes, tuple[int, int]]:
         """Fetch the id and count of those of a few words that training has seen."""
@@ -176,10 +152,9 @@ def _questions(token_blocks: DataFrame, shards: int, counted: bool) -> DataFrame
     def ask(batches):
         for batch in batches:
             for block, payload in zip(batch["block"].to_pylist(), batch["words"]):
-                columns = unpack_words(payload.as_py())[: 1 + counted]
-                homes = _hashes(columns[0]) * shards >> 32
-                parts = {int(homes[start]): [column[start:end] for column in columns] for start, end in runs(homes)}
-                yield from messages((block, shard, _pack_words(*part)) for shard, part in parts.items()).to_batches()
+                words, counts = unpack_words(payload.as_py())
+                homes = _hashes(words) * shards >> 32
+                yield from questions(block, homes, [counts] if counted else [], words).to_batches()
 
     return token_blocks.select("block", "words").mapInArrow(ask, MESSAGES)
 
@@ -198,5 +173,5 @@ def _look_up(stored: bytes | None, words: pa.Array, shard: int, shards: int) ->
     return np.where(places < 0, UNKNOWN, 1 + shard + places * shards), np.append(counts, 0)[places]
 
 
-def _pack_words(words: pa.Array, *columns: np.ndarray) -> bytes:
-    return pack(pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), _BETWEEN)[0].as_py(), *columns)
+def _pack_words(words: pa.Array, counts: np.ndarray) -> bytes:
+    return pack(pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), BETWEEN_WORDS)[0].as_py(), counts)

@@ -3,11 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dayshare.llm.elias_fano import ABSENT, EliasFano, NgramTrie
 from dayshare.llm.language_model import LanguageModel, train_and_score
+from dayshare.llm.messages import numbers_in, questions, words_in
 from tests.llm import brute_force
 from tests.llm.samples import by_id, documents
 
@@ -34,7 +36,8 @@ class PlainModel:
         def rounded(value: float, steps: int) -> float:
             return value and 10 ** (round(math.log10(value) * steps) / steps)
 
-        given_one = rounded(self.own(v, w), 20) + (1 - self.own(v, ...)) * (self.counts[w] + 1) / self.total
+        bigram = self.trust * self.counts[v, w] / rounded(self.counts[v, ...] + self.prior, 100)
+        given_one = rounded(bigram, 20) + (1 - self.own(v, ...)) * (self.counts[w] + 1) / self.total
         return rounded(self.own(u, v, w), 20) + rounded(1 - self.own(u, v, ...), 200) * given_one
 
     def scores(self, text: str) -> tuple:
@@ -105,3 +108,13 @@ def test_the_trie_finds_exactly_the_prefixes_that_it_holds():
     for order, nodes in enumerate(NgramTrie(NgramTrie.image(held, [])).find(asked), 1):
         number = {prefix: node for node, prefix in enumerate(sorted(set(map(tuple, held[:order].T.tolist()))))}
         assert nodes.tolist() == [number.get(tuple(prefix), ABSENT) for prefix in asked[:order].T.tolist()]
+
+
+def test_long_and_short_messages_read_back_together():
+    chance = np.random.default_rng(0)
+    homes, numbers = np.sort(chance.integers(0, 4, 1005)), chance.integers(0, 2**40, (3, 1005))
+    words = pa.array([f"w{number}".encode() for number in range(1005)])
+    parts = [questions(7, homes[part], numbers[:, part], words[part], 2) for part in (slice(5), slice(5, None))]
+    both = pa.concat_tables(parts)
+    assert both["compressed"].to_pylist() == [False] + [True] * 4
+    assert np.array_equal(numbers_in(both, 3, smooth=2)[1], numbers) and words_in(both)[1] == words
