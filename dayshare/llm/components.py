@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayshare.llm.corpus import look_up
 from dayshare.sources.workspace import materialize
 
 LINKS_PER_TASK = 500_000
@@ -26,10 +27,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         return labels.withColumnRenamed("label", "component")
 
     for renaming in reversed(renamings):
-        joined = renaming.join(labels.toDF("label", "final"), "label", "left")
+        joined = look_up(renaming, labels.toDF("label", "final"), ["label"])
         labels = materialize(joined.select("node", F.coalesce("final", "label").alias("label")), "components")
     smallest = materialize(labels.groupBy("label").agg(F.min("node").alias("component")), "components")
-    return labels.join(smallest, "label").select("node", "component")
+    return look_up(labels, smallest, ["label"]).select("node", "component")
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -49,7 +50,8 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(links: DataFrame, renaming: DataFrame) -> DataFrame:
-    renamed = links.join(renaming.toDF("a", "x"), "a").join(renaming.toDF("b", "y"), "b").where("x != y")
+    half_renamed = materialize(look_up(links, renaming.toDF("a", "x"), ["a"]), "links")
+    renamed = look_up(half_renamed, renaming.toDF("b", "y"), ["b"]).where("x != y")
     return renamed.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 

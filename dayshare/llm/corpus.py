@@ -1,5 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from dayshare.sources.workspace import materialize
 # A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = 1_000_000
 
+# A hot key is cut into pieces of which a task takes about this many, so that they even out.
+PIECES_PER_TASK = 16
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``NAME.parquet``, a file or a folder, with all its columns."""
@@ -45,6 +50,24 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def look_up(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a narrow written table that has one row per key to distinct rows, of which any number may share a key.
+
+    A table that is too large to broadcast is joined through a shuffle. The rows of a hot key are then
+    salted by their hashes, and the key's row is copied for each salt. A hot key fills more than one
+    piece, so the list of them, which is broadcast, has fewer than ``PIECES_PER_TASK`` for each task.
+    """
+    on = list(on)
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), on, how)
+    piece = rows.count() // (PIECES_PER_TASK * shuffle_partitions(rows)) + 1
+    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / piece).alias("salts"))
+    hot, salts = F.broadcast(materialize(sizes.where("salts > 1"), "hot-keys")), F.coalesce("salts", F.lit(1))
+    salted = rows.join(hot, on, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = stored.join(hot, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("salts").join(copied.drop("salts"), [*on, "salt"], how).drop("salt")
+
+
 def having(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with a row of the written table ``keys`` on all its columns."""
     return _filtered(rows, keys, "left_semi")

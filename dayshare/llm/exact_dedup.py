@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayshare.llm.corpus import having, lacking, one_per_id, shard_count
+from dayshare.llm.corpus import having, lacking, look_up, one_per_id, shard_count
 from dayshare.llm.cuckoo import CuckooFilter
 from dayshare.sources import files
 from dayshare.sources.tables import small_frame
@@ -83,10 +83,11 @@ class ContentIndex:
         members = materialize(members, "digests")
         probed = self._updated(members.select("digest").mapInArrow(_at_most_twice, "digest long"), CuckooFilter.admit)
         hits = materialize(probed.select("shard", F.explode("hits").alias("digest")), "hits")
-        suspects = self._keyed(having(texts, materialize(having(members, hits).select("doc_id"), "suspects")))
+        hit = materialize(look_up(members, hits, hits.columns, "left_semi").select("doc_id"), "suspects")
+        suspects = self._keyed(having(texts, hit))
         groups = materialize(_equal_contents(suspects, having(self.contents, hits)), "equal-contents")
 
-        joined, keep_id = members.join(groups, "text_sha256", "left"), F.coalesce("keep_id", "doc_id")
+        joined, keep_id = look_up(members, groups, ["text_sha256"]), F.coalesce("keep_id", "doc_id")
         decisions = joined.select(
             "doc_id",
             keep_id.alias("keep_id"),

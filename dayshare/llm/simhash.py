@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from dayshare.llm.arrays import blocks, changes
 from dayshare.llm.components import connected_components, unite
-from dayshare.llm.corpus import broadcast_if_small, having, lacking, one_per_id, shard_count, texts_of
+from dayshare.llm.corpus import lacking, look_up, one_per_id, shard_count, texts_of
 from dayshare.sources.workspace import materialize
 
 BITS = 64
@@ -45,7 +45,7 @@ def near_duplicate_groups(
     components = connected_components(_links(distinct.drop("copies"), max_distance, trie_size))
     grouped = distinct.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
     grouped = materialize(grouped.select("fingerprint", F.coalesce("component", "node").alias("smallest")), "groups")
-    joined = prints.join(broadcast_if_small(grouped), "fingerprint", "left")
+    joined = look_up(prints, grouped, ["fingerprint"])
     return joined.select("doc_id", "fingerprint", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
@@ -134,8 +134,8 @@ def _tries(distinct: DataFrame, parts: int, trie_size: int) -> DataFrame:
         large = members.groupBy("mask", "shared").count().where(F.col("count") > max(trie_size, 2**parts))
         large = materialize(large.drop("count"), "large-tries")
         masks = large.agg(F.collect_set("mask")).first()[0]
-        dealt.append(lacking(members, large) if masks else members)
-        crowded = having(members, large) if masks else None
+        dealt.append(look_up(members, large, large.columns, "left_anti") if masks else members)
+        crowded = look_up(members, large, large.columns, "left_semi") if masks else None
     return reduce(DataFrame.unionByName, dealt)
 
 
