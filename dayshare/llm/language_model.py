@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayshare.llm.arrays import changes, distinct_rows, offsets_of, scramble
-from dayshare.llm.corpus import by_shards, shard_count, texts_of
+from dayshare.llm.corpus import shard_count, texts_of
 from dayshare.llm.elias_fano import NgramTrie
-from dayshare.llm.messages import MESSAGES, consult, numbers_in, questions, replies
+from dayshare.llm.messages import MESSAGES, Mail, as_one, numbers_in, questions, replies
 from dayshare.llm.vocabulary import UNKNOWN, Block, Vocabulary, tokenise, unpack_documents, unpack_words
 from dayshare.sources import files
 from dayshare.sources.tables import small_frame
-from dayshare.sources.workspace import shared_folder
+from dayshare.sources.workspace import materialize, shared_folder
 
 TOKENS_PER_SHARD = 750_000
 
@@ -162,15 +162,20 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Score other documents, with the columns and rules of ``train_and_score``."""
         token_blocks = tokenise(texts_of(docs).withColumn("training", F.lit(False)))
-        layout, folder = self.layout, _mounted_folder(docs.sparkSession)
+        copies = _total_tokens(token_blocks) // (self.layout.shards * TOKENS_PER_SHARD) + 1
+        located = self.vocabulary.locate(token_blocks, copies)
+        mail = Mail.of(_questions(self.layout, located), token_blocks.count())
+        return _scores(self.layout, located, self.answers(mail, copies))
+
+    def answers(self, mail: Mail, copies: int = 1) -> DataFrame:
+        """Look the trigrams that blocks ask for up in the tries, with at least so many tasks for each shard."""
+        layout, folder = self.layout, _mounted_folder(self.tries.sparkSession)
 
         def answer(image: bytes | None, received: pa.Table) -> pa.Table:
             asked = _Questions(received)
             return asked.answer(image or layout.build(*asked.counted()), folder)
 
-        copies = _total_tokens(token_blocks) // (layout.shards * TOKENS_PER_SHARD) + 1
-        located = self.vocabulary.locate(token_blocks, copies)
-        return _scores(layout, located, consult(self.tries, _questions(layout, located), answer, copies))
+        return mail.answered(self.tries, answer, copies)
 
 
 def train_and_score(
@@ -181,7 +186,7 @@ def train_and_score(
     The scores are ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` (the unigram
     level's log10 probability) and ``score`` (the whole model's). A null, empty or blank text is its
     end mark alone. Without training text, every token is unknown and has the probability one.
-    Repeated ids count once and null ids are left out. The model's tries are built again if it is used.
+    Repeated ids count once and null ids are left out. The model's tries may be built again if it is used.
     """
     if not 0 < trust <= 0.9 or prior <= 0:
         raise ValueError("trust must be above 0 and at most 0.9, and prior must be positive")
@@ -191,6 +196,10 @@ def train_and_score(
     layout = Layout(*vocabulary.totals(), trust, prior, shard_count(docs, n_tokens, TOKENS_PER_SHARD), crowded)
     folder = _mounted_folder(docs.sparkSession)
 
+    def combine(received: pa.Table) -> pa.Table:
+        trigrams, scales, counts = _Questions(received).counted()
+        return as_one(received, [scales, *trigrams, counts], smooth=2)
+
     def build(received: pa.Table) -> pa.Table:
         return pa.table({"shard": received["shard"][:1], "payload": [layout.build(*_Questions(received).counted())]})
 
@@ -199,9 +208,14 @@ def train_and_score(
         return asked.answer(layout.build(*asked.counted()), folder)
 
     located = vocabulary.locate(token_blocks)
-    shards = by_shards(_questions(layout, located))
+    mail = Mail.of(_questions(layout, located), token_blocks.count())
+    shards = mail.gathered(combine)
     model = LanguageModel(layout, vocabulary, shards.applyInArrow(build, "shard int, payload binary"))
-    return _scores(layout, located, shards.applyInArrow(build_and_answer, MESSAGES)), model
+    if mail.busy is None:
+        # The task that builds a trie holds all questions to it, and answers them without another shuffle.
+        return _scores(layout, located, shards.applyInArrow(build_and_answer, MESSAGES)), model
+    model = replace(model, tries=materialize(model.tries, "tries"))
+    return _scores(layout, located, model.answers(mail)), model
 
 
 class _Questions:

@@ -5,19 +5,25 @@ one. With very many shards they become too short for that to pay, and are plain
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dayshare.llm.arrays import binary_array, flatten, offsets_of, pack, unpack
+from dayshare.llm.corpus import by_shards, look_up
+from dayshare.sources.workspace import materialize
 
 MESSAGES = "block long, shard int, compressed boolean, numbers binary, words binary"
 BETWEEN_WORDS = b"\n"
 
+# A shard that gets more messages than this is busy, and is served by several tasks.
+MESSAGES_PER_TASK = 1 << 20
+
 _WORTH_COMPRESSING = 64
 
 
@@ -38,6 +44,12 @@ def replies(asked: pa.Table, sizes: np.ndarray, numbers: Sequence[np.ndarray]) -
     return pa.table({"block": asked["block"], "shard": asked["shard"]} | _contents(sizes, numbers, None, 0))
 
 
+def as_one(asked: pa.Table, numbers: Sequence[np.ndarray], words: pa.Array | None = None, smooth: int = 0) -> pa.Table:
+    """Put entries into one message that stands for these questions to one shard."""
+    homes = np.full(len(numbers[0]), asked["shard"][0].as_py())
+    return questions(asked["block"][0].as_py(), homes, numbers, words, smooth)
+
+
 def numbers_in(messages: pa.Table, count: int, smooth: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Return the size of each message, and ``count`` arrays with the numbers of all their entries."""
 
@@ -56,17 +68,55 @@ def words_in(messages: pa.Table) -> tuple[np.ndarray, pa.Array]:
     return words.value_lengths().to_numpy(), words.flatten()
 
 
-def consult(stored: DataFrame, asked: DataFrame, answer: Callable, copies: int) -> DataFrame:
-    """Call ``answer`` with each shard's stored ``payload``, or None, and its questions, split among so many tasks."""
+@dataclass(frozen=True)
+class Mail:
+    """Questions on their way to the shards.
 
-    def answer_shard(kept: pa.Table, received: pa.Table) -> pa.Table:
-        if not len(received):
-            return received.drop_columns("copy")
-        return answer(next(iter(kept["payload"].to_pylist()), None), received)
+    Every block asks for the most frequent words and trigrams, so their shards get more messages the
+    larger the corpus is. ``busy`` lists those shards with their ``tasks``; it is None if there can be none.
+    """
 
-    stored = stored.select("shard", "payload", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
-    asked = asked.withColumn("copy", F.pmod(F.xxhash64("block"), copies).cast("int"))
-    return stored.groupBy("shard", "copy").cogroup(asked.groupBy("shard", "copy")).applyInArrow(answer_shard, MESSAGES)
+    asked: DataFrame
+    busy: DataFrame | None
+
+    @classmethod
+    def of(cls, asked: DataFrame, n_blocks: int) -> "Mail":
+        """Count each shard's messages, unless the blocks, which send it one each at most, are too few to matter."""
+        if n_blocks <= MESSAGES_PER_TASK:
+            return cls(asked, None)
+        asked = materialize(asked, "questions")
+        tasks = asked.groupBy("shard").agg(F.ceil(F.count("*") / MESSAGES_PER_TASK).cast("int").alias("tasks"))
+        return cls(asked, materialize(tasks.where("tasks > 1"), "busy-shards"))
+
+    def gathered(self, combine: Callable[[pa.Table], pa.Table]) -> GroupedData:
+        """Group the questions by shard, after ``combine`` has made one of each task's share of a busy shard's."""
+        if self.busy is None:
+            return by_shards(self.asked)
+        asked = self._with_tasks(self.asked, 1)
+        combined = _by_task(asked.where("tasks > 1")).applyInArrow(combine, MESSAGES)
+        return by_shards(combined.unionByName(asked.where("tasks = 1").drop("tasks")))
+
+    def answered(self, stored: DataFrame, answer: Callable, copies: int = 1) -> DataFrame:
+        """Call ``answer`` with a shard's ``payload``, or None, and its questions, in ``copies`` tasks or more."""
+
+        def answer_shard(kept: pa.Table, received: pa.Table) -> pa.Table:
+            if not len(received):
+                return received.drop_columns("copy")
+            return answer(next(iter(kept["payload"].to_pylist()), None), received)
+
+        each_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("copy")
+        stored = self._with_tasks(stored, copies).select("shard", "payload", each_task).groupBy("shard", "copy")
+        return stored.cogroup(_by_task(self._with_tasks(self.asked, copies))).applyInArrow(answer_shard, MESSAGES)
+
+    def _with_tasks(self, rows: DataFrame, at_least: int) -> DataFrame:
+        if self.busy is None:
+            return rows.withColumn("tasks", F.lit(at_least))
+        return look_up(rows, self.busy, ["shard"]).withColumn("tasks", F.greatest("tasks", F.lit(at_least)))
+
+
+def _by_task(asked: DataFrame) -> GroupedData:
+    copy = F.pmod(F.xxhash64("block"), F.col("tasks")).cast("int")
+    return asked.withColumn("copy", copy).drop("tasks").groupBy("shard", "copy")
 
 
 def _contents(sizes: np.ndarray, numbers: Sequence[np.ndarray], words: pa.Array | None, smooth: int) -> dict:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshare.llm.arrays import blocks, pack, unpack
-from dayshare.llm.corpus import by_shards, shard_count
-from dayshare.llm.messages import BETWEEN_WORDS, MESSAGES, consult, numbers_in, questions, replies, words_in
+from dayshare.llm.corpus import shard_count
+from dayshare.llm.messages import BETWEEN_WORDS, MESSAGES, Mail, as_one, numbers_in, questions, replies, words_in
 from dayshare.sources.workspace import materialize
 
 UNKNOWN = 0
@@ -100,10 +100,12 @@ class Vocabulary:
     def count(cls, token_blocks: DataFrame) -> "Vocabulary":
         """Sum the counts of the blocks that ``tokenise`` stored."""
 
+        def combine(asked: pa.Table) -> pa.Table:
+            table = _summed(asked)
+            return as_one(asked, [table["n_sum"].to_numpy()], table["word"].combine_chunks())
+
         def count_shard(asked: pa.Table) -> pa.Table:
-            (_, words), (_, [counts]) = words_in(asked), numbers_in(asked, 1)
-            table = pa.table({"word": words, "n": counts}).filter(counts > 0)
-            table = table.group_by("word", use_threads=False).aggregate([("n", "sum")])
+            table = _summed(asked).filter(pc.field("n_sum") > 0)
             table = table.sort_by([("n_sum", "descending"), ("word", "ascending")])
             real = table.filter(pc.field("word") != BEGIN)["n_sum"].to_numpy()
             payload = _pack_words(table["word"].combine_chunks(), table["n_sum"].to_numpy())
@@ -112,7 +114,7 @@ class Vocabulary:
 
         shards = shard_count(token_blocks, token_blocks.agg(F.sum("n_words")).first()[0] or 0, _WORDS_PER_SHARD)
         schema = "shard int, payload binary, n_words long, n_tokens long"
-        table = by_shards(_questions(token_blocks, shards, counted=True)).applyInArrow(count_shard, schema)
+        table = _questions(token_blocks, shards, counted=True).gathered(combine).applyInArrow(count_shard, schema)
         return cls(materialize(table, "vocabulary"), shards)
 
     def totals(self) -> tuple[int, int]:
@@ -129,7 +131,7 @@ class Vocabulary:
             return replies(asked, sizes, _look_up(stored, words, asked["shard"][0].as_py(), shards))
 
         own = token_blocks.select("block", F.lit(_OWN_ROW).alias("shard"), F.col("documents").alias("numbers"))
-        answers = consult(self.table, _questions(token_blocks, shards, counted=False), answer, copies)
+        answers = _questions(token_blocks, shards, counted=False).answered(self.table, answer, copies)
         return answers.unionByName(own, allowMissingColumns=True).repartition("block")
 
     def entries(self, few_words: Collection[bytes]) -> dict[bytes, tuple[int, int]]:
@@ -146,7 +148,7 @@ class Vocabulary:
         return {bytes(word): (number, count) for word, number, count in found.collect()}
 
 
-def _questions(token_blocks: DataFrame, shards: int, counted: bool) -> DataFrame:
+def _questions(token_blocks: DataFrame, shards: int, counted: bool) -> Mail:
     """Send each word to its shard, with or without its count in the block's training documents."""
 
     def ask(batches):
@@ -156,7 +158,13 @@ def _questions(token_blocks: DataFrame, shards: int, counted: bool) -> DataFrame
                 homes = _hashes(words) * shards >> 32
                 yield from questions(block, homes, [counts] if counted else [], words).to_batches()
 
-    return token_blocks.select("block", "words").mapInArrow(ask, MESSAGES)
+    return Mail.of(token_blocks.select("block", "words").mapInArrow(ask, MESSAGES), token_blocks.count())
+
+
+def _summed(asked: pa.Table) -> pa.Table:
+    """Each distinct ``word`` of some messages, with the total of its counts in ``n_sum``."""
+    (_, words), (_, [counts]) = words_in(asked), numbers_in(asked, 1)
+    return pa.table({"word": words, "n": counts}).group_by("word", use_threads=False).aggregate([("n", "sum")])
 
 
 def _hashes(words: pa.Array) -> np.ndarray:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dayshare.llm import messages
 from dayshare.llm.elias_fano import ABSENT, EliasFano, NgramTrie
 from dayshare.llm.language_model import LanguageModel, train_and_score
 from dayshare.llm.messages import numbers_in, questions, words_in
@@ -65,6 +66,13 @@ def test_scores_equal_brute_force_and_a_stored_model_scores_new_text(spark, docs
     check(LanguageModel.load(spark, str(tmp_path / "model")).score(documents(spark, new)), new, plain)
 
 
+def test_splitting_busy_shards_changes_no_score(docs, texts, monkeypatch):
+    monkeypatch.setattr(messages, "MESSAGES_PER_TASK", 2)
+    scores, model = train_and_score(docs, F.col("doc_id") % 5 != 0)
+    assert all("/tries-" in path for path in model.tries.inputFiles())
+    check(scores, texts, PlainModel([text for doc_id, text in texts.items() if doc_id % 5]))
+
+
 def test_the_probabilities_after_a_context_sum_to_one(texts):
     plain = PlainModel([text[:2000] for text in texts.values()])
     known = [key for key in plain.counts if isinstance(key, str)]
