@@ -105,8 +105,9 @@ class Dealer:
                     {"shard": shard, "passages": _packed([sent[index] for index in chosen.tolist()])}
                     for shard, chosen in by_shard(shards % self.shards)
                 ]
-                spans = pack(*_merged(copies.surplus))
-                parcels.append({"shard": crc32(spans) % self.shards, "settled": spans})
+                if copies.surplus:
+                    spans = pack(*_merged(copies.surplus))
+                    parcels.append({"shard": crc32(spans) % self.shards, "settled": spans})
                 yield pa.RecordBatch.from_pylist(parcels, _PARCELS)
 
         # Which copies are sent depends on the blocks, so a task that runs again must form the same ones.
