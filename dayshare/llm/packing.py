@@ -48,7 +48,7 @@ def pack_documents(
         grain: A queue sends multiples of this many tokens. A larger grain keeps longer stretches of
             a document together, and lets a window stray from the shares by that much.
         max_queues: This many of the largest sources get their own queue, as named ones always do.
-            All others share one, with the documents whose ``source`` is null.
+            All others share one, with the documents whose ``source`` is null or absent.
 
     A null or empty text is the one token ``end_id``. Repeated ids count once and null ids are left out.
     """
@@ -172,7 +172,8 @@ def _tokenised(docs: DataFrame, tokenizer: Tokenizer, end_id: int, stored: np.dt
             columns = [block["doc_id"], block["source"], np.diff(bounds), binary_array(ids, bounds)]
             yield pa.record_batch(columns, ["doc_id", "source", "doc_tokens", "ids"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), utf8("text").alias("text"))
+    source = F.col("source") if "source" in map(str.lower, docs.columns) else F.lit(None)
+    texts = docs.select(F.col("doc_id").cast("long"), source.cast("string").alias("source"), utf8("text").alias("text"))
     return texts.mapInArrow(encode_blocks, "doc_id long, source string, doc_tokens long, ids binary")
 
 

@@ -85,6 +85,11 @@ def test_no_documents_give_no_pieces(no_docs, tokenizer):
     assert pack_documents(no_docs, tokenizer).count() == 0
 
 
+def test_documents_without_a_source_column_share_one_queue(spark, tokenizer):
+    pieces = pack_documents(documents(spark, {0: "x", 1: None}).drop("source"), tokenizer).collect()
+    assert sorted((piece.doc_id, piece.source, piece.length) for piece in pieces) == [(0, None, 2), (1, None, 1)]
+
+
 def test_shares_must_leave_room_for_the_other_sources(spark, tokenizer):
     with pytest.raises(ValueError, match="no room"):
         pack_documents(documents(spark, {0: "x", 1: "y"}), tokenizer, shares={"hot": 1.0})
