@@ -60,7 +60,9 @@ def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if bound * width >= 1 << 63:
             values, key = np.unique(key, return_inverse=True)
             bound = len(values)
-        key, bound = key * width + column, bound * width
+        key *= width
+        key += column
+        bound *= width
     order = np.argsort(key)
     first = changes(key[order])
     key[order] = np.cumsum(first) - 1

@@ -9,6 +9,9 @@ from dayshare.llm.arrays import changes, offsets_of
 
 ABSENT = -1
 
+# A search makes dozens of passes over its n-grams. This many stay in the processor's cache meanwhile.
+_NGRAMS_AT_ONCE = 1 << 14
+
 # For each byte, the places of its set bits, lowest first.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
 
@@ -53,11 +56,10 @@ class EliasFano:
         low = np.where(bucket > 0, self._select(0, np.maximum(bucket - 1, 0)) - bucket + 1, 0)
         end = self._select(0, bucket) - bucket
         low[targets > self.largest] = self.size
-        high, looking = end.copy(), np.arange(len(targets))
-        while len(looking := looking[low[looking] < high[looking]]):
-            middle = low[looking] + high[looking] >> 1
-            below = self._low(middle) < wanted[looking]
-            low[looking[below]], high[looking[~below]] = middle[below] + 1, middle[~below]
+        for bit in reversed(range(int((end - low).max(initial=0)).bit_length())):
+            looking = np.flatnonzero(end - low >= 1 << bit)
+            passed = low[looking]
+            low[looking] = passed + (1 << bit) * (self._low(passed + (1 << bit) - 1) < wanted[looking])
         return low, (low < end) & (self._low(low) == wanted)
 
     def _low(self, indexes: np.ndarray) -> np.ndarray:
@@ -125,6 +127,10 @@ class NgramTrie:
 
     def find(self, ngrams: np.ndarray) -> list[np.ndarray]:
         """For n-grams as columns, return each level's node on their path, or ``ABSENT``. Sorted ones share steps."""
+        parts = np.array_split(ngrams, ngrams.shape[1] // _NGRAMS_AT_ONCE + 1, axis=1)
+        return list(map(np.concatenate, zip(*map(self._descend, parts))))
+
+    def _descend(self, ngrams: np.ndarray) -> list[np.ndarray]:
         path = [np.zeros(ngrams.shape[1], np.int64)]
         for level, ids in zip(self._levels, ngrams):
             new = changes(path[-1], ids)

@@ -64,8 +64,9 @@ class Layout:
     def ask(self, located: pa.Table) -> pa.Table:
         """Send a block's distinct trigrams to their shards, with the ``scale`` of their first word and their count."""
         block = Block.of(located)
-        places, number, trigrams, homes = self._distinct_trigrams(block)
-        scales = self.scale(block.counts)[_previous(block.tokens, block.sizes)[places]]
+        places, number, homes = self._distinct_trigrams(block)
+        words = [column[places] for column in _trigrams(block.tokens, block.sizes)]
+        scales, trigrams = self.scale(block.counts)[words[0]], map(block.ids.take, words)
         counts = np.bincount(number[np.repeat(block.training > 0, block.sizes)], minlength=len(places))
         return questions(located["block"][0].as_py(), homes, [scales, *trigrams, counts], smooth=2)
 
@@ -79,9 +80,9 @@ class Layout:
         first, second, first_count, total = self.crowded
         unseen = np.full_like(first, UNKNOWN)
         stand_ins = np.stack([first, second, unseen, self.scale(first_count), np.zeros_like(first), total])
-        rows = np.vstack([trigrams, scales, counts, np.zeros_like(counts)])[:, counts > 0]
+        rows = np.vstack([trigrams, scales, counts, np.zeros_like(counts)]).compress(counts > 0, axis=1)
         rows = np.hstack([rows, stand_ins[:, total > 0]])
-        rows = rows[:, distinct_rows(*rows[:3])[0]]
+        rows = rows.take(distinct_rows(*rows[:3])[0], axis=1)
         scales, counts, known_totals = rows[3:]
 
         new = changes(*rows[:2])
@@ -97,8 +98,8 @@ class Layout:
     def score(self, located: pa.Table, answers: pa.Table) -> pa.Table:
         """Interpolate the levels at every token of a block, and sum the logarithms by document."""
         block = Block.of(located)
-        _, number, *_ = self._distinct_trigrams(block)
-        bigram, backoff, trigram = numbers_in(answers.sort_by("shard"), 3)[1].astype(np.uint8)[:, number]
+        _, number, _ = self._distinct_trigrams(block)
+        bigram, backoff, trigram = numbers_in(answers.sort_by("shard"), 3)[1].astype(np.uint8).take(number, axis=1)
 
         # The trigram at a token has it in the middle. It predicts the next, as does the next trigram's context.
         counts = block.counts[block.tokens]
@@ -116,19 +117,17 @@ class Layout:
         return pa.table([block.doc_ids, block.sizes - 1, *sums], names)
 
     def _distinct_trigrams(self, block: Block) -> tuple:
-        """Order them by shard and ids. Return a place of each, each token's trigram, their ids and their shards."""
+        """Order them by shard and ids. Return a place of each, each token's trigram, and their shards."""
         ids, ranks = np.unique(block.ids, return_inverse=True)
-        tokens = ranks[block.tokens]
-        columns = _previous(tokens, block.sizes), tokens, np.roll(tokens, -1)
-        places, number = distinct_rows(*columns)
-        trigrams = np.stack([ids[column[places]] for column in columns])
-        hashes = _context_hashes(*trigrams[:2])
+        first, second, third = _trigrams(ranks.astype(np.int32)[block.tokens], block.sizes)
+        places, number = distinct_rows(first, second, third)
+        hashes = _context_hashes(ids.take(first[places]), ids.take(second[places]))
         spread = pc.is_in(hashes, pa.array(_context_hashes(*self.crowded[:2]))).to_numpy(zero_copy_only=False)
-        hashes[spread] += scramble(trigrams[2, spread])
+        hashes[spread] += scramble(ids.take(third[places[spread]]))
         homes = ((hashes >> 32) % self.shards).astype(np.min_scalar_type(self.shards))
         order, moved_to = np.argsort(homes, kind="stable"), np.empty_like(places)
         moved_to[order] = np.arange(len(order))
-        return places[order], moved_to[number], trigrams[:, order], homes[order]
+        return places[order], moved_to[number], homes[order]
 
 
 @dataclass(frozen=True)
@@ -225,7 +224,7 @@ class _Questions:
         self._table, (self._sizes, rows) = table, numbers_in(table, 5, smooth=2)
         scales, trigrams, counts = rows[0], rows[1:4], rows[4]
         places, self._number = distinct_rows(*trigrams)
-        self._trigrams, self._scales = trigrams[:, places], scales[places]
+        self._trigrams, self._scales = trigrams.take(places, axis=1), scales[places]
         self._counts = np.bincount(self._number, counts).astype(np.int64)
 
     def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -284,6 +283,10 @@ def _crowded_contexts(token_blocks: DataFrame, vocabulary: Vocabulary, n_tokens:
     return np.array(sorted(columns), np.int64).reshape(-1, 4).T
 
 
+def _trigrams(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return _previous(tokens, sizes), tokens, np.roll(tokens, -1)
+
+
 def _previous(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The token before each one; before a begin mark, another begin mark."""
     previous, starts = np.roll(tokens, 1), offsets_of(sizes)[:-1]

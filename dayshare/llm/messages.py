@@ -52,19 +52,25 @@ def as_one(asked: pa.Table, numbers: Sequence[np.ndarray], words: pa.Array | Non
 
 def numbers_in(messages: pa.Table, count: int, smooth: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Return the size of each message, and ``count`` arrays with the numbers of all their entries."""
+    values, compressed = messages["numbers"].combine_chunks(), messages["compressed"].to_numpy()
+    plain, offsets = flatten(values.filter(~compressed))
+    unpacked = list(map(unpack, values.filter(compressed).to_pylist()))
+    sizes = np.empty(len(messages), np.int64)
+    sizes[~compressed], sizes[compressed] = np.diff(offsets) // (8 * count), [len(columns[0]) for columns in unpacked]
 
-    def restored(packed: bytes) -> bytes:
-        columns = unpack(packed)
-        columns[:smooth] = [np.cumsum(steps >> 1 ^ -(steps & 1)) for steps in columns[:smooth]]
-        return np.column_stack(columns).tobytes()
-
-    data, offsets = flatten(_plain(messages, "numbers", restored))
-    return np.diff(offsets) // (8 * count), data.view("<i8").reshape(-1, count).T
+    numbers = np.empty((count, sizes.sum()), np.int64)
+    numbers[:, np.repeat(~compressed, sizes)] = plain.view("<i8").reshape(-1, count).T
+    for start, columns in zip(offsets_of(sizes)[:-1][compressed].tolist(), unpacked):
+        for row, column in zip(numbers, [*map(_from_steps, columns[:smooth]), *columns[smooth:]]):
+            row[start : start + len(column)] = column
+    return sizes, numbers
 
 
 def words_in(messages: pa.Table) -> tuple[np.ndarray, pa.Array]:
     """Return the size of each message, and the words of all their entries."""
-    words = pc.split_pattern(_plain(messages, "words", zstandard.decompress), BETWEEN_WORDS)
+    values, compressed = messages["words"].combine_chunks(), messages["compressed"].combine_chunks()
+    restored = pa.array(map(zstandard.decompress, values.filter(compressed).to_pylist()), pa.binary())
+    words = pc.split_pattern(pc.replace_with_mask(values, compressed, restored), BETWEEN_WORDS)
     return words.value_lengths().to_numpy(), words.flatten()
 
 
@@ -140,7 +146,5 @@ def _steps(values: np.ndarray) -> np.ndarray:
     return steps << 1 ^ steps >> 63
 
 
-def _plain(messages: pa.Table, column: str, restore: Callable[[bytes], bytes]) -> pa.Array:
-    values, compressed = messages[column].combine_chunks(), messages["compressed"].combine_chunks()
-    restored = pa.array(map(restore, values.filter(compressed).to_pylist()), pa.binary())
-    return pc.replace_with_mask(values, compressed, restored)
+def _from_steps(steps: np.ndarray) -> np.ndarray:
+    return np.cumsum(steps >> 1 ^ -(steps & 1))

@@ -7,7 +7,6 @@ are in the order of the list and need not name the words again.
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 from zlib import crc32
 
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshare.llm.arrays import blocks, pack, unpack
+from dayshare.llm.arrays import blocks, offsets_of, pack, unpack
 from dayshare.llm.corpus import shard_count
 from dayshare.llm.messages import BETWEEN_WORDS, MESSAGES, Mail, as_one, numbers_in, questions, replies, words_in
 from dayshare.sources.workspace import materialize
@@ -53,12 +52,10 @@ def tokenise(texts: DataFrame) -> DataFrame:
 
     def make_blocks(batches):
         for block in blocks(batches, "text"):
-            documents = [[BEGIN, *text.lower().split(), END] for text in block["text"].to_pylist()]
-            sizes, training = np.array(list(map(len, documents))), block["training"].to_numpy(zero_copy_only=False)
-            coded = pa.array(list(chain.from_iterable(documents)), pa.binary()).dictionary_encode()
-            del documents
-            listed = np.argsort(_hashes(coded.dictionary), kind="stable")
-            tokens = np.argsort(listed)[coded.indices]
+            words, codes, sizes = _coded(block["text"])
+            training = block["training"].to_numpy(zero_copy_only=False)
+            listed = np.argsort(_hashes(words), kind="stable")
+            tokens = np.argsort(listed)[codes]
             uses, counts = np.bincount(tokens), np.bincount(tokens[np.repeat(training, sizes)], minlength=len(listed))
             ranks = np.argsort(_most_used_first(uses))[tokens]
             row = {
@@ -66,7 +63,7 @@ def tokenise(texts: DataFrame) -> DataFrame:
                 "n_tokens": len(tokens),
                 "n_words": len(listed),
                 "documents": pack(block["doc_id"].to_numpy(), training, sizes, ranks, uses),
-                "words": _pack_words(coded.dictionary.take(listed), counts),
+                "words": _pack_words(words.take(listed), counts),
             }
             yield pa.RecordBatch.from_pylist([row])
 
@@ -148,6 +145,18 @@ class Vocabulary:
         return {bytes(word): (number, count) for word, number, count in found.collect()}
 
 
+def _coded(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Return the distinct words and marks of some texts, each token's place among them, and each text's tokens."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    words = pieces.flatten().view(pa.binary())
+    filled = pc.binary_length(words).to_numpy() > 0
+    n_words = np.bincount(pieces.value_parent_indices().filter(filled), minlength=len(texts))
+    coded = pa.concat_arrays([pa.array([BEGIN, END]), words.filter(filled)]).dictionary_encode()
+    marks, codes = np.split(coded.indices.to_numpy(), [2])
+    bounds = np.repeat(offsets_of(n_words), 2)[1:-1]
+    return coded.dictionary, np.insert(codes, bounds, np.tile(marks, len(texts))), n_words + 2
+
+
 def _questions(token_blocks: DataFrame, shards: int, counted: bool) -> Mail:
     """Send each word to its shard, with or without its count in the block's training documents."""
 

@@ -90,6 +90,11 @@ def test_held_out_text_in_its_usual_order_beats_the_unigram_level_and_its_shuffl
     assert rows[100].score > 0.6 * rows[100].base_score
 
 
+def test_only_ascii_white_space_splits_words_and_only_ascii_capitals_are_lowered(spark):
+    texts = {1: " \tA\vb\fÉ\r\n", 2: "", 3: " \n ", 4: "a\x1cb a\x85b a\xa0b a\0b é B", 5: "a"}
+    check(train_and_score(documents(spark, texts), F.lit(True))[0], texts, PlainModel(list(texts.values())))
+
+
 def test_no_training_text_and_no_documents(spark, no_docs):
     texts = {1: "a b", 2: ""}
     check(train_and_score(documents(spark, texts), F.lit(None).cast("boolean"))[0], texts, PlainModel([]))
@@ -110,9 +115,10 @@ def test_elias_fano_gives_back_values_and_their_successors(size, largest):
     assert 8 * sum(map(len, arrays)) <= size * (6 + math.log2(max(largest / size, 1))) + 700
 
 
-def test_the_trie_finds_exactly_the_prefixes_that_it_holds():
+@pytest.mark.parametrize("n_asked", [0, 3000, 40_000])
+def test_the_trie_finds_exactly_the_prefixes_that_it_holds(n_asked):
     chance = np.random.default_rng(0)
-    held, asked = np.unique(chance.integers(0, 12, (3, 150)) ** 3, axis=1), chance.integers(0, 14, (3, 3000)) ** 3
+    held, asked = np.unique(chance.integers(0, 12, (3, 150)) ** 3, axis=1), chance.integers(0, 14, (3, n_asked)) ** 3
     for order, nodes in enumerate(NgramTrie(NgramTrie.image(held, [])).find(asked), 1):
         number = {prefix: node for node, prefix in enumerate(sorted(set(map(tuple, held[:order].T.tolist()))))}
         assert nodes.tolist() == [number.get(tuple(prefix), ABSENT) for prefix in asked[:order].T.tolist()]
