@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dayshare.functions.numeric import to_log_scale
 from dayshare.keys import DAY, SEASON, SERIES
+from dayshare.operators.tasks import spread, task_count
 
 
 def stack(history: DataFrame, horizon: DataFrame) -> DataFrame:
@@ -27,6 +28,9 @@ def distinct_days(rows: DataFrame) -> DataFrame:
     result stays partitioned by season: lags, roll-ups, monthly shares and joins by season need
     no further shuffle. Every column travels, so select the needed ones first.
 
+    The rows are counted, and a large panel's seasons are spread over tasks with a bounded number
+    of days each.
+
     A row without country, brand or date is no day and is left out; :func:`require_keys` fails
     on such rows instead.
     """
@@ -34,7 +38,10 @@ def distinct_days(rows: DataFrame) -> DataFrame:
     payload = [name for name in rows.columns if name not in (*SEASON, "year")]
     # Later joins infer the same filter. Stating it here lets all of them reuse one shuffle.
     keyed = rows.withColumn("month", F.month("date")).filter(" AND ".join(f"{key} IS NOT NULL" for key in SEASON))
-    seasons = keyed.groupBy(*SEASON).agg(F.collect_set(F.struct(*payload)).alias("days"))
+    n_tasks = task_count(rows)
+    # Many seasons sort faster by a hash than by names. It also keeps Spark from taking the spread for done.
+    keys = [F.xxhash64(*SEASON), *SEASON] if n_tasks else SEASON
+    seasons = spread(keyed.groupBy(*keys).agg(F.collect_set(F.struct(*payload)).alias("days")), SEASON, n_tasks)
     consistent = F.size(F.array_distinct("days.date")) == F.size("days")
     complaint = F.format_string("differing rows share country, brand and date: %s, %s, month %d", *SEASON)
     days = F.when(consistent, F.col("days")).otherwise(F.raise_error(complaint))

@@ -5,6 +5,7 @@ task many millions of days, which then overflow the memory of every sort, window
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,3 +27,8 @@ def task_count(rows: DataFrame, rows_per_task: int | None = None, n_rows: int |
     """
     needed = math.ceil((rows.count() if n_rows is None else n_rows) / (rows_per_task or DAYS_PER_TASK))
     return max(needed, shuffle_partitions(rows)) if needed > FEW_TASKS else None
+
+
+def spread(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Partition rows by their keys into a :func:`task_count` of tasks, which Spark will not merge."""
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows

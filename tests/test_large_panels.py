@@ -2,11 +2,16 @@
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from dayshare.operators import tasks
 from dayshare.plans import features
+from dayshare.queries import inputs, lags_sql
 from dayshare.queries.catalog import QUERIES
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def test_the_feature_table_is_built_in_small_tasks_and_stored_compactly(spark, awkward_dir, monkeypatch):
@@ -18,3 +23,26 @@ def test_the_feature_table_is_built_in_small_tasks_and_stored_compactly(spark, a
     parts = [Path(name.removeprefix("file://")) for name in table.inputFiles()]
     assert len({part.name.split("-")[1] for part in parts}) >= 8
     assert pq.read_metadata(parts[0]).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.fixture
+def small_tasks(spark, awkward_dir, monkeypatch):
+    """Make the history fill eight tasks, and keep Spark from broadcasting small tables of its own accord."""
+    monkeypatch.setattr(tasks, "DAYS_PER_TASK", inputs.history(spark, awkward_dir).count() // 8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def assert_spread(rows) -> None:
+    sizes = np.bincount(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"])
+    assert len(sizes) >= 8 and sizes.max() <= 2 * tasks.DAYS_PER_TASK
+
+
+def assert_right_and_spread(rows, statement: str, data_dir: str) -> None:
+    assert_matches_sql(rows, statement, data_dir)
+    assert_spread(rows)
+
+
+def test_lag_deviations_are_sorted_in_bounded_tasks(spark, awkward_dir, small_tasks):
+    assert_right_and_spread(QUERIES["lag_deviations"](spark, awkward_dir), lags_sql.LAG_DEVIATIONS, awkward_dir)
