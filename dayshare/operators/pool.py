@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayshare.operators.panel import distinct_days
+from dayshare.operators.tasks import spread, task_count
 
 BROADCAST_BYTES = 64 << 20
 
@@ -109,7 +110,8 @@ class Pool:
             pieces = self._pieces(_open(keys))
             salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), pieces))
             copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-            joined = salted.join(copied, [*on, "_salt"], how)
+            n_tasks = task_count(self.rows, n_rows=self.sizes(_open(keys)).n_rows)
+            joined = spread(salted, [*on, "_salt"], n_tasks).join(copied, [*on, "_salt"], how)
         return joined.selectExpr(*[f"`{name}`" for name in dict.fromkeys([*left.columns, *lookup.columns])])
 
     def _lookup_bytes(self, keys: Sequence[str], n_columns: int, two_per_year: bool) -> float:

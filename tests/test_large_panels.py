@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dayshare.operators import tasks
+from dayshare.operators import past_stats, tasks
+from dayshare.operators.pool import Pool
 from dayshare.plans import features
-from dayshare.queries import inputs, lags_sql
+from dayshare.queries import inputs, lags_sql, past_stats_sql
 from dayshare.queries.catalog import QUERIES
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -46,3 +47,10 @@ def assert_right_and_spread(rows, statement: str, data_dir: str) -> None:
 
 def test_lag_deviations_are_sorted_in_bounded_tasks(spark, awkward_dir, small_tasks):
     assert_right_and_spread(QUERIES["lag_deviations"](spark, awkward_dir), lags_sql.LAG_DEVIATIONS, awkward_dir)
+
+
+def test_a_lookup_too_large_to_broadcast_is_joined_in_bounded_tasks(spark, awkward_dir, small_tasks):
+    panel = inputs.panel(spark, awkward_dir, "month", "phase")
+    pool = Pool(panel.days, panel.rows, broadcast_bytes=0)
+    days = past_stats.with_past_stats(pool.days, past_stats.BY_BRAND_MONTH, pool)
+    assert_right_and_spread(inputs.added_columns(days, pool), past_stats_sql.ASOF_BRAND_MONTH_STATS, awkward_dir)
