@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dayshare.operators import past_stats, tasks
 from dayshare.operators.pool import Pool
 from dayshare.plans import features
-from dayshare.queries import inputs, lags_sql, past_stats_sql
+from dayshare.queries import features_sql, inputs, lags_sql, past_stats_sql
 from dayshare.queries.catalog import QUERIES
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -54,3 +54,8 @@ def test_a_lookup_too_large_to_broadcast_is_joined_in_bounded_tasks(spark, awkwa
     pool = Pool(panel.days, panel.rows, broadcast_bytes=0)
     days = past_stats.with_past_stats(pool.days, past_stats.BY_BRAND_MONTH, pool)
     assert_right_and_spread(inputs.added_columns(days, pool), past_stats_sql.ASOF_BRAND_MONTH_STATS, awkward_dir)
+
+
+def test_gamma_parameters_are_joined_in_bounded_tasks(spark, awkward_dir, small_tasks):
+    days = QUERIES["gamma_param_features"](spark, awkward_dir)
+    assert_right_and_spread(days, features_sql.GAMMA_PARAM_FEATURES, awkward_dir)
