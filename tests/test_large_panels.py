@@ -59,3 +59,8 @@ def test_a_lookup_too_large_to_broadcast_is_joined_in_bounded_tasks(spark, awkwa
 def test_gamma_parameters_are_joined_in_bounded_tasks(spark, awkward_dir, small_tasks):
     days = QUERIES["gamma_param_features"](spark, awkward_dir)
     assert_right_and_spread(days, features_sql.GAMMA_PARAM_FEATURES, awkward_dir)
+
+
+def test_normal_parameters_are_joined_in_bounded_tasks(spark, awkward_dir, small_tasks):
+    days = QUERIES["norm_param_features"](spark, awkward_dir)
+    assert_right_and_spread(days, features_sql.NORM_PARAM_FEATURES, awkward_dir)
