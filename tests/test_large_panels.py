@@ -64,3 +64,7 @@ def test_gamma_parameters_are_joined_in_bounded_tasks(spark, awkward_dir, small_
 def test_normal_parameters_are_joined_in_bounded_tasks(spark, awkward_dir, small_tasks):
     days = QUERIES["norm_param_features"](spark, awkward_dir)
     assert_right_and_spread(days, features_sql.NORM_PARAM_FEATURES, awkward_dir)
+
+
+def test_zero_lags_are_sorted_in_bounded_tasks(spark, awkward_dir, small_tasks):
+    assert_right_and_spread(QUERIES["zero_phase_lags"](spark, awkward_dir), lags_sql.ZERO_PHASE_LAGS, awkward_dir)
