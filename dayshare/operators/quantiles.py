@@ -26,7 +26,7 @@ from dayshare.functions.numeric import interpolate
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 COARSE_PER_DOUBLING = 2**6
-NARROW_PER_DOUBLING = 2**14
+NARROW_PER_DOUBLING = 2**11
 FINE_PER_DOUBLING = 2**28
 
 # More doublings than lie between the smallest positive double and 1.
@@ -93,28 +93,32 @@ def exact_summary(
 def many_quantiles(counts: DataFrame, key: str, value: str, fractions: Sequence[float]) -> DataFrame:
     """Give ``key``, ``fraction`` and the exact ``quantile`` for hundreds of fractions in each of a few groups.
 
-    ``counts`` has each distinct value of a group once, with its number ``n``. Closing in on so many
-    ranks would save nothing, so all values are ranked: within narrow buckets, after the buckets' totals.
+    ``counts`` has a group's values with their numbers ``n``; a value may come in several rows. They are
+    counted in narrow buckets, and only the values in the buckets that hold a wanted rank are shuffled and ranked.
     """
     counts = counts.withColumn("_bucket", _bucket(F.col(value), NARROW_PER_DOUBLING))
     buckets = counts.groupBy(key, "_bucket").agg(F.sum("n").alias("n"))
     group = Window.partitionBy(key)
     smaller = F.sum("n").over(group.orderBy("_bucket")) - F.col("n")
-    buckets = buckets.select(key, "_bucket", smaller.alias("_below"), F.sum("n").over(group).alias("count"))
-    last = F.col("_below") + F.sum("n").over(Window.partitionBy(key, "_bucket").orderBy(value)) - 1
-    ranked = counts.join(buckets, [key, "_bucket"]).withColumn("_last", last)
+    buckets = buckets.withColumns({"_below": smaller, "count": F.sum("n").over(group)})
 
     def section(rank: Column) -> Column:
         return F.floor(rank / F.col("count") * len(fractions))
 
-    # Ranks are cut into sections, so that an equi-join brings each wanted rank to the value that holds it.
-    first, position = F.col("_last") - F.col("n") + 1, (F.col("count") - 1) * F.col("fraction")
-    ranked = ranked.withColumn("_section", F.explode(F.sequence(section(first), section(F.col("_last")))))
+    # Ranks are cut into sections, so that an equi-join brings each wanted rank to the bucket that holds it.
+    first, last = F.col("_below"), F.col("_below") + F.col("n") - 1
+    position = (F.col("count") - 1) * F.col("fraction")
     wanted = buckets.select(key, "count").distinct().withColumn("fraction", F.explode(F.lit(np.array(fractions))))
     wanted = wanted.withColumn("_rank", F.explode(F.array(F.floor(position), F.ceil(position))))
     wanted = wanted.withColumn("_section", section(F.col("_rank")))
-    held = broadcast_join(ranked, wanted, [key, "count", "_section"])
-    held = held.filter(F.col("_rank").between(first, F.col("_last")))
+    buckets = buckets.withColumn("_section", F.explode(F.sequence(section(first), section(last))))
+    holding = broadcast_join(buckets, wanted, [key, "count", "_section"]).filter(F.col("_rank").between(first, last))
+
+    place = [key, "_bucket"]
+    near = counts.join(F.broadcast(holding), place, "left_semi").groupBy(*place, value).agg(F.sum("n").alias("n"))
+    near = near.withColumn("_within", F.sum("n").over(Window.partitionBy(*place).orderBy(value)) - F.col("n"))
+    held = broadcast_join(near, holding.drop("n"), place).withColumn("_below", F.col("_below") + F.col("_within"))
+    held = held.filter(F.col("_rank").between(first, last))
     return held.groupBy(key, "fraction").agg(interpolate(F.min(value), F.max(value), F.max(position)).alias("quantile"))
 
 

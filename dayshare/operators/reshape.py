@@ -66,5 +66,5 @@ def _panel_quantiles(demand: DataFrame, predictions: DataFrame) -> DataFrame:
     """Give each predicted year the quantiles of all series' phases before it, at every place that a day can have."""
     years = F.lit(predictions.agg(F.collect_set("year")).first()[0]).cast("array<int>")
     known = demand.withColumn("until", F.explode(years)).filter(F.col("year") < F.col("until"))
-    counts = known.groupBy("until", "phase").agg(F.count("*").alias("n"))
+    counts = known.select("until", "phase", F.lit(1).alias("n"))
     return many_quantiles(counts, "until", "phase", _PLACES).toDF("year", "_fraction", "_panel")

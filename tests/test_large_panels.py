@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from dayshare.operators import past_stats, tasks
 from dayshare.operators.pool import Pool
+from dayshare.operators.quantiles import many_quantiles
 from dayshare.plans import features
 from dayshare.queries import features_sql, inputs, lags_sql, past_stats_sql
 from dayshare.queries.catalog import QUERIES
-from tests.comparing import assert_matches_sql, assert_same_rows
+from dayshare.sources.tables import small_frame
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 
 def test_the_feature_table_is_built_in_small_tasks_and_stored_compactly(spark, awkward_dir, monkeypatch):
@@ -68,3 +70,19 @@ def test_normal_parameters_are_joined_in_bounded_tasks(spark, awkward_dir, small
 
 def test_zero_lags_are_sorted_in_bounded_tasks(spark, awkward_dir, small_tasks):
     assert_right_and_spread(QUERIES["zero_phase_lags"](spark, awkward_dir), lags_sql.ZERO_PHASE_LAGS, awkward_dir)
+
+
+def test_many_quantiles_are_exact_without_a_count_of_every_distinct_value(spark):
+    values = np.concatenate([np.zeros(300), np.random.default_rng(1).random(400).repeat(2), 1 + np.arange(90) * 1e-9])
+    groups, fractions = {1: values, 2: values[-7:], 3: values[:1]}, [0.0, 0.1, 0.2525, 0.5, 0.613, 0.97, 1.0]
+    records = [{"key": key, "value": value, "n": 1} for key, group in groups.items() for value in group]
+    found = many_quantiles(small_frame(spark, records, "key int, value double, n int"), "key", "value", fractions)
+    assert "LeftSemi" in plan_of(found)
+    expected = {(key, at): np.quantile(group, at) for key, group in groups.items() for at in fractions}
+    assert {(row.key, row.fraction): row.quantile for row in found.collect()} == pytest.approx(expected, rel=1e-13)
+
+
+def test_reshaped_shares_do_not_depend_on_the_size_of_a_task(spark, awkward_dir, request):
+    whole = QUERIES["prediction_distribution_reshape"](spark, awkward_dir).toArrow()
+    request.getfixturevalue("small_tasks")
+    assert_same_rows(QUERIES["prediction_distribution_reshape"](spark, awkward_dir), whole)
