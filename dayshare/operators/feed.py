@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayshare.functions.text import is_blank, parse_iso_day
-from dayshare.keys import DAY
+from dayshare.keys import DAY, SERIES
+from dayshare.operators.tasks import spread_if_even, task_count
 
 # Of two versions of a day, the later wins, and of two at the same time the greater id.
 VERSION_ORDER = ("received_at", "feed_id")
@@ -40,20 +41,25 @@ def upsert(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge the feed's current versions into the history, one row per day.
 
     A version replaces its day whole, nulls included. ``action`` is 'kept', 'updated' or
-    'inserted', and ``feed_id`` names the version. Both sides are reduced to one row per day by
-    aggregations, so a day with very many copies or versions shrinks before the only shuffle.
+    'inserted', and ``feed_id`` names the version. Both sides are stacked and reduced to one row per
+    day by one aggregation, so a day with very many copies or versions shrinks before the only shuffle.
+    Large tables without such a day are shuffled by series first, and sorted in tasks of a bounded size.
 
     A day that an earlier merge took from a later version is kept, so deliveries may be merged in any order.
     """
     if STORED_VERSION not in history.columns:
         history = history.withColumn(STORED_VERSION, F.lit(None).cast(feed.select(*VERSION_ORDER).schema.toNullable()))
     fields = [name for name in history.columns if name not in DAY]
-    stored = history.groupBy(*DAY).agg(F.first(F.struct(*fields)).alias("stored"))
+    stored = history.select(*DAY, F.struct(*fields).alias("stored"))
     delivered = accepted_rows(feed).withColumn(STORED_VERSION, version())
-    delivered = delivered.groupBy(*DAY).agg(F.max(version(*fields)).alias("delivered"))
+    both = stored.unionByName(delivered.select(*DAY, version(*fields).alias("delivered")), allowMissingColumns=True)
+    both = spread_if_even(both, SERIES, task_count(both, n_rows=history.count() + feed.count()))
+    days = both.groupBy(*DAY).agg(
+        F.first("stored", ignorenulls=True).alias("stored"), F.max("delivered").alias("delivered")
+    )
     outdated = F.col("delivered")[STORED_VERSION] < F.col("stored")[STORED_VERSION]
     kept = F.coalesce(outdated, F.col("delivered").isNull())
-    return stored.join(delivered, list(DAY), "full").select(
+    return days.select(
         *DAY,
         *[F.when(kept, F.col("stored")[name]).otherwise(F.col("delivered")[name]).alias(name) for name in fields],
         F.when(kept, "kept").when(F.col("stored").isNull(), "inserted").otherwise("updated").alias("action"),

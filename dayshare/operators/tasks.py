@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 DAYS_PER_TASK = 600_000
 
@@ -32,3 +33,16 @@ def task_count(rows: DataFrame, rows_per_task: int | None = None, n_rows: int |
 def spread(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
     """Partition rows by their keys into a :func:`task_count` of tasks, which Spark will not merge."""
     return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
+def spread_if_even(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Partition delivered rows ahead of the aggregation that drops their repeats, unless that overloads a task.
+
+    Where repeats are few, aggregating before the shuffle saves nothing, and makes each reading task
+    hold or spill all its rows. Where a key is heavy it is worth that, and the rows are left as they are.
+    """
+    if not n_tasks:
+        return rows
+    loads = rows.groupBy(F.pmod(F.hash(*keys), n_tasks)).count()
+    heaviest = loads.agg(F.max("count")).first()[0] or 0
+    return spread(rows, keys, n_tasks) if heaviest <= 2 * DAYS_PER_TASK else rows

@@ -38,7 +38,7 @@ def merge_feed(history: DataFrame, feed: DataFrame, out: str) -> DataFrame:
     StoredTable(spark, f"{out}/rejected_feed").write(deliveries.rejected_rows(feed))
     columns = [*schemas.HISTORY.names, *{deliveries.STORED_VERSION} & set(history.columns)]
     merged = deliveries.upsert(history.select(*columns), feed)
-    return StoredTable(spark, f"{out}/phase_history").write(merged)
+    return StoredTable(spark, f"{out}/phase_history").write(merged, compact=True)
 
 
 def store_narrowed(rows: DataFrame, out: str) -> DataFrame:

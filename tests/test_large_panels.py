@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dayshare.operators import past_stats, tasks
+from dayshare.operators import feed, past_stats, tasks
 from dayshare.operators.pool import Pool
 from dayshare.operators.quantiles import many_quantiles
 from dayshare.plans import features
-from dayshare.queries import features_sql, inputs, lags_sql, past_stats_sql
+from dayshare.queries import features_sql, inputs, lags_sql, loading_sql, past_stats_sql
 from dayshare.queries.catalog import QUERIES
-from dayshare.sources.tables import small_frame
+from dayshare.sources.tables import read_table, small_frame
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 
@@ -86,3 +86,14 @@ def test_reshaped_shares_do_not_depend_on_the_size_of_a_task(spark, awkward_dir,
     whole = QUERIES["prediction_distribution_reshape"](spark, awkward_dir).toArrow()
     request.getfixturevalue("small_tasks")
     assert_same_rows(QUERIES["prediction_distribution_reshape"](spark, awkward_dir), whole)
+
+
+@pytest.mark.parametrize("even", [True, False])
+def test_a_large_feed_is_merged_in_one_shuffle(spark, awkward_dir, monkeypatch, even):
+    monkeypatch.setattr(tasks, "FEW_TASKS", 0)
+    if not even:
+        monkeypatch.setattr(tasks, "DAYS_PER_TASK", 50)
+    merged = feed.upsert(inputs.history(spark, awkward_dir), read_table(spark, awkward_dir, "phase_feed"))
+    _, below = plan_of(merged).split("Exchange")
+    assert ("Aggregate" not in below) == even
+    assert_matches_sql(QUERIES["history_upsert"](spark, awkward_dir), loading_sql.HISTORY_UPSERT, awkward_dir)
