@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dayshare.functions import metric
 from dayshare.keys import DAY, SERIES, SERIES_MONTH
 from dayshare.operators.panel import with_year_and_month
+from dayshare.operators.tasks import spread, spread_if_even, task_count
 from dayshare.sources.schemas import require_columns
 
 FORECAST = "forecast_name"
@@ -26,7 +27,9 @@ def labels(history: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     fields = ["phase", "monthly", *attributes]
     require_columns(history, [*DAY, *fields], "history")
     known = history.filter(F.col("phase").isNotNull() & F.col("monthly").isNotNull())
-    return known.groupBy(*DAY).agg(*[F.max(name).alias(name) for name in fields])
+    n_tasks = task_count(history)
+    days = spread_if_even(known, DAY, n_tasks).groupBy(*DAY).agg(*[F.max(name).alias(name) for name in fields])
+    return spread(days, DAY, n_tasks)
 
 
 def with_labels(days: DataFrame, history: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:

@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dayshare.operators import feed, past_stats, tasks
+from dayshare.operators import feed, past_stats, scoring, tasks
+from dayshare.operators.panel import distinct_days
 from dayshare.operators.pool import Pool
 from dayshare.operators.quantiles import many_quantiles
 from dayshare.plans import features
-from dayshare.queries import features_sql, inputs, lags_sql, loading_sql, past_stats_sql
+from dayshare.queries import features_sql, inputs, lags_sql, loading_sql, past_stats_sql, scoring_sql
 from dayshare.queries.catalog import QUERIES
 from dayshare.sources.tables import read_table, small_frame
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
@@ -97,3 +98,10 @@ def test_a_large_feed_is_merged_in_one_shuffle(spark, awkward_dir, monkeypatch,
     _, below = plan_of(merged).split("Exchange")
     assert ("Aggregate" not in below) == even
     assert_matches_sql(QUERIES["history_upsert"](spark, awkward_dir), loading_sql.HISTORY_UPSERT, awkward_dir)
+
+
+def test_predictions_meet_their_labels_in_bounded_tasks(spark, awkward_dir, small_tasks):
+    days = distinct_days(inputs.predictions(spark, awkward_dir))
+    assert_spread(scoring.with_labels(days, inputs.history(spark, awkward_dir)))
+    scores = QUERIES["backtest_stored_predictions"](spark, awkward_dir)
+    assert_matches_sql(scores, scoring_sql.BACKTEST_STORED_PREDICTIONS, awkward_dir)
