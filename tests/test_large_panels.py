@@ -105,3 +105,8 @@ def test_predictions_meet_their_labels_in_bounded_tasks(spark, awkward_dir, smal
     assert_spread(scoring.with_labels(days, inputs.history(spark, awkward_dir)))
     scores = QUERIES["backtest_stored_predictions"](spark, awkward_dir)
     assert_matches_sql(scores, scoring_sql.BACKTEST_STORED_PREDICTIONS, awkward_dir)
+
+
+def test_log_scale_parameters_are_joined_in_bounded_tasks(spark, awkward_dir, small_tasks):
+    days = QUERIES["log_param_features"](spark, awkward_dir)
+    assert_right_and_spread(days, features_sql.LOG_PARAM_FEATURES, awkward_dir)
