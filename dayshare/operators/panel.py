@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from dayshare.functions.numeric import to_log_scale
 from dayshare.keys import DAY, SEASON, SERIES
-from dayshare.operators.tasks import spread, task_count
+from dayshare.operators.tasks import spread, spread_if_even, task_count
+
+# With more columns than this beside the season, the days of a large file are too much for the task that reads it.
+_NARROW_COLUMNS = 6
 
 
 def stack(history: DataFrame, horizon: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def distinct_days(rows: DataFrame) -> DataFrame:
     no further shuffle. Every column travels, so select the needed ones first.
 
     The rows are counted, and a large panel's seasons are spread over tasks with a bounded number
-    of days each.
+    of days each. If its rows are wide and no season is heavy, they go there before they are gathered.
 
     A row without country, brand or date is no day and is left out; :func:`require_keys` fails
     on such rows instead.
@@ -39,6 +42,8 @@ def distinct_days(rows: DataFrame) -> DataFrame:
     # Later joins infer the same filter. Stating it here lets all of them reuse one shuffle.
     keyed = rows.withColumn("month", F.month("date")).filter(" AND ".join(f"{key} IS NOT NULL" for key in SEASON))
     n_tasks = task_count(rows)
+    if len(payload) > _NARROW_COLUMNS:
+        keyed = spread_if_even(keyed, SEASON, n_tasks)
     # Many seasons sort faster by a hash than by names. It also keeps Spark from taking the spread for done.
     keys = [F.xxhash64(*SEASON), *SEASON] if n_tasks else SEASON
     seasons = spread(keyed.groupBy(*keys).agg(F.collect_set(F.struct(*payload)).alias("days")), SEASON, n_tasks)

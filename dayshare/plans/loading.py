@@ -18,7 +18,7 @@ def load_panel(history: DataFrame, horizon: DataFrame, out: str) -> DataFrame:
     a day differ.
     """
     panel = with_log_targets(distinct_days(require_keys(stack(history, horizon))))
-    return StoredTable(history.sparkSession, f"{out}/panel").write(panel)
+    return StoredTable(history.sparkSession, f"{out}/panel").write(panel, compact=True)
 
 
 def load_parameters(files: dict[ParameterFile, DataFrame], out: str) -> DataFrame:

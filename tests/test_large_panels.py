@@ -1,5 +1,6 @@
 """How large panels are cut into tasks, shown on small made-up ones by lowering the size of a task."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dayshare.keys import DAY
 from dayshare.operators import feed, past_stats, scoring, tasks
 from dayshare.operators.panel import distinct_days
 from dayshare.operators.pool import Pool
@@ -15,6 +17,7 @@ from dayshare.plans import features
 from dayshare.queries import features_sql, inputs, lags_sql, loading_sql, past_stats_sql, scoring_sql
 from dayshare.queries.catalog import QUERIES
 from dayshare.sources.tables import read_table, small_frame
+from tests.building import day, history_of
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 
@@ -110,3 +113,19 @@ def test_predictions_meet_their_labels_in_bounded_tasks(spark, awkward_dir, smal
 def test_log_scale_parameters_are_joined_in_bounded_tasks(spark, awkward_dir, small_tasks):
     days = QUERIES["log_param_features"](spark, awkward_dir)
     assert_right_and_spread(days, features_sql.LOG_PARAM_FEATURES, awkward_dir)
+
+
+@pytest.mark.parametrize("copies", [1, 600])
+def test_wide_rows_are_gathered_before_the_shuffle_only_if_a_season_is_heavy(spark, monkeypatch, copies):
+    monkeypatch.setattr(tasks, "DAYS_PER_TASK", 200)
+    rows = [day(date(2021, 1, 1) + timedelta(9 * n), brand=str(brand)) for brand in range(25) for n in range(40)]
+    days = distinct_days(history_of(spark, rows + rows[:1] * copies))
+    assert ("collect_set" in plan_of(days).split("Exchange")[-1]) == (copies > 1)
+    assert days.count() == days.select(*DAY).distinct().count() == len(rows)
+
+
+def test_a_large_panel_is_loaded_whole_and_differing_copies_still_fail(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tasks, "FEW_TASKS", 0)
+    assert_matches_sql(QUERIES["panel_load"](spark, awkward_dir), loading_sql.PANEL_LOAD, awkward_dir)
+    with pytest.raises(Exception, match="differing rows share"):
+        distinct_days(history_of(spark, [day("2021-01-04", 0.1), day("2021-01-04", 0.2)])).collect()
