@@ -129,3 +129,7 @@ def test_a_large_panel_is_loaded_whole_and_differing_copies_still_fail(spark, aw
     assert_matches_sql(QUERIES["panel_load"](spark, awkward_dir), loading_sql.PANEL_LOAD, awkward_dir)
     with pytest.raises(Exception, match="differing rows share"):
         distinct_days(history_of(spark, [day("2021-01-04", 0.1), day("2021-01-04", 0.2)])).collect()
+
+
+def test_monthly_totals_are_joined_in_bounded_tasks(spark, awkward_dir, small_tasks):
+    assert_right_and_spread(QUERIES["monthly_total_lag"](spark, awkward_dir), lags_sql.MONTHLY_TOTAL_LAG, awkward_dir)
