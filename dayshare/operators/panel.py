@@ -1,14 +1,13 @@
 """From delivered rows to *days*: one row per series and date, which all features work on."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayshare.functions.numeric import to_log_scale
 from dayshare.keys import DAY, SEASON, SERIES
-from dayshare.operators.tasks import spread, spread_if_even, task_count
-
-# With more columns than this beside the season, the days of a large file are too much for the task that reads it.
-_NARROW_COLUMNS = 6
+from dayshare.operators.tasks import overloaded_tasks, spread, task_count, task_of
 
 
 def stack(history: DataFrame, horizon: DataFrame) -> DataFrame:
@@ -26,31 +25,39 @@ def with_year_and_month(rows: DataFrame) -> DataFrame:
 def distinct_days(rows: DataFrame) -> DataFrame:
     """Keep each day once and set its ``year`` and ``month``; fail if copies of a day differ.
 
-    Rows are gathered into one set per season. Copies collapse before the shuffle, so a day
-    that is repeated a billion times weighs on no task, and the calendar bounds each set. The
-    result stays partitioned by season: lags, roll-ups, monthly shares and joins by season need
-    no further shuffle. Every column travels, so select the needed ones first.
+    Rows are gathered into one set per season, which the calendar bounds. The result stays
+    partitioned by season: lags, roll-ups, monthly shares and joins by season need no further
+    shuffle. Every column travels, so select the needed ones first.
 
-    The rows are counted, and a large panel's seasons are spread over tasks with a bounded number
-    of days each. If its rows are wide and no season is heavy, they go there before they are gathered.
+    Gathering sorts all that a task holds, and one split of a file can hold many millions of days.
+    So the rows are counted, and those of a large panel first go to tasks with a bounded number of
+    days each. Only rows that would overload their task are also gathered where they are read, so a
+    day that is repeated a billion times does not travel to one task.
 
     A row without country, brand or date is no day and is left out; :func:`require_keys` fails
     on such rows instead.
     """
     columns = list(dict.fromkeys([*rows.columns, "year", "month"]))
-    payload = [name for name in rows.columns if name not in (*SEASON, "year")]
     # Later joins infer the same filter. Stating it here lets all of them reuse one shuffle.
     keyed = rows.withColumn("month", F.month("date")).filter(" AND ".join(f"{key} IS NOT NULL" for key in SEASON))
-    n_tasks = task_count(rows)
-    if len(payload) > _NARROW_COLUMNS:
-        keyed = spread_if_even(keyed, SEASON, n_tasks)
-    # Many seasons sort faster by a hash than by names. It also keeps Spark from taking the spread for done.
-    keys = [F.xxhash64(*SEASON), *SEASON] if n_tasks else SEASON
-    seasons = spread(keyed.groupBy(*keys).agg(F.collect_set(F.struct(*payload)).alias("days")), SEASON, n_tasks)
+    keyed, keys = keyed.drop("year"), SEASON
+    if n_tasks := task_count(rows):
+        # Many seasons sort faster by a hash than by names.
+        keys = (F.xxhash64(*SEASON), *SEASON)
+        if overloaded := overloaded_tasks(keyed, SEASON, n_tasks):
+            heavy = task_of(SEASON, n_tasks).isin(overloaded)
+            keyed = keyed.filter(~heavy).unionByName(_without_copies(keyed.filter(heavy), keys))
+        keyed = spread(keyed, SEASON, n_tasks)
+    return _without_copies(keyed, keys).withColumn("year", F.year("date")).select(*columns)
+
+
+def _without_copies(rows: DataFrame, season_keys: Sequence[Column | str]) -> DataFrame:
+    payload = [name for name in rows.columns if name not in SEASON]
+    seasons = rows.groupBy(*season_keys).agg(F.collect_set(F.struct(*payload)).alias("days"))
     consistent = F.size(F.array_distinct("days.date")) == F.size("days")
     complaint = F.format_string("differing rows share country, brand and date: %s, %s, month %d", *SEASON)
     days = F.when(consistent, F.col("days")).otherwise(F.raise_error(complaint))
-    return seasons.select(*SEASON, F.inline(days)).withColumn("year", F.year("date")).select(*columns)
+    return seasons.select(*SEASON, F.inline(days))
 
 
 def require_keys(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ task many millions of days, which then overflow the memory of every sort, window
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAYS_PER_TASK = 600_000
@@ -35,14 +35,21 @@ def spread(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFra
     return rows.repartition(n_tasks, *keys) if n_tasks else rows
 
 
+def task_of(keys: Sequence[str], n_tasks: int) -> Column:
+    """Return the number of the task to which :func:`spread` sends a row."""
+    return F.pmod(F.hash(*keys), n_tasks)
+
+
+def overloaded_tasks(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> list[int]:
+    """List the tasks to which :func:`spread` would send more than twice the rows that a task should hold."""
+    loads = rows.groupBy(task_of(keys, n_tasks).alias("task")).count()
+    return sorted(load.task for load in loads.filter(F.col("count") > 2 * DAYS_PER_TASK).collect())
+
+
 def spread_if_even(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
     """Partition delivered rows ahead of the aggregation that drops their repeats, unless that overloads a task.
 
     Where repeats are few, aggregating before the shuffle saves nothing, and makes each reading task
     hold or spill all its rows. Where a key is heavy it is worth that, and the rows are left as they are.
     """
-    if not n_tasks:
-        return rows
-    loads = rows.groupBy(F.pmod(F.hash(*keys), n_tasks)).count()
-    heaviest = loads.agg(F.max("count")).first()[0] or 0
-    return spread(rows, keys, n_tasks) if heaviest <= 2 * DAYS_PER_TASK else rows
+    return rows if not n_tasks or overloaded_tasks(rows, keys, n_tasks) else spread(rows, keys, n_tasks)

@@ -17,7 +17,7 @@ from dayshare.plans import features
 from dayshare.queries import features_sql, inputs, lags_sql, loading_sql, past_stats_sql, scoring_sql
 from dayshare.queries.catalog import QUERIES
 from dayshare.sources.tables import read_table, small_frame
-from tests.building import day, history_of
+from tests.building import awkward_tables, day, history_of, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 
@@ -133,3 +133,44 @@ def test_a_large_panel_is_loaded_whole_and_differing_copies_still_fail(spark, aw
 
 def test_monthly_totals_are_joined_in_bounded_tasks(spark, awkward_dir, small_tasks):
     assert_right_and_spread(QUERIES["monthly_total_lag"](spark, awkward_dir), lags_sql.MONTHLY_TOTAL_LAG, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def even_dir(tmp_path_factory) -> str:
+    """The awkward tables with each row of the history just twice, so that no season is heavy."""
+    tables = awkward_tables()
+    history = list({tuple(row[key] for key in DAY): row for row in tables["phase_history"]}.values())
+    return write_tables(tmp_path_factory.mktemp("even"), **tables | {"phase_history": 2 * history})
+
+
+def assert_right_and_read_without_gathering(rows, statement: str, data_dir: str) -> None:
+    plan = plan_of(rows)
+    reading = [stage.split("FileScan")[0] for stage in plan.split("Exchange") if "phase_history" in stage]
+    assert reading and "collect_set" in plan and not any("collect_set" in stage for stage in reading)
+    assert_matches_sql(rows, statement, data_dir)
+
+
+def test_days_for_gamma_parameters_are_not_held_by_the_task_that_reads_them(spark, even_dir, monkeypatch):
+    monkeypatch.setattr(tasks, "FEW_TASKS", 0)
+    days = QUERIES["gamma_param_features"](spark, even_dir)
+    assert_right_and_read_without_gathering(days, features_sql.GAMMA_PARAM_FEATURES, even_dir)
+
+
+@pytest.mark.parametrize("copies", [1, 600])
+def test_a_heavy_season_does_not_make_reading_tasks_gather_all_others(spark, monkeypatch, copies):
+    rows = [day(date(2021, 1, 1) + timedelta(9 * n), brand=str(brand)) for brand in range(25) for n in range(40)]
+    delivered = history_of(spark, rows + rows[:1] * copies).select(*DAY, "phase")
+    delivered = delivered.withColumn("brand", F.nullif("brand", F.lit("7")))
+    whole = distinct_days(delivered)
+    monkeypatch.setattr(tasks, "DAYS_PER_TASK", 200)
+    days = distinct_days(delivered)
+    _, unshuffled, *heavy = plan_of(days).split("Exchange")
+    assert "Scan" in unshuffled.split("collect_set")[0] and len(heavy) == (copies > 1)
+    assert_same_rows(days, whole)
+    assert days.count() == 24 * 40
+
+
+def test_differing_copies_in_a_heavy_season_fail(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "DAYS_PER_TASK", 10)
+    with pytest.raises(Exception, match="differing rows share"):
+        distinct_days(history_of(spark, [day("2021-01-04", 0.1)] * 60 + [day("2021-01-04", 0.2)])).collect()
