@@ -174,3 +174,9 @@ def test_differing_copies_in_a_heavy_season_fail(spark, monkeypatch):
     monkeypatch.setattr(tasks, "DAYS_PER_TASK", 10)
     with pytest.raises(Exception, match="differing rows share"):
         distinct_days(history_of(spark, [day("2021-01-04", 0.1)] * 60 + [day("2021-01-04", 0.2)])).collect()
+
+
+def test_days_for_normal_parameters_are_not_held_by_the_task_that_reads_them(spark, even_dir, monkeypatch):
+    monkeypatch.setattr(tasks, "FEW_TASKS", 0)
+    days = QUERIES["norm_param_features"](spark, even_dir)
+    assert_right_and_read_without_gathering(days, features_sql.NORM_PARAM_FEATURES, even_dir)
