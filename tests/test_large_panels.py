@@ -192,3 +192,9 @@ def test_days_for_log_scale_parameters_are_not_held_by_the_task_that_reads_them(
     monkeypatch.setattr(tasks, "FEW_TASKS", 0)
     days = QUERIES["log_param_features"](spark, even_dir)
     assert_right_and_read_without_gathering(days, features_sql.LOG_PARAM_FEATURES, even_dir)
+
+
+def test_days_for_monthly_totals_are_not_held_by_the_task_that_reads_them(spark, even_dir, monkeypatch):
+    monkeypatch.setattr(tasks, "FEW_TASKS", 0)
+    days = QUERIES["monthly_total_lag"](spark, even_dir)
+    assert_right_and_read_without_gathering(days, lags_sql.MONTHLY_TOTAL_LAG, even_dir)
