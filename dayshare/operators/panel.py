@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayshare.functions.numeric import to_log_scale
-from dayshare.keys import DAY, SEASON, SERIES
+from dayshare.keys import DAY, SEASON, SERIES, SERIES_MONTH
 from dayshare.operators.tasks import overloaded_tasks, spread, task_count, task_of
 
 
@@ -32,7 +32,8 @@ def distinct_days(rows: DataFrame) -> DataFrame:
     Gathering sorts all that a task holds, and one split of a file can hold many millions of days.
     So the rows are counted, and those of a large panel first go to tasks with a bounded number of
     days each. Only rows that would overload their task are also gathered where they are read, so a
-    day that is repeated a billion times does not travel to one task.
+    day that is repeated a billion times does not travel to one task. Days that carry nothing but
+    their key and their monthly total travel as one row per series-month, so no shuffle holds them singly.
 
     A row without country, brand or date is no day and is left out; :func:`require_keys` fails
     on such rows instead.
@@ -42,6 +43,8 @@ def distinct_days(rows: DataFrame) -> DataFrame:
     keyed = rows.withColumn("month", F.month("date")).filter(" AND ".join(f"{key} IS NOT NULL" for key in SEASON))
     keyed, keys = keyed.drop("year"), SEASON
     if n_tasks := task_count(rows):
+        if set(keyed.columns) <= {*DAY, "month", "monthly"}:
+            return _month_by_month(keyed, n_tasks).select(*columns)
         # Many seasons sort faster by a hash than by names.
         keys = (F.xxhash64(*SEASON), *SEASON)
         if overloaded := overloaded_tasks(keyed, SEASON, n_tasks):
@@ -55,9 +58,26 @@ def _without_copies(rows: DataFrame, season_keys: Sequence[Column | str]) -> Dat
     payload = [name for name in rows.columns if name not in SEASON]
     seasons = rows.groupBy(*season_keys).agg(F.collect_set(F.struct(*payload)).alias("days"))
     consistent = F.size(F.array_distinct("days.date")) == F.size("days")
+    return seasons.select(*SEASON, _inline_if(consistent, "days"))
+
+
+def _month_by_month(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Drop copies and partition by season. A month's rows that differ only in the date move as one, a bit for each."""
+    payload = [name for name in rows.columns if name not in (*SEASON, "date")]
+    alike = rows.withColumn("year", F.year("date")).groupBy(*SERIES_MONTH, *payload)
+    packed = spread(alike.agg(F.expr("bit_or(shiftleft(1, day(date) - 1)) AS bits")), SEASON, n_tasks)
+    # The two agree unless a day's bit is set twice.
+    consistent = (F.sum("bits") == F.bit_or("bits")).alias("consistent")
+    months = packed.groupBy(*SERIES_MONTH).agg(F.collect_set(F.struct("bits", *payload)).alias("days"), consistent)
+    first = F.make_date("year", "month", F.lit(1)).alias("first")
+    months = months.select(*SERIES_MONTH, first, _inline_if(F.col("consistent"), "days"))
+    days = months.withColumn("offset", F.explode(F.lit(list(range(31))))).filter(F.getbit("bits", "offset") == 1)
+    return days.select(*SERIES_MONTH, F.date_add("first", "offset").alias("date"), *payload)
+
+
+def _inline_if(consistent: Column, days: str) -> Column:
     complaint = F.format_string("differing rows share country, brand and date: %s, %s, month %d", *SEASON)
-    days = F.when(consistent, F.col("days")).otherwise(F.raise_error(complaint))
-    return seasons.select(*SEASON, F.inline(days))
+    return F.inline(F.when(consistent, F.col(days)).otherwise(F.raise_error(complaint)))
 
 
 def require_keys(rows: DataFrame) -> DataFrame:

@@ -198,3 +198,30 @@ def test_days_for_monthly_totals_are_not_held_by_the_task_that_reads_them(spark,
     monkeypatch.setattr(tasks, "FEW_TASKS", 0)
     days = QUERIES["monthly_total_lag"](spark, even_dir)
     assert_right_and_read_without_gathering(days, lags_sql.MONTHLY_TOTAL_LAG, even_dir)
+
+
+def test_days_for_normal_parameters_travel_as_one_row_per_month(spark, awkward_dir, small_tasks):
+    days = QUERIES["norm_param_features"](spark, awkward_dir)
+    [reading] = [stage for stage in plan_of(days).split("Exchange") if "phase_history" in stage]
+    assert "partial_bit_or" in reading
+    assert_right_and_spread(days, features_sql.NORM_PARAM_FEATURES, awkward_dir)
+
+
+@pytest.mark.parametrize("columns", [(), ("monthly", "month")])
+def test_days_that_travel_by_month_all_come_back_once(spark, monkeypatch, columns):
+    dates = [first + timedelta(n) for first in (date(1969, 12, 20), date(2019, 12, 1)) for n in range(100)]
+    rows = [day(on, monthly=[None, 5.0, float("nan")][on.day % 3]) for on in dates]
+    delivered = history_of(spark, rows + rows[:40] + [day("2020-01-31", brand=None)]).select(*DAY, *columns)
+    whole = distinct_days(delivered)
+    monkeypatch.setattr(tasks, "FEW_TASKS", 0)
+    days = distinct_days(delivered)
+    assert "bit_or" in plan_of(days) and days.count() == len(dates)
+    assert_same_rows(days, whole)
+
+
+@pytest.mark.parametrize("other", [None, 7.0])
+def test_copies_with_differing_totals_fail_when_days_travel_by_month(spark, monkeypatch, other):
+    monkeypatch.setattr(tasks, "FEW_TASKS", 0)
+    delivered = history_of(spark, [day("2021-01-31"), day("2021-01-31", monthly=other)])
+    with pytest.raises(Exception, match="differing rows share"):
+        distinct_days(delivered.select(*DAY, "monthly")).select(*DAY).collect()
