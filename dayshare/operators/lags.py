@@ -18,6 +18,9 @@ from dayshare.operators.rollups import PERIOD_STATISTICS, phase_statistics
 
 YEARS_BACK = 3
 
+# Lists leave nulls out. In them, this number beyond all integers stands for an unknown one.
+_UNKNOWN = 1 << 32
+
 
 def _with_lags(days: DataFrame, match: list[Column], aggregates: dict[str, Column], years: int) -> DataFrame:
     """Add ``NAME_i``: an aggregate over the season's days of ``i`` years before that agree in ``match``."""
@@ -73,11 +76,32 @@ def with_phase_lags(days: DataFrame, years: int = YEARS_BACK) -> DataFrame:
 
 
 def with_zero_lags(days: DataFrame, years: int = YEARS_BACK) -> DataFrame:
-    """Add whether the same working day had no sales, and on how many days the same month and week had none."""
-    is_zero = F.col("phase").eqNullSafe(0).cast("int")
-    days = _with_lags(days, [], {"phase_month_is_0": F.sum(is_zero)}, years)
-    days = _with_lags(days, [F.col("wd")], {"phase_is_0": F.max(is_zero)}, years)
-    return _with_lags(days, [F.weekofyear("date")], {"phase_week_is_0": F.sum(is_zero)}, years)
+    """Add whether the same working day had no sales, and on how many days the same month and week had none.
+
+    A day looks itself up in lists of the earlier month's working days and weeks, which the calendar
+    keeps short. So a task sorts its days once, and not once more for each way to match them.
+    """
+    is_zero = F.col("phase").eqNullSafe(0)
+    wd, week = (F.coalesce(number, F.lit(_UNKNOWN)) for number in (F.col("wd"), F.weekofyear("date")))
+    of_month = {
+        "phase_month_is_0": F.sum(is_zero.cast("int")),
+        "_wds": F.collect_list(wd),
+        "_zero_wds": F.collect_list(F.when(is_zero, wd)),
+        "_weeks": F.collect_set(week),
+        "_zero_weeks": F.collect_list(F.when(is_zero, week)),
+    }
+
+    def same_working_day(back: int) -> Column:
+        return F.when(F.array_contains(f"_wds_{back}", wd), F.array_contains(f"_zero_wds_{back}", wd).cast("int"))
+
+    def same_week(back: int) -> Column:
+        n_zeros = F.size(f"_zero_weeks_{back}") - F.size(F.array_remove(f"_zero_weeks_{back}", week))
+        return F.when(F.array_contains(f"_weeks_{back}", week), n_zeros.cast("long"))
+
+    backs, lookups = range(1, years + 1), {"phase_is_0": same_working_day, "phase_week_is_0": same_week}
+    found = {f"{name}_{back}": lookup(back) for name, lookup in lookups.items() for back in backs}
+    lists = [f"{name}_{back}" for name in of_month if name.startswith("_") for back in backs]
+    return _with_lags(days, [], of_month, years).withColumns(found).drop(*lists)
 
 
 def with_monthly_lag(days: DataFrame, pool: Pool | None = None, months: int = 12) -> DataFrame:

@@ -225,3 +225,17 @@ def test_copies_with_differing_totals_fail_when_days_travel_by_month(spark, monk
     delivered = history_of(spark, [day("2021-01-31"), day("2021-01-31", monthly=other)])
     with pytest.raises(Exception, match="differing rows share"):
         distinct_days(delivered.select(*DAY, "monthly")).select(*DAY).collect()
+
+
+def test_zero_lags_sort_the_days_of_a_task_once(spark, awkward_dir, small_tasks):
+    days = QUERIES["zero_phase_lags"](spark, awkward_dir)
+    assert plan_of(days).count("- Sort ") == 1
+    assert_matches_sql(days, lags_sql.ZERO_PHASE_LAGS, awkward_dir)
+
+
+def test_zero_lags_tell_an_unknown_working_day_from_every_known_one(spark, tmp_path):
+    before = [day("2020-03-02", 0.0, wd=None), day("2020-03-03", 0.0, wd=-1), day("2020-03-09", None, wd=0)]
+    asked = [day(date(2021, 3, 1 + 7 * week), wd=wd) for week, wd in enumerate([None, 0, -1, 63])]
+    data_dir = write_tables(tmp_path, phase_history=before + asked, phase_horizon=[])
+    days = QUERIES["zero_phase_lags"](spark, data_dir, lag_years=1).filter("year(date) = 2021").orderBy("date")
+    assert [row[3:] for row in days.collect()] == [(1, 2, None), (0, 2, 2), (1, 2, 0), (None, 2, None)]
