@@ -239,3 +239,11 @@ def test_zero_lags_tell_an_unknown_working_day_from_every_known_one(spark, tmp_p
     data_dir = write_tables(tmp_path, phase_history=before + asked, phase_horizon=[])
     days = QUERIES["zero_phase_lags"](spark, data_dir, lag_years=1).filter("year(date) = 2021").orderBy("date")
     assert [row[3:] for row in days.collect()] == [(1, 2, None), (0, 2, 2), (1, 2, 0), (None, 2, None)]
+
+
+def test_large_parameter_files_are_not_sorted_by_the_task_that_reads_them(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tasks, "FEW_TASKS", 0)
+    days = QUERIES["log_param_features"](spark, awkward_dir)
+    [reading] = [stage for stage in plan_of(days).split("Exchange") if "gamma_log_params.parquet" in stage]
+    assert "norm_log_params.parquet" in reading and "Sort" not in reading
+    assert_matches_sql(days, features_sql.LOG_PARAM_FEATURES, awkward_dir)
