@@ -15,9 +15,13 @@ from dayshare.keys import SEASON, SERIES, SERIES_MONTH
 from dayshare.operators.panel import with_year_and_month
 from dayshare.operators.pool import Pool
 from dayshare.operators.rollups import PERIOD_STATISTICS, phase_statistics
+from dayshare.operators.tasks import spread, task_count
 
 YEARS_BACK = 3
 
+# Some twenty days make one monthly total, so a task can sort the totals of this many.
+TOTALLED_DAYS_PER_TASK = 2_000_000
+
 # Lists leave nulls out. In them, this number beyond all integers stands for an unknown one.
 _UNKNOWN = 1 << 32
 
@@ -108,10 +112,12 @@ def with_monthly_lag(days: DataFrame, pool: Pool | None = None, months: int = 12
     """Add ``monthly_lag``, the series' total of ``months`` observed months before.
 
     Months without rows are not counted, so after a gap the lag reaches further back. Only the
-    monthly totals are shuffled; they return as one map per season, to days that stay in place.
+    monthly totals are shuffled, into tasks of a bounded size; they return as one map per season,
+    to days that stay in place.
     """
-    rows = with_year_and_month((pool or Pool(days)).rows).filter(F.col("date").isNotNull())
-    totals = rows.groupBy(*SERIES_MONTH).agg(F.min("monthly").alias("total"))
+    rows = with_year_and_month((pool or Pool(days)).rows)
+    totals = rows.filter(F.col("date").isNotNull()).groupBy(*SERIES_MONTH).agg(F.min("monthly").alias("total"))
+    totals = spread(totals, SERIES, task_count(rows, TOTALLED_DAYS_PER_TASK))
     in_order = Window.partitionBy(*SERIES).orderBy("year", "month")
     by_year = (
         totals.withColumn("total", F.lag("total", months).over(in_order))

@@ -247,3 +247,11 @@ def test_large_parameter_files_are_not_sorted_by_the_task_that_reads_them(spark,
     [reading] = [stage for stage in plan_of(days).split("Exchange") if "gamma_log_params.parquet" in stage]
     assert "norm_log_params.parquet" in reading and "Sort" not in reading
     assert_matches_sql(days, features_sql.LOG_PARAM_FEATURES, awkward_dir)
+
+
+def test_monthly_totals_are_sorted_in_tasks_that_spark_does_not_merge(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tasks, "FEW_TASKS", 0)
+    days = QUERIES["monthly_total_lag"](spark, awkward_dir)
+    shuffle = plan_of(days).split("Window")[1].split("Exchange")[1].splitlines()[0]
+    assert "REPARTITION_BY_NUM" in shuffle
+    assert_matches_sql(days, lags_sql.MONTHLY_TOTAL_LAG, awkward_dir)
