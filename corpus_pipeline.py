@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all strings of 400 bytes that occur twice, drop what that empties, and bring ``n_chars`` up to date."""
-    cut = suffix_dedup.without_repeats(docs, min_length=400)
+    """Cut out all repeated strings of 400 bytes or over 50 words, drop what that empties, and update ``n_chars``."""
+    cut = suffix_dedup.without_repeats(docs, min_length=400, min_words=51)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -1,6 +1,7 @@
 """What the operators should return, computed in the plainest way."""
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -49,6 +50,21 @@ def repeated_bytes(texts: dict[int, str], length: int) -> dict[int, set[int]]:
     }
 
 
+def repeated_bytes_or_words(texts: dict[int, str], length: int, n_words: int) -> dict[int, set[int]]:
+    """The bytes of repeated strings that have ``length`` bytes or ``n_words`` words."""
+    removed, places = repeated_bytes(texts, length), defaultdict(set)
+    for doc_id, text in texts.items():
+        data = text.encode()
+        backwards = [(len(data) - end, len(data) - start) for start, end in _shortest_with(data[::-1], n_words)]
+        for start, end in _shortest_with(data, n_words) + backwards:
+            if end - start < length:
+                places[data[start:end]].add((doc_id, start, end))
+    for copies in places.values():
+        for doc_id, start, end in copies if len(copies) > 1 else ():
+            removed[doc_id].update(range(start, end))
+    return removed
+
+
 def seen_words(texts: dict[int, str], length: int) -> dict[int, set[int]]:
     seen, removed = set(), {}
     for doc_id in sorted(texts):
@@ -64,5 +80,12 @@ def runs(positions: set[int]) -> list[tuple[int, int]]:
     return list(zip(starts, sorted(at + 1 for at in positions if at + 1 not in positions)))
 
 
+def _shortest_with(data: bytes, n_words: int) -> list[tuple[int, int]]:
+    """From each byte on, the start and end of the shortest string that has so many words."""
+    found = list(re.finditer(rb"[^\x20\x09-\x0D]+", data))
+    lasts = (bisect_right(found, at, key=re.Match.end) + n_words - 1 for at in range(len(data)))
+    return [(at, found[last].start() + 1) for at, last in enumerate(lasts) if last < len(found)]
+
+
 def _covered(starts, length: int) -> set[int]:
     return set().union(*(range(start, start + length) for start in starts))

@@ -7,7 +7,7 @@ import corpus_pipeline
 from dayshare.llm.corpus import read_corpus_table
 from dayshare.sources.tables import small_frame
 from tests.llm import brute_force
-from tests.llm.samples import by_id
+from tests.llm.samples import by_id, documents
 
 
 def without_exact_copies(texts: dict[int, str]) -> dict[int, str]:
@@ -21,7 +21,7 @@ def without_near_copies(texts: dict[int, str]) -> dict[int, str]:
 
 def without_repeats(texts: dict[int, str]) -> dict[int, str]:
     kept = {}
-    for doc_id, removed in brute_force.repeated_bytes(texts, 400).items():
+    for doc_id, removed in brute_force.repeated_bytes_or_words(texts, 400, 51).items():
         ends = np.cumsum([0, *(len(character.encode()) for character in texts[doc_id])]).tolist()
         left = "".join(one for one, span in zip(texts[doc_id], map(range, ends, ends[1:])) if removed.isdisjoint(span))
         if brute_force.words(left) or not removed:
@@ -53,6 +53,14 @@ def test_a_deduplicating_stage_on_awkward_documents(spark, docs, texts, labels_d
     assert all(row.n_chars in (None, len(row.text or "")) for row in rows.values())
 
 
+def test_a_repeated_passage_of_over_fifty_words_is_cut_however_short_its_words(spark, labels_dir):
+    over, just = (" ".join(f"{letter}{number}" for number in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    texts = {1: f"one {over} two", 2: f"six {over} end", 3: over, 4: f"one {just} two", 5: f"six {just} end"}
+    rows = by_id(corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), labels_dir))
+    assert len(over) < 200
+    assert {doc_id: row.text for doc_id, row in rows.items()} == {1: "onetwo", 2: "sixend", 4: texts[4], 5: texts[5]}
+
+
 @pytest.mark.usefixtures("tokenizer_dir")
 def test_the_first_and_last_stage_on_awkward_documents(spark, docs, texts, labels_dir):
     good = corpus_pipeline.keep_good_documents(spark, docs, labels_dir)
